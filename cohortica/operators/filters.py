@@ -12,9 +12,12 @@ from cohortica.functions.labels import channel_of
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per line_id; repeated line ids are exact copies, so this is exact de-duplication.
 
-    Shuffles on one narrow key after the caller has pruned columns and filtered.
+    The caller prunes columns (keeping ``line_id``) and filters first. Because
+    copies agree in every column, a distinct over the projected row equals a
+    distinct over ``line_id``; it runs as a hash aggregate with map-side
+    combining instead of a sort-based ``first()`` per column.
     """
-    return lines.dropDuplicates(["line_id"])
+    return lines.distinct()
 
 
 def valid_lines(lines: DataFrame, min_price: float | None = 39.0, channel_filter: bool = True) -> DataFrame:
