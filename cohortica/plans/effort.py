@@ -18,6 +18,7 @@ from pyspark.sql.window import Window as W
 
 from cohortica.functions.ids import clean_id
 from cohortica.functions.ratios import div_or_null, div_or_zero
+from cohortica.operators.joins import attach_one_row
 from cohortica.sources.tables import Tables
 
 SUMS = ["clue_receipts", "outbound_calls", "connected_calls", "wecom_interactions", "followed_up", "call_minutes"]
@@ -65,11 +66,6 @@ def distinct_facts(facts: DataFrame) -> DataFrame:
     return facts.dropDuplicates().withColumn("uid", clean_id("user_id"))
 
 
-def _one_row_join(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach a single-row aggregate to every row (a broadcast equi-join on a constant)."""
-    return df.withColumn("_k", F.lit(1)).join(F.broadcast(one_row.withColumn("_k", F.lit(1))), "_k").drop("_k")
-
-
 def effort_summary(facts: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Six sums, distinct reached populations, active days and five ratios per ``by`` group."""
     by = by or ["salesperson_id"]
@@ -103,7 +99,7 @@ def effort_summary(facts: DataFrame, by: list[str] | None = None) -> DataFrame:
 def effort_score(summary: DataFrame, weights=SCORE_WEIGHTS) -> DataFrame:
     """0-100 score: weighted sum of measures divided by the greatest value over all salespeople."""
     greatest = summary.agg(*[F.max(m).cast("double").alias(f"_max_{m}") for m, _ in weights])
-    df = _one_row_join(summary, greatest)
+    df = attach_one_row(summary, greatest)
     total = None
     for m, w in weights:
         term = F.lit(w) * div_or_zero(m, f"_max_{m}")
@@ -134,23 +130,10 @@ def effort_trend(facts: DataFrame) -> DataFrame:
     """Daily outbound calls with the mean over all days present as baseline."""
     daily = distinct_facts(facts).groupBy("day").agg(F.sum("outbound_calls").cast("bigint").alias("calls"))
     mean = daily.agg(F.avg("calls").alias("baseline"))
-    out = _one_row_join(daily, mean)
+    out = attach_one_row(daily, mean)
     return out.select("day", "calls", "baseline", (F.col("calls") > F.col("baseline")).alias("above_baseline"))
 
 
-def _kpis(df: DataFrame) -> DataFrame:
-    """The six headline effort KPIs of a fact set, as one row."""
-    reached = F.count_distinct(F.when(F.col("connected_calls") > 0, F.col("uid")))
-    followed = F.count_distinct(F.when(F.col("followed_up") > 0, F.col("uid")))
-    return df.agg(
-        F.sum("outbound_calls").alias("outbound_calls"),
-        F.sum("connected_calls").alias("connected_calls"),
-        reached.alias("reached_users"),
-        followed.alias("_followed"),
-        F.sum("call_minutes").alias("call_minutes"),
-    )
-
-
 KPI_NAMES = ["outbound_calls", "connected_calls", "reached_users", "call_minutes", "connect_rate_calls",
              "followup_rate"]
 
