@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortica.functions.ids import clean_id
@@ -42,7 +42,10 @@ def load_order_lines(raw: DataFrame, clean_path: str, quarantine_path: str) -> D
     """Write clean lines partitioned by paid day and the quarantine; return the clean table as read back."""
     clean, quarantine = split_usable(raw)
     quarantine.write.mode("errorifexists").parquet(quarantine_path)
-    (clean.withColumn("paid_day", F.to_date("paid_time"))
+    # Rebalance on the partition column: AQE groups each day's lines into few
+    # files and splits a heavy day across tasks, instead of every task writing
+    # a small file for every day.
+    (clean.withColumn("paid_day", F.to_date("paid_time")).hint("rebalance", "paid_day")
      .write.mode("errorifexists").partitionBy("paid_day").parquet(clean_path))
     return raw.sparkSession.read.parquet(clean_path).select(*COLUMNS)
 
@@ -58,8 +61,10 @@ UPSERT_COLUMNS = ["line_id", "order_id", "user_id", "status", "line_amount", "pa
 def merge_latest(target: DataFrame, batch: DataFrame, key: str = "line_id", version: str = "loaded_at") -> DataFrame:
     """Upsert: per key keep the row with the greatest version; merging the same batch again changes nothing."""
     both = target.unionByName(batch)
-    w = Window.partitionBy(key).orderBy(F.col(version).desc())
-    return both.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    cols = [c for c in both.columns if c != key]
+    # A hash aggregate with map-side combine, not a sort per key.
+    latest = both.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(version)).alias("_row"))
+    return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols]).select(*both.columns)
 
 
 def upsert_batches(lines: DataFrame, target_path: str, batch_unit: str = "month") -> DataFrame:
