@@ -19,6 +19,7 @@ from cohortica.functions.ids import clean_id
 from cohortica.functions.labels import channel_of, is_bundle, layer_of, traffic_type
 from cohortica.functions.ratios import div_or_null
 from cohortica.operators.filters import distinct_lines
+from cohortica.operators.joins import attach_one_row
 from cohortica.sources.tables import Tables
 
 DEC = "decimal(18,2)"
@@ -161,7 +162,7 @@ def cohort_retention(activity: DataFrame) -> DataFrame:
         F.count("*").alias("active_users"),
         F.count_if("active_1").alias("retained_1"),
         F.count_if("active_2").alias("retained_2"),
-    ).crossJoin(last_month)
+    ).transform(attach_one_row, last_month)
     g = (
         g.withColumn("rate_1", F.when(F.add_months("month", 1) <= F.col("last_month"),
                                       div_or_null("retained_1", "active_users")))
@@ -317,7 +318,7 @@ def ltv_mix_quality(cohorts: DataFrame, month: dt.date) -> DataFrame:
         div_or_null(F.sum(F.col("pay_amount").cast(DEC)).cast("double"), F.sum("registrations")).alias("ltv"))
     ltv_now = overall.where(F.col("month") == F.lit(month)).agg(F.max("ltv").alias("ltv_now"))
     ltv_then = overall.where(F.col("month") == F.lit(then)).agg(F.max("ltv").alias("ltv_then"))
-    return ltv_now.crossJoin(ltv_then).crossJoin(parts).select(
+    return ltv_now.transform(attach_one_row, ltv_then).transform(attach_one_row, parts).select(
         "ltv_now", "ltv_then", (F.col("ltv_now") - F.col("ltv_then")).alias("change"), "mix_effect", "quality_effect")
 
 
@@ -474,7 +475,7 @@ def active_pool_orders(activity: DataFrame, lines: DataFrame, month: dt.date, cu
     ).withColumn("product_class", F.when(F.col("_g") == 1, "all").otherwise(F.col("product_class")))
     grid = spark.createDataFrame([("bundle",), ("other",), ("all",)], "product_class string")
     n = pool.agg(F.count("*").alias("pool_users"))
-    out = grid.join(cells, "product_class", "left").crossJoin(n).fillna(0, subset=["buyers", "orders"]).fillna(
+    out = grid.join(cells, "product_class", "left").transform(attach_one_row, n).fillna(0, subset=["buyers", "orders"]).fillna(
         0.0, subset=["revenue"])
     return out.select(
         "product_class", "pool_users", "buyers", "orders", "revenue",
@@ -498,7 +499,7 @@ def plan_product_mix(activity: DataFrame, month: dt.date) -> DataFrame:
     grid = spark.createDataFrame([("plan",), ("non_plan",)], "kind string")
     n = per_user.agg(F.count("*").alias("active_users"))
     tot = g.agg(F.sum("rev").alias("all_rev"))
-    out = grid.join(g, "kind", "left").crossJoin(n).crossJoin(tot).fillna(0, subset=["payers"])
+    out = grid.join(g, "kind", "left").transform(attach_one_row, n).transform(attach_one_row, tot).fillna(0, subset=["payers"])
     return out.select(
         "kind", "active_users", F.col("payers").cast("bigint"),
         F.coalesce(F.col("rev").cast("double"), F.lit(0.0)).alias("revenue"),

@@ -19,6 +19,7 @@ from cohortica.functions.labels import is_bundle
 from cohortica.functions.ratios import div_or_null, div_or_zero
 from cohortica.operators.filters import distinct_lines, valid_lines
 from cohortica.operators.series import calendar, month_calendar, running
+from cohortica.operators.joins import attach_one_row
 from cohortica.sources.tables import Tables
 
 CAMPAIGN = SUMMER_2026.current
@@ -176,7 +177,7 @@ def reservoir_upgrade_curve(lines: DataFrame, source: Window, upto: dt.date) ->
         .join(firsts, "month", "left").join(monthly, "month", "left")
         .fillna(0, subset=["upgraded_users", "orders"])
         .withColumn("rev", F.coalesce("rev", F.lit(0).cast(DEC)))
-        .crossJoin(cohort)
+        .transform(attach_one_row, cohort)
     )
     return out.select(
         "month", F.col("upgraded_users").cast("bigint"), F.col("orders").cast("bigint"),
@@ -215,7 +216,7 @@ def reservoir_conversion_curve(lines: DataFrame, source: Window, campaign: Windo
             .withColumn("series", F.lit(series))
         )
         parts.append(s)
-    out = parts[0].unionByName(parts[1]).crossJoin(cohort)
+    out = parts[0].unionByName(parts[1]).transform(attach_one_row, cohort)
     return out.select(
         "series", "day", F.col("converted_users").cast("bigint"), F.col("rev").cast("double").alias("revenue"),
         running("converted_users", "day", ["series"]).cast("bigint").alias("cum_users"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortica.config import Window as DayWindow
 from cohortica.functions.dates import day_int_to_date
 from cohortica.functions.ratios import div_or_null
+from cohortica.operators.joins import attach_one_row
 from cohortica.operators.series import calendar, running
 from cohortica.plans.kpi import app_daily, sales_daily
 from cohortica.sources.tables import Tables
@@ -61,7 +62,7 @@ def channel_progress(targets: DataFrame, lines: DataFrame, crm: DataFrame, as_of
     )
     total = out.where(F.col("channel") == "total").agg(F.max("actual").alias("total_actual"))
     return (
-        out.crossJoin(total)
+        out.transform(attach_one_row, total)
         .select(
             "channel", "date_sk", F.col("month_total_target").alias("month_target"), "actual",
             F.lit(as_of.day / days).alias("time_progress"),

@@ -20,6 +20,7 @@ from cohortica.functions.ratios import div_or_null
 from cohortica.operators.filters import distinct_lines, valid_lines
 from cohortica.operators.grids import literal_grid
 from cohortica.plans.growth import month_window
+from cohortica.operators.joins import attach_one_row
 from cohortica.sources.tables import Tables
 
 DEC = "decimal(18,2)"
@@ -67,7 +68,7 @@ def active_pool_products(activity: DataFrame, lines: DataFrame, window: Window)
     v = window_lines(lines, window).join(pool, "uid", "left_semi")
     n = pool.agg(F.count("*").alias("active_users"))
     g = v.groupBy("category_l1").agg(F.count_distinct("uid").alias("buyers"), _money().alias("revenue"))
-    return g.crossJoin(n).select(
+    return g.transform(attach_one_row, n).select(
         "category_l1", "active_users", "buyers", "revenue",
         div_or_null("buyers", "active_users").alias("conversion"), div_or_null("revenue", "buyers").alias("aov"),
         div_or_null("revenue", "active_users").alias("arpu"))
@@ -200,7 +201,7 @@ def addon_attach(lines: DataFrame, window: Window) -> DataFrame:
         F.count("*").alias("main_users"), F.count_if(F.col("att") == 1).alias("attached_users"),
         F.sum(F.when(F.col("att") == 0, F.col("main_rev"))).cast("double").alias("rev_without"),
         F.count_if(F.col("att") == 0).alias("plain_users"))
-    return o.crossJoin(u).crossJoin(rev_with).select(
+    return o.transform(attach_one_row, u).transform(attach_one_row, rev_with).select(
         "main_orders", "attached_orders", div_or_null("attached_orders", "main_orders").alias("order_share"),
         "main_users", "attached_users", div_or_null("attached_users", "main_users").alias("user_rate"),
         div_or_null(F.coalesce("rev_with", F.lit(0.0)), "attached_users").alias("aov_with"),

@@ -9,6 +9,7 @@ from cohortica.config import SUMMER_2026, CampaignRequest
 from cohortica.functions.labels import service_channel
 from cohortica.functions.ratios import div_or_null, money_sum
 from cohortica.operators.filters import distinct_lines, valid_lines
+from cohortica.operators.joins import attach_one_row
 from cohortica.operators.periods import tag_periods
 from cohortica.sources.tables import Tables
 
@@ -72,7 +73,7 @@ def target_attainment(overview_df: DataFrame, req: CampaignRequest) -> DataFrame
     )
     base = spark.range(1).select(F.lit(float(req.target)).alias("target"), F.lit(progress).alias("time_progress"))
     return (
-        base.crossJoin(achieved)
+        base.transform(attach_one_row, achieved)
         .withColumn("achieved", F.coalesce(F.col("achieved"), F.lit(0.0)))
         .withColumn("attainment", div_or_null("achieved", "target"))
         .withColumn("gap", F.col("target") - F.col("achieved"))
