@@ -331,7 +331,8 @@ j AS (
          coalesce(sales.rev, 0) AS sales_revenue, coalesce(sales.n, 0) AS sales_orders
   FROM cal LEFT JOIN app USING (day) LEFT JOIN sales USING (day)
 )
-SELECT day, CAST(app_revenue AS DOUBLE), app_orders, CAST(sales_revenue AS DOUBLE), sales_orders,
+SELECT day, CAST(app_revenue AS DOUBLE) AS app_revenue, app_orders, CAST(sales_revenue AS DOUBLE) AS sales_revenue,
+       sales_orders,
        CAST(app_revenue + sales_revenue AS DOUBLE) AS revenue,
        CAST(sum(app_revenue + sales_revenue) OVER (ORDER BY day) AS DOUBLE) AS cum_revenue
 FROM j

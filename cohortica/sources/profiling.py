@@ -26,7 +26,7 @@ EVENT_TIME = {
 }
 
 
-def _event_ts(df: DataFrame, col: str):
+def event_ts(df: DataFrame, col: str):
     if col == "day":
         return F.to_timestamp_ntz(day_int_to_date("day").cast("string"))
     return F.col(col).cast("timestamp_ntz")
@@ -35,7 +35,7 @@ def _event_ts(df: DataFrame, col: str):
 def profile_source(df: DataFrame, name: str, time_col: str) -> DataFrame:
     """Rows, distinct users, rows without a user, earliest and latest event time of one table."""
     uid = clean_id("user_id")
-    ts = _event_ts(df, time_col)
+    ts = event_ts(df, time_col)
     return df.select(uid.alias("uid"), ts.alias("ts")).agg(
         F.lit(name).alias("table_name"),
         F.count("*").alias("rows"),
