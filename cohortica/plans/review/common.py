@@ -31,24 +31,42 @@ HIGH_VALUE_CHILDREN = ("graduating", "legacy_renewable", "legacy_nonrenewable",
 
 
 def period_rows(activity: DataFrame, req: CampaignRequest, cols: list[str]) -> DataFrame:
-    """Distinct activity rows of both periods with ``period``, ``uid`` and ``channel`` (null when unattributed)."""
-    rows = tag_periods(activity.select("day", "user_id", *cols), "day", req.period_windows(), kind="day")
-    rows = rows.dropDuplicates().withColumn("uid", clean_id("user_id")).where(F.col("uid").isNotNull())
+    """Activity rows of both periods with ``period``, ``uid`` and, when ``channel_attr`` is asked for, ``channel``.
+
+    Exact repeated rows count once: the distinct runs over every column before
+    the projection, so two rows that differ only in an unselected column both stay.
+    """
+    rows = tag_periods(activity, "day", req.period_windows(), kind="day").dropDuplicates()
+    rows = rows.select("period", "day", "user_id", *cols).withColumn("uid", clean_id("user_id")).where(
+        F.col("uid").isNotNull())
     return rows.withColumn("channel", F.when(F.col("channel_attr") == "app", "app")
                            .when(F.col("channel_attr") == "telesales", "sales")) if "channel_attr" in cols else rows
 
 
-def period_labels(activity: DataFrame, req: CampaignRequest) -> DataFrame:
-    """(period, uid, stage, layer, child): youngest known stage, layer by priority, high-value child tag."""
-    rows = period_rows(activity, req, ["grade_name", "pay_status_day", "strategy_tag_month"])
-    year = F.when(F.col("period") == "current", F.lit(req.current.start.year)).otherwise(
-        F.lit(req.last_year.start.year))
+def user_period_facts(activity: DataFrame, req: CampaignRequest) -> DataFrame:
+    """One row per period, user and channel (null when unattributed): money and the label candidates.
+
+    Both the audience and the labels of the review modules derive from this
+    one aggregate, so the activity table is scanned and shuffled once.
+    """
+    rows = period_rows(activity, req, ["channel_attr", "paid_amount", "grade_name", "pay_status_day",
+                                       "strategy_tag_month"])
     known_tag = F.when(F.trim("strategy_tag_month") != "", F.col("strategy_tag_month"))
-    labels = rows.groupBy("period", "uid").agg(
+    return rows.groupBy("period", "uid", "channel").agg(
+        F.sum(F.col("paid_amount").cast("decimal(18,2)")).alias("amt"),
         F.min(stage_rank(stage_of("grade_name"))).alias("_s"),
         F.min(layer_rank(layer_of("pay_status_day"))).alias("_l"),
         F.max(known_tag).alias("_tag"),
     )
+
+
+def period_labels(activity: DataFrame, req: CampaignRequest, facts: DataFrame | None = None) -> DataFrame:
+    """(period, uid, stage, layer, child): youngest known stage, layer by priority, high-value child tag."""
+    facts = facts if facts is not None else user_period_facts(activity, req)
+    year = F.when(F.col("period") == "current", F.lit(req.current.start.year)).otherwise(
+        F.lit(req.last_year.start.year))
+    labels = facts.groupBy("period", "uid").agg(F.min("_s").alias("_s"), F.min("_l").alias("_l"),
+                                                F.max("_tag").alias("_tag"))
     layer = rank_layer("_l")
     return labels.select(
         "period", "uid", rank_stage("_s").alias("stage"), layer.alias("layer"),
@@ -56,11 +74,10 @@ def period_labels(activity: DataFrame, req: CampaignRequest) -> DataFrame:
     )
 
 
-def channel_audience(activity: DataFrame, req: CampaignRequest) -> DataFrame:
+def channel_audience(activity: DataFrame, req: CampaignRequest, facts: DataFrame | None = None) -> DataFrame:
     """(period, uid, channel, amt) for 'app', 'sales' and 'total'; total money comes from app and sales rows only."""
-    rows = period_rows(activity, req, ["channel_attr", "paid_amount"])
-    uc = rows.groupBy("period", "uid", "channel").agg(F.sum(F.col("paid_amount").cast("decimal(18,2)")).alias("amt"))
-    per_channel = uc.where(F.col("channel").isNotNull())
+    uc = facts if facts is not None else user_period_facts(activity, req)
+    per_channel = uc.where(F.col("channel").isNotNull()).select("period", "uid", "channel", "amt")
     total = uc.groupBy("period", "uid").agg(F.sum(F.when(F.col("channel").isNotNull(), F.col("amt"))).alias("amt"))
     total = total.select("period", "uid", F.lit("total").alias("channel"), F.coalesce("amt", F.lit(0)).alias("amt"))
     return per_channel.unionByName(total)

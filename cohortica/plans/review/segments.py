@@ -19,6 +19,7 @@ from cohortica.plans.review.common import (
     expand_layers,
     period_labels,
     period_lines,
+    user_period_facts,
     with_total_channel,
 )
 from cohortica.sources.tables import Tables
@@ -33,8 +34,9 @@ def _cut(has_layer, has_stage) -> F.Column:
 
 def user_segments(activity: DataFrame, lines: DataFrame, req: CampaignRequest) -> DataFrame:
     """Activity and bundle metrics by layer, stage and layer x stage, per period and channel."""
-    aud = channel_audience(activity, req)
-    labels = period_labels(activity, req)
+    facts = user_period_facts(activity, req)
+    aud = channel_audience(activity, req, facts)
+    labels = period_labels(activity, req, facts)
     bundles = with_total_channel(period_lines(lines, req, ["category_l1"]).where(is_bundle()))
     per_user_bundle = bundles.groupBy("period", "uid", "channel").agg(
         F.count_distinct("order_id").alias("b_orders"), F.sum(F.col("line_amount").cast(DEC)).alias("b_rev"))
@@ -80,8 +82,9 @@ def _cell_key(dimension: str = "dimension") -> F.Column:
 
 def product_structure(activity: DataFrame, lines: DataFrame, req: CampaignRequest) -> DataFrame:
     """Orders, buyers, revenue, shares and rates by product tag, layer x product and stage x product."""
-    aud = channel_audience(activity, req).select("period", "uid", "channel")
-    labels = period_labels(activity, req)
+    facts = user_period_facts(activity, req)
+    aud = channel_audience(activity, req, facts).select("period", "uid", "channel")
+    labels = period_labels(activity, req, facts)
     tagged = period_lines(lines, req, ["category_l1", "category_l2"]).withColumn(
         "product", F.explode(F.array_union(product_tag_array(), F.array(F.lit(ALL_PRODUCTS)))))
     tagged = with_total_channel(tagged)
