@@ -61,6 +61,30 @@ def _row_alert_condition(alert: str) -> Column:
     raise ValueError(alert)
 
 
+SLICE_DIMENSIONS = ("team_id", "salesperson_id", "stage", "grade", "user_layer", "user_id")
+
+
+def slice_facts(facts: DataFrame, start=None, end=None, **filters) -> DataFrame:
+    """Facts of an inclusive day range and of chosen dimension values.
+
+    Each filter is one value or a list of values of a column in
+    ``SLICE_DIMENSIONS``; None, an empty list or 'all' means no filter.
+    """
+    out = facts
+    if start is not None:
+        out = out.where(F.col("day") >= F.lit(start))
+    if end is not None:
+        out = out.where(F.col("day") <= F.lit(end))
+    for col, value in filters.items():
+        if col not in SLICE_DIMENSIONS:
+            raise ValueError(f"cannot slice effort facts by {col!r}")
+        values = [value] if isinstance(value, str) else list(value or [])
+        if not values or "all" in values:
+            continue
+        out = out.where(F.col(col).isin(*values))
+    return out
+
+
 def distinct_facts(facts: DataFrame) -> DataFrame:
     """Exact repeated rows once, with trimmed user ids."""
     return facts.dropDuplicates().withColumn("uid", clean_id("user_id"))
@@ -114,11 +138,11 @@ def rank_salespeople(scores: DataFrame, k: int = 12) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "salesperson_id", "score")
 
 
-def effort_heatmap(facts: DataFrame) -> DataFrame:
-    """Outbound calls and reached users per stage x user layer."""
+def effort_heatmap(facts: DataFrame, metric: str = "outbound_calls") -> DataFrame:
+    """A summed effort metric (``calls``, outbound calls by default) and reached users per stage x user layer."""
     df = distinct_facts(facts)
     per_user = df.groupBy("stage", "user_layer", "uid").agg(
-        F.sum("outbound_calls").alias("calls"), F.max(F.col("connected_calls") > 0).alias("_reached")
+        F.sum(metric).alias("calls"), F.max(F.col("connected_calls") > 0).alias("_reached")
     )
     return per_user.groupBy("stage", "user_layer").agg(
         F.sum("calls").cast("bigint").alias("calls"),
@@ -126,9 +150,9 @@ def effort_heatmap(facts: DataFrame) -> DataFrame:
     )
 
 
-def effort_trend(facts: DataFrame) -> DataFrame:
-    """Daily outbound calls with the mean over all days present as baseline."""
-    daily = distinct_facts(facts).groupBy("day").agg(F.sum("outbound_calls").cast("bigint").alias("calls"))
+def effort_trend(facts: DataFrame, metric: str = "outbound_calls") -> DataFrame:
+    """A daily effort metric (``calls``, outbound calls by default) with its mean over the days present as baseline."""
+    daily = distinct_facts(facts).groupBy("day").agg(F.sum(metric).cast("bigint").alias("calls"))
     mean = daily.agg(F.avg("calls").alias("baseline"))
     out = attach_one_row(daily, mean)
     return out.select("day", "calls", "baseline", (F.col("calls") > F.col("baseline")).alias("above_baseline"))
@@ -185,21 +209,23 @@ def effort_kpi_change(facts: DataFrame, end: dt.date, n: int = 7, flat: float =
     return out.orderBy("_o").select("kpi", "current", "previous", "change", direction.alias("direction"))
 
 
-def _stage_calls(df: DataFrame) -> DataFrame:
-    """Per salesperson: total calls and calls in each of the five stages as columns."""
-    return df.groupBy("salesperson_id").agg(
-        F.sum("outbound_calls").alias("_total"),
-        *[F.sum(F.when(F.col("stage") == s, F.col("outbound_calls")).otherwise(0)).alias(f"_c_{s}") for s in STAGES],
-    )
+LAYERS = ["high_value", "renewal", "new", "old_unpaid"]
+GRIDS = {"stage": STAGES, "user_layer": LAYERS}
 
 
-def effort_distribution(facts: DataFrame) -> DataFrame:
-    """Each salesperson's calls and call share in every stage of the fixed grid."""
-    per_sp = _stage_calls(distinct_facts(facts))
-    cells = F.explode(F.array(*[F.struct(F.lit(s).alias("stage"), F.col(f"_c_{s}").alias("calls")) for s in STAGES]))
+def effort_distribution(facts: DataFrame, dim: str = "stage") -> DataFrame:
+    """Each salesperson's calls and call share in every value of a fixed grid (stages, or user layers)."""
+    grid = GRIDS[dim]
+    per_sp = distinct_facts(facts).groupBy("salesperson_id").agg(
+        F.sum("outbound_calls").alias("_total"),
+        *[F.sum(F.when(F.col(dim) == v, F.col("outbound_calls")).otherwise(0)).alias(f"_c{i}")
+          for i, v in enumerate(grid)],
+    )
+    cells = F.explode(F.array(*[F.struct(F.lit(v).alias(dim), F.col(f"_c{i}").alias("calls"))
+                                for i, v in enumerate(grid)]))
     out = per_sp.select("salesperson_id", "_total", cells.alias("c")).select("salesperson_id", "_total", "c.*")
     return out.select(
-        "salesperson_id", "stage", F.col("calls").cast("bigint").alias("calls"),
+        "salesperson_id", dim, F.col("calls").cast("bigint").alias("calls"),
         div_or_zero("calls", "_total").alias("share"),
     )
 
@@ -218,9 +244,14 @@ def row_alerts(facts: DataFrame, alert: str) -> DataFrame:
                      F.lit(severity).alias("severity"))
 
 
-def user_drilldown(facts: DataFrame) -> DataFrame:
-    """Per user: effort totals, salespeople and the sorted set of row alerts, most-called first."""
+def user_drilldown(facts: DataFrame, search: str | None = None) -> DataFrame:
+    """Per user: effort totals, salespeople and the sorted set of row alerts, most-called first.
+
+    ``search`` keeps users whose trimmed id contains the text, case ignored.
+    """
     df = with_row_alerts(distinct_facts(facts))
+    if search:
+        df = df.where(F.lower("uid").contains(search.strip().lower()))
     per_pair = df.groupBy("uid", "salesperson_id").agg(
         F.sum("outbound_calls").alias("outbound_calls"), F.sum("connected_calls").alias("connected_calls"),
         F.sum("followed_up").alias("followed_up"), F.sum("call_minutes").alias("call_minutes"),

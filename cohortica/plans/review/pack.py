@@ -190,16 +190,14 @@ def _window_text(w: Window | None) -> str | None:
     return w.label() if w else None
 
 
-def latest_source_day(tables: Tables, sources: tuple) -> str | None:
-    """The latest event day over a module's source tables (one small aggregate per table)."""
-    days = []
-    for s in sources:
+def latest_source_days(tables: Tables, sources) -> dict:
+    """The latest event day of each source table, one small aggregate per table."""
+    out = {}
+    for s in sorted(set(sources)):
         col = EVENT_TIME.get(s)
         if col:
-            v = tables[s].agg(F.max(F.to_date(event_ts(tables[s], col)))).first()[0]
-            if v is not None:
-                days.append(v)
-    return max(days).isoformat() if days else None
+            out[s] = tables[s].agg(F.max(F.to_date(event_ts(tables[s], col)))).first()[0]
+    return out
 
 
 def run_campaign_review(spark: SparkSession, tables: Tables, req: CampaignRequest, base: str | None = None,
@@ -221,6 +219,7 @@ def run_campaign_review(spark: SparkSession, tables: Tables, req: CampaignReques
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     snap = f"{base}/campaign_review/{req.name}/{run_id}"
     statuses, log = [], []
+    source_days = latest_source_days(tables, [s for n in names for s in MODULES[n].sources])
     for name in names:
         m = MODULES[name]
         windows = {"current": _window_text(req.current), "last_year": _window_text(req.last_year)}
@@ -238,7 +237,8 @@ def run_campaign_review(spark: SparkSession, tables: Tables, req: CampaignReques
             except Exception as exc:
                 status, rows, error = "failed", 0, "".join(traceback.format_exception_only(exc)).strip()[:2000]
         statuses.append((name, status, rows))
-        log.append((name, status, rows, str(windows), latest_source_day(tables, m.sources), error))
+        days = [source_days[s] for s in m.sources if source_days.get(s) is not None]
+        log.append((name, status, rows, str(windows), max(days).isoformat() if days else None, error))
     status_df = spark.createDataFrame(statuses, STATUS_SCHEMA)
     status_df.write.mode("errorifexists").parquet(f"{snap}/statuses")
     spark.createDataFrame(log, "module string, status string, rows bigint, windows string, latest_source_day string, "

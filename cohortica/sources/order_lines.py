@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cohortica.functions.ids import clean_id
@@ -58,35 +59,50 @@ def load_order_lines_job(spark: SparkSession, root: str) -> DataFrame:
 UPSERT_COLUMNS = ["line_id", "order_id", "user_id", "status", "line_amount", "paid_time", "loaded_at"]
 
 
+def latest_versions(df: DataFrame, key: str = "line_id", version: str = "loaded_at") -> DataFrame:
+    """One row per key: the row with the greatest version (equal versions are identical copies)."""
+    cols = [c for c in df.columns if c != key]
+    # A hash aggregate with map-side combine, not a sort per key.
+    latest = df.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(version)).alias("_row"))
+    return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols]).select(*df.columns)
+
+
 def merge_latest(target: DataFrame, batch: DataFrame, key: str = "line_id", version: str = "loaded_at") -> DataFrame:
     """Upsert: per key keep the row with the greatest version; merging the same batch again changes nothing."""
-    both = target.unionByName(batch)
-    cols = [c for c in both.columns if c != key]
-    # A hash aggregate with map-side combine, not a sort per key.
-    latest = both.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(version)).alias("_row"))
-    return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols]).select(*both.columns)
+    return latest_versions(target.unionByName(batch), key, version)
+
+
+def _write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to a new folder; a folder already committed there (an earlier attempt) is kept as is."""
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    except AnalysisException as exc:
+        if "PATH_ALREADY_EXISTS" not in str(exc) and "already exists" not in str(exc):
+            raise
 
 
 def upsert_batches(lines: DataFrame, target_path: str, batch_unit: str = "month") -> DataFrame:
     """Merge the line table into an initially empty target, batch by batch in ``loaded_at`` order.
 
-    Each merged version is written to its own folder, so the lineage stays one
-    merge deep and a rerun of a batch rewrites only its own version. Batches
-    are whole ``loaded_at`` months by default; since the newest load always
-    wins, the result equals merging day by day.
+    The target is merge-on-read: each batch writes the newest version of each
+    of its lines to its own folder ``log/batch=<unit>``, and the table is the
+    newest version of every line_id over all batch folders. A batch costs
+    work in proportion to its own size, not to the whole target, and writing a
+    batch again after a stop finds its folder committed and changes nothing.
+    After the last batch the log is compacted once into ``compacted`` (one
+    row per line_id), which is returned. Since the newest load always wins,
+    month batches give the same table as day batches.
     """
     spark = lines.sparkSession
     src = lines.select(*UPSERT_COLUMNS)
-    unit = F.date_trunc(batch_unit, "loaded_at")
+    fmt = "yyyy-MM-dd" if batch_unit == "day" else "yyyy-MM"
+    unit = F.date_format("loaded_at", fmt)
     keys = [r[0] for r in src.select(unit.alias("b")).distinct().orderBy("b").collect()]
-    target = spark.createDataFrame([], src.schema)
-    for i, b in enumerate(keys):
-        batch = src.where(unit == F.lit(b))
-        merged = merge_latest(target, batch)
-        path = f"{target_path}/v{i:05d}"
-        merged.write.mode("overwrite").parquet(path)
-        target = spark.read.parquet(path)
-    return target
+    for b in keys:
+        _write_once(latest_versions(src.where(unit == F.lit(b))), f"{target_path}/log/batch={b}")
+    log = spark.read.parquet(f"{target_path}/log").select(*UPSERT_COLUMNS)
+    _write_once(latest_versions(log), f"{target_path}/compacted")
+    return spark.read.parquet(f"{target_path}/compacted")
 
 
 def upsert_order_lines_job(spark: SparkSession, root: str) -> DataFrame:

@@ -37,3 +37,15 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name, self.check)
         return self._cache[name]
+
+
+def read_warehouse(spark: SparkSession, url: str, table: str, split_col: str, lower: int, upper: int,
+                   partitions: int, properties: dict | None = None) -> DataFrame:
+    """Read a SQL warehouse table over JDBC as ``partitions`` parallel range reads on ``split_col``.
+
+    Each task fetches one range of the split column, so no single connection
+    or task pulls the whole table. Column pruning and simple filters applied
+    afterwards are pushed into the warehouse query.
+    """
+    return spark.read.jdbc(url, table, column=split_col, lowerBound=lower, upperBound=upper,
+                           numPartitions=partitions, properties=properties or {})

@@ -71,3 +71,18 @@ def test_share_drop_counts_absent_stage_as_zero(spark):
     rows = [_fact(1, "a", "u1", "high", "new", 4, 0), _fact(2, "a", "u2", "middle", "new", 2, 0)]
     (row,) = effort.share_drop(spark.createDataFrame(rows, SCHEMA)).collect()
     assert (row.stage, row.earlier_share, row.latest_share) == ("high", 1.0, 0.0)
+
+
+def test_slice_facts_and_layer_distribution(spark):
+    rows = [
+        _fact(1, "a", "u1", "high", "new", 3, 1),
+        _fact(2, "a", "u2", "middle", "renewal", 1, 0),
+        _fact(3, "b", "u3", "high", "new", 2, 0),
+    ]
+    facts = spark.createDataFrame(rows, SCHEMA)
+    assert effort.slice_facts(facts, start=dt.date(2026, 8, 2), salesperson_id="all").count() == 2
+    assert effort.slice_facts(facts, stage=["high"], salesperson_id=["a"]).count() == 1
+    dist = {(r.salesperson_id, r.user_layer): r.share for r in effort.effort_distribution(facts, "user_layer").collect()}
+    assert dist[("a", "new")] == 0.75 and dist[("a", "high_value")] == 0.0 and len(dist) == 8
+    found = effort.user_drilldown(facts, search="U2").collect()
+    assert [r.user_id for r in found] == ["u2"]

@@ -24,3 +24,17 @@ CASES = [
 def test_matches_reference(spark, root, duck, job, sql):
     df = job(spark, root)
     assert_same_rows(df, duck, sql)
+
+
+def test_upsert_rerun_of_a_batch_changes_nothing(spark, tmp_path):
+    import datetime as dt
+
+    rows = [(1, "o1", "u1", "paid", 10.0, dt.datetime(2026, 7, 1), dt.datetime(2026, 7, 2)),
+            (1, "o1", "u1", "refunded", 10.0, dt.datetime(2026, 7, 1), dt.datetime(2026, 8, 3)),
+            (2, "o2", "u2", "paid", 5.0, dt.datetime(2026, 7, 5), dt.datetime(2026, 7, 6))]
+    lines = spark.createDataFrame(rows, "line_id bigint, order_id string, user_id string, status string, "
+                                        "line_amount double, paid_time timestamp_ntz, loaded_at timestamp_ntz")
+    target = str(tmp_path / "target")
+    first = {r.line_id: r.status for r in ol.upsert_batches(lines, target).collect()}
+    again = {r.line_id: r.status for r in ol.upsert_batches(lines, target).collect()}
+    assert first == again == {1: "refunded", 2: "paid"}
