@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from cohortica.config import CampaignRequest
 from cohortica.functions.ids import clean_id
 from cohortica.functions.labels import (
+    LAYERS,
+    STAGES,
     high_value_child,
     layer_of,
     layer_rank,
@@ -22,12 +24,15 @@ from cohortica.functions.labels import (
     stage_rank,
 )
 from cohortica.operators.filters import distinct_lines, valid_lines
+from cohortica.operators.grids import MAX_GRID_CELLS
 from cohortica.operators.periods import tag_periods
 
 CHANNELS = ("app", "sales", "total")
 HIGH_VALUE = "high_value"
 # The child layers a high-value user is also counted under.
 HIGH_VALUE_CHILDREN = ("graduating", "legacy_renewable", "legacy_nonrenewable", "other_bundle")
+# Every layer a segment row can carry: the parents, then the high-value children.
+ALL_LAYERS = (*LAYERS, *HIGH_VALUE_CHILDREN)
 
 
 def period_rows(activity: DataFrame, req: CampaignRequest, cols: list[str]) -> DataFrame:
@@ -108,6 +113,26 @@ def expand_layers(df: DataFrame) -> DataFrame:
     return out.withColumn("layer", F.col("_l.layer")).withColumn("is_child", F.col("_l.is_child")).drop("_l")
 
 
+def cell_key(cols: list[str]) -> Column:
+    """One string per grid cell, nulls as empty, so cells join without null-safe predicates."""
+    return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
+
+
+def densify_cells(df: DataFrame, cells: list[tuple], keys: list[str], zero_cols: list[str]) -> DataFrame:
+    """Every cell of a fixed label grid, with the aggregate's values where it has them and 0 counts elsewhere.
+
+    ``cells`` lists the label combinations (a domain of labels, never data), so
+    the grid is small and the left join from it keeps empty cells visible.
+    """
+    spark = df.sparkSession
+    if len(cells) > MAX_GRID_CELLS:
+        raise ValueError(f"grid of {len(cells)} cells is too large")
+    grid = spark.createDataFrame(cells, ", ".join(f"{k} string" for k in keys))
+    facts = df.withColumn("_cell", cell_key(keys)).drop(*keys)
+    out = grid.withColumn("_cell", cell_key(keys)).join(facts, "_cell", "left").drop("_cell")
+    return out.fillna(0, subset=zero_cols)
+
+
 def dimension_label(grouping_layer: Column, grouping_stage: Column, grouping_product: Column | None = None) -> Column:
     """Name of the cut a grouping-sets row belongs to, from the ``grouping()`` flags (0 = grouped by)."""
     parts = [F.when(grouping_layer == 0, F.lit("layer")), F.when(grouping_stage == 0, F.lit("stage"))]

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from cohortica.config import SUMMER_2026, CampaignRequest
 from cohortica.functions.ids import clean_id
+from cohortica.functions.labels import LAYERS, STAGES
 from cohortica.functions.ratios import div_or_null
 from cohortica.operators.periods import tag_periods
-from cohortica.plans.review.common import period_labels, period_lines
+from cohortica.plans.review.common import densify_cells, period_labels, period_lines
 from cohortica.sources.tables import Tables
 
 DEC = "decimal(18,2)"
@@ -27,6 +28,14 @@ DEC = "decimal(18,2)"
 MISSING_SOURCE_METRICS = ("messenger_added_users", "messenger_add_rate")
 
 
+def funnel_cells(req: CampaignRequest) -> list[tuple]:
+    """The fixed grid of the funnel: everyone, each layer, each stage and each layer x stage pair."""
+    cuts = ([("all", None, None)] + [("layer", layer, None) for layer in LAYERS]
+            + [("stage", None, st) for st in STAGES] + [("layer_x_stage", layer, st) for layer in LAYERS
+                                                         for st in STAGES])
+    return [(p, *cut) for p in req.periods for cut in cuts]
+
+
 def sales_funnel(activity: DataFrame, leads: DataFrame, calls: DataFrame, lines: DataFrame,
                  req: CampaignRequest) -> DataFrame:
     windows = req.period_windows()
@@ -76,13 +85,17 @@ def sales_funnel(activity: DataFrame, leads: DataFrame, calls: DataFrame, lines:
     )
     dim = (F.when((F.col("_gl") == 0) & (F.col("_gs") == 0), F.lit("layer_x_stage"))
            .when(F.col("_gl") == 0, F.lit("layer")).when(F.col("_gs") == 0, F.lit("stage")).otherwise(F.lit("all")))
+    g = g.withColumn("dimension", dim).drop("_gl", "_gs")
+    counts = ["active_users", "claimed_users", "called_users", "connected_users", "claim_buyers", "connect_buyers",
+              "call_buyers", "claim_orders"]
+    g = densify_cells(g, funnel_cells(req), ["period", "dimension", "layer", "stage"], counts)
 
     def rev(c):
         return F.coalesce(F.col(c), F.lit(0)).cast("double")
 
     not_connected = F.col("called_users") - F.col("connected_users")
     return g.select(
-        "period", F.lit("sales").alias("channel"), dim.alias("dimension"), "layer", "stage",
+        "period", F.lit("sales").alias("channel"), "dimension", "layer", "stage",
         F.col("active_users").cast("bigint"), F.col("claimed_users").cast("bigint"),
         F.col("called_users").cast("bigint"), F.col("connected_users").cast("bigint"),
         not_connected.cast("bigint").alias("not_connected_users"),

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortica.config import SUMMER_2026, CampaignRequest
-from cohortica.functions.labels import is_bundle, product_tag_array
+from cohortica.functions.labels import PRODUCT_TAGS, STAGES, is_bundle, product_tag_array
 from cohortica.functions.ratios import div_or_null
 from cohortica.plans.review.common import (
+    ALL_LAYERS,
+    CHANNELS,
     channel_audience,
+    densify_cells,
     expand_layers,
     period_labels,
     period_lines,
@@ -32,6 +35,13 @@ def _cut(has_layer, has_stage) -> F.Column:
             .otherwise(F.lit("stage")))
 
 
+def segment_cells(req: CampaignRequest) -> list[tuple]:
+    """The fixed grid of the segment module: every layer, every stage and every layer x stage pair."""
+    cuts = ([("layer", layer, None) for layer in ALL_LAYERS] + [("stage", None, st) for st in STAGES]
+            + [("layer_x_stage", layer, st) for layer in ALL_LAYERS for st in STAGES])
+    return [(p, c, *cut) for p in req.periods for c in CHANNELS for cut in cuts]
+
+
 def user_segments(activity: DataFrame, lines: DataFrame, req: CampaignRequest) -> DataFrame:
     """Activity and bundle metrics by layer, stage and layer x stage, per period and channel."""
     facts = user_period_facts(activity, req)
@@ -52,7 +62,11 @@ def user_segments(activity: DataFrame, lines: DataFrame, req: CampaignRequest) -
         F.grouping("layer").alias("_gl"), F.grouping("stage").alias("_gs"),
     )
     g = g.where(~((F.col("_gl") == 1) & F.col("is_child")))
-    g = g.withColumn("dimension", _cut(F.col("_gl") == 0, F.col("_gs") == 0))
+    g = g.withColumn("dimension", _cut(F.col("_gl") == 0, F.col("_gs") == 0)).select(
+        "period", "channel", "dimension", "layer", "stage", "active_users", "payers", "paid", "bundle_buyers",
+        "bundle_orders", "bundle_rev")
+    g = densify_cells(g, segment_cells(req), ["period", "channel", "dimension", "layer", "stage"],
+                      ["active_users", "payers", "bundle_buyers", "bundle_orders"])
     totals = aud.groupBy("period", "channel").agg(
         F.count("*").alias("t_active"), F.count_if(F.col("amt") > 0).alias("t_payers"), F.sum("amt").alias("t_paid"))
     out = g.join(F.broadcast(totals), ["period", "channel"], "left")
@@ -80,6 +94,15 @@ def _cell_key(dimension: str = "dimension") -> F.Column:
                        F.coalesce("stage", F.lit("")))
 
 
+def product_cells(req: CampaignRequest) -> list[tuple]:
+    """The fixed grid of the product module: every tag (and all products) alone, by layer and by stage."""
+    products = [*PRODUCT_TAGS, ALL_PRODUCTS]
+    cuts = ([("product", None, None)] + [("layer_x_product", layer, None) for layer in ALL_LAYERS]
+            + [("stage_x_product", None, st) for st in STAGES])
+    return [(p, c, d, layer, st, prod) for p in req.periods for c in CHANNELS for d, layer, st in cuts
+            for prod in products]
+
+
 def product_structure(activity: DataFrame, lines: DataFrame, req: CampaignRequest) -> DataFrame:
     """Orders, buyers, revenue, shares and rates by product tag, layer x product and stage x product."""
     facts = user_period_facts(activity, req)
@@ -107,7 +130,11 @@ def product_structure(activity: DataFrame, lines: DataFrame, req: CampaignReques
     g = g.where(~((F.col("_gl") == 1) & F.col("is_child")))
     dim = (F.when(F.col("_gl") == 0, F.lit("layer_x_product")).when(F.col("_gs") == 0, F.lit("stage_x_product"))
            .otherwise(F.lit("product")))
-    g = g.withColumn("dimension", dim).withColumn("_cell", _cell_key())
+    g = g.withColumn("dimension", dim).select("period", "channel", "dimension", "layer", "stage", "product",
+                                              "orders", "buyers", "active_buyers", "rev")
+    g = densify_cells(g, product_cells(req), ["period", "channel", "dimension", "layer", "stage", "product"],
+                      ["orders", "buyers", "active_buyers"])
+    g = g.withColumn("_cell", _cell_key())
     denom = g.where(F.col("product") == ALL_PRODUCTS).select(
         "_cell", F.col("orders").alias("c_orders"), F.col("buyers").alias("c_buyers"), F.col("rev").alias("c_rev"))
     audience = expand_layers(aud.join(labels, ["period", "uid"]))
@@ -122,8 +149,7 @@ def product_structure(activity: DataFrame, lines: DataFrame, req: CampaignReques
     out = g.join(denom, "_cell", "left").join(a, "_cell", "left")
     rev = F.coalesce(F.col("rev"), F.lit(0)).cast("double")
     return out.select(
-        "period", "channel", "dimension", F.when(F.col("_gl") == 0, F.col("layer")).alias("layer"),
-        F.when(F.col("_gs") == 0, F.col("stage")).alias("stage"), "product",
+        "period", "channel", "dimension", "layer", "stage", "product",
         F.col("orders").cast("bigint"), F.col("buyers").cast("bigint"), F.col("active_buyers").cast("bigint"),
         F.coalesce("active_users", F.lit(0)).cast("bigint").alias("active_users"), rev.alias("revenue"),
         div_or_null("orders", "c_orders").alias("order_share"), div_or_null("buyers", "c_buyers").alias("buyer_share"),

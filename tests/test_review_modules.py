@@ -22,8 +22,15 @@ def test_segment_stages_add_up_to_activity_totals(spark, root):
 
 def test_product_all_row_has_full_shares(spark, root):
     ps = segments.review_product_structure_job(spark, root)
-    rows = ps.where(F.col("product") == "all").select("order_share", "buyer_share").distinct().collect()
-    assert all(abs(r.order_share - 1) < 1e-9 and abs(r.buyer_share - 1) < 1e-9 for r in rows)
+    rows = ps.where((F.col("product") == "all") & (F.col("orders") > 0)).select(
+        "order_share", "buyer_share").distinct().collect()
+    assert rows and all(abs(r.order_share - 1) < 1e-9 and abs(r.buyer_share - 1) < 1e-9 for r in rows)
+    # the grid is dense: 8 products x (1 + 9 layers + 5 stages) cells per period and channel
+    assert ps.count() == 2 * 3 * 8 * 15
+
+
+def test_segment_grid_is_dense(spark, root):
+    assert segments.review_user_segments_job(spark, root).count() == 2 * 3 * (9 + 5 + 45)
 
 
 def test_high_value_children_add_up_to_pool(spark, root):
