@@ -150,6 +150,23 @@ def product_tag_array(category_l1="category_l1", category_l2="category_l2", list
     )
 
 
+# Early-series product classes, first match wins: the single subjects, the three-subject pack, the full plan.
+SINGLE_SUBJECTS = ("math", "chinese", "english")
+THREE_SUBJECT_PACK = "math+chinese+english"
+FULL_PLAN = "full_plan"
+
+
+def series_class(subject="subject", category_l2="category_l2") -> Column:
+    """Class of an early-series line: its single subject, 'three_subject_pack' or 'full_plan'; null otherwise."""
+    subj, c2 = F.lower(F.trim(_c(subject))), _c(category_l2)
+    early = c2.endswith("/early_series")
+    return (
+        F.when(early & subj.isin(*SINGLE_SUBJECTS), subj)
+        .when(early & (subj == THREE_SUBJECT_PACK), F.lit("three_subject_pack"))
+        .when(early & (subj == FULL_PLAN), F.lit("full_plan"))
+    )
+
+
 def traffic_type(col="channel_l1") -> Column:
     """Free, paid or other acquisition from the first channel label."""
     c = _c(col)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortica.config import SUMMER_2026, Window
+from cohortica.functions.labels import series_class
 from cohortica.functions.ratios import div_or_null, money_sum
 from cohortica.operators.joins import attach_one_row
 from cohortica.operators.series import calendar, carry_forward, running
@@ -57,6 +58,20 @@ def early_series_share(lines: DataFrame, window: Window) -> DataFrame:
     )
 
 
+def early_series_mix(lines: DataFrame, window: Window) -> DataFrame:
+    """Orders, buyers and revenue of early-series lines per product class and channel over a window."""
+    v = kpi.window_valid_lines(lines, window, ["category_l2", "subject"]).withColumn("class", series_class())
+    v = v.where(F.col("class").isNotNull())
+    v = v.withColumn("channel", F.explode(F.array(F.col("channel"), F.lit("total"))))
+    g = v.groupBy("channel", "class").agg(
+        F.count_distinct("order_id").cast("bigint").alias("orders"), F.count_distinct("uid").cast("bigint").alias(
+            "buyers"), money_sum("line_amount").alias("revenue"))
+    totals = g.groupBy("channel").agg(F.sum("orders").alias("_o"), F.sum("revenue").alias("_r"))
+    return g.join(F.broadcast(totals), "channel").select(
+        "channel", "class", "orders", "buyers", "revenue", div_or_null("orders", "_o").alias("order_share"),
+        div_or_null("revenue", "_r").alias("revenue_share"))
+
+
 def _revenue_total(lines: DataFrame, crm: DataFrame, window: Window) -> DataFrame:
     app = kpi.app_daily(lines, window).agg(F.sum("app_revenue").alias("app"))
     sales = kpi.sales_daily(crm, window).agg(F.sum("sales_revenue").alias("sales"))
@@ -183,6 +198,10 @@ def early_series_share_job(spark: SparkSession, root: str) -> DataFrame:
     return early_series_share(Tables(spark, root).order_lines, CAMPAIGN)
 
 
+def early_series_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    return early_series_mix(Tables(spark, root).order_lines, CAMPAIGN)
+
+
 def last_year_comparators_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return last_year_comparators(t.order_lines, t.crm_orders, t.activity_day)
@@ -220,3 +239,24 @@ cal AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2026-07-01', DATE '2026-0
 SELECT cal.day, coalesce(so, 0), coalesce(eo, 0), CASE WHEN so > 0 THEN eo / so END, coalesce(sr, 0), coalesce(er, 0)
 FROM cal LEFT JOIN d USING (day)
 """
+
+# Reference SQL (DuckDB) for the early-series mix.
+EARLY_SERIES_MIX_SQL = """
+WITH v AS (
+  SELECT DISTINCT line_id, order_id, nullif(trim(user_id), '') AS uid, line_amount,
+         CASE channel_attr WHEN 'app' THEN 'app' ELSE 'sales' END AS channel,
+         CASE WHEN lower(trim(subject)) IN ('math', 'chinese', 'english') THEN lower(trim(subject))
+              WHEN lower(trim(subject)) = 'math+chinese+english' THEN 'three_subject_pack'
+              WHEN lower(trim(subject)) = 'full_plan' THEN 'full_plan' END AS class
+  FROM order_lines
+  WHERE paid_time >= TIMESTAMP '2026-07-01' AND paid_time < TIMESTAMP '2026-09-01'
+    AND nullif(trim(user_id), '') IS NOT NULL AND is_test_user = 0 AND list_price >= 39
+    AND channel_attr IN ('app', 'telesales') AND category_l2 LIKE '%/early_series'),
+c AS (SELECT * FROM v WHERE class IS NOT NULL),
+g AS (SELECT channel, class, count(DISTINCT order_id) AS o, count(DISTINCT uid) AS b,
+             CAST(sum(CAST(line_amount AS DECIMAL(18,2))) AS DOUBLE) AS r FROM c GROUP BY 1, 2
+      UNION ALL
+      SELECT 'total', class, count(DISTINCT order_id), count(DISTINCT uid),
+             CAST(sum(CAST(line_amount AS DECIMAL(18,2))) AS DOUBLE) FROM c GROUP BY 2)
+SELECT channel, class, o, b, r, o / sum(o) OVER (PARTITION BY channel), r / sum(r) OVER (PARTITION BY channel) FROM g
+"""

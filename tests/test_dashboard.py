@@ -8,6 +8,10 @@ def test_early_series_share_matches_reference(spark, root, duck):
     assert_same_rows(dashboard.early_series_share_job(spark, root), duck, dashboard.EARLY_SERIES_SHARE_SQL)
 
 
+def test_early_series_mix_matches_reference(spark, root, duck):
+    assert_same_rows(dashboard.early_series_mix_job(spark, root), duck, dashboard.EARLY_SERIES_MIX_SQL)
+
+
 def test_daily_series_is_dense_and_agrees_with_its_parts(spark, root):
     daily = dashboard.daily_kpi_series_job(spark, root)
     rows = daily.collect()
