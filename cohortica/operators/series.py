@@ -51,3 +51,22 @@ def carry_forward(df: DataFrame, cols: list[str], order: str, partition: list[st
         v = F.nullif(F.col(c), F.lit(0)) if zero_is_missing else F.col(c)
         df = df.withColumn(c, F.coalesce(F.last(v, ignorenulls=True).over(w), F.lit(0)).cast(df.schema[c].dataType))
     return df
+
+
+def running_with_resets(df: DataFrame, value: str, supplied: str, order: str, out: str,
+                        partition: list[str] | None = None) -> DataFrame:
+    """Running sum of ``value`` that restarts from ``supplied`` wherever a non-zero cumulative is given.
+
+    On a row with a non-zero ``supplied`` the result is that number; on other
+    rows it is the last supplied number plus the values since then (or the
+    plain running sum before any). Each reset opens a segment, and the sum runs
+    within the segment, so the windows stay ordered by ``order`` only.
+    """
+    part = partition or []
+    w = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    given = F.col(supplied).isNotNull() & (F.col(supplied) != 0)
+    df = df.withColumn("_seg", F.sum(F.when(given, 1).otherwise(0)).over(w))
+    seg = Window.partitionBy(*part, "_seg").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    base = F.first(F.when(given, F.col(supplied)), ignorenulls=True).over(seg)
+    since = F.sum(F.when(given, F.lit(0)).otherwise(F.col(value))).over(seg)
+    return df.withColumn(out, F.coalesce(base, F.lit(0)) + since).drop("_seg")

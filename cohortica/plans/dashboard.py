@@ -17,7 +17,7 @@ from cohortica.config import SUMMER_2026, Window
 from cohortica.functions.labels import series_class
 from cohortica.functions.ratios import div_or_null, money_sum
 from cohortica.operators.joins import attach_one_row
-from cohortica.operators.series import calendar, carry_forward, running
+from cohortica.operators.series import calendar, carry_forward, running, running_with_resets
 from cohortica.plans import kpi
 from cohortica.plans.pacing import distinct_targets
 from cohortica.sources.tables import Tables
@@ -131,12 +131,15 @@ def daily_kpi_series(lines: DataFrame, crm: DataFrame, regs: DataFrame, activity
     hv = kpi.high_value_renewal(activity, lines, window).select(
         "day", "hv_active", "renewed", F.col("revenue").alias("renewal_revenue"))
     tgt = distinct_targets(targets).where(F.col("channel") == "total").select(
-        "day", F.col("cumulative_target_revenue").alias("cum_target"))
+        "day", F.col("cumulative_target_revenue").alias("cum_target"),
+        F.col("cumulative_real_revenue").alias("stored_cum_revenue"))
     out = calendar(spark, window)
     for part in (rev, new, tail, conv, fam, early, hv):
         out = out.join(part, "day", "left")
     out = out.join(tgt, "day", "left")
     out = carry_forward(out, ["cum_target"], "day", zero_is_missing=False)
+    # The reported cumulative actual restarts from the stored value wherever one is given (a stale 0 is not).
+    out = running_with_resets(out, "revenue", "stored_cum_revenue", "day", "reported_cum_revenue")
     flows = ["new_users", "tail_users", "converted_users", "renewed", "hv_active"]
     for c in flows:
         out = out.withColumn(f"cum_{c}", running(c, "day"))
@@ -155,6 +158,7 @@ def daily_kpi_series(lines: DataFrame, crm: DataFrame, regs: DataFrame, activity
         "renewal_revenue", "cum_renewal_revenue",
         F.col("cum_target").cast("double").alias("cum_target"),
         div_or_null("cum_revenue", "cum_target").alias("target_progress"),
+        F.col("reported_cum_revenue").cast("double").alias("reported_cum_revenue"),
     ).orderBy("day")
 
 
