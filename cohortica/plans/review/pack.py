@@ -30,7 +30,7 @@ from cohortica.sources.tables import Tables
 @dataclass(frozen=True)
 class Module:
     name: str
-    build: Callable[[Tables, CampaignRequest], DataFrame]
+    build: Callable[[Tables, CampaignRequest], DataFrame | list[DataFrame]]
     keys: tuple
     sources: tuple
     required: bool = True
@@ -40,12 +40,13 @@ class Module:
     dims: tuple = field(default=())
 
 
-def _overview(t: Tables, req: CampaignRequest) -> DataFrame:
+def _overview(t: Tables, req: CampaignRequest) -> list[DataFrame]:
+    """The overview per period and channel, and the current target attainment as its own block of metrics."""
     ov = overview.overview(t.order_lines, req)
     tgt = overview.target_attainment(ov, req)
     wide_target = tgt.select(F.lit("current").alias("period"), F.lit("total").alias("channel"),
                              F.lit("target").alias("dimension"), "*")
-    return ov.withColumn("dimension", F.lit("all")).unionByName(wide_target, allowMissingColumns=True)
+    return [ov.withColumn("dimension", F.lit("all")), wide_target]
 
 
 TARGET_METRICS = ("target", "achieved", "attainment", "gap", "time_progress", "progress_gap")
@@ -91,8 +92,17 @@ def segment_key(cols: list[str]) -> F.Column:
     return F.concat_ws(";", *[F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit("-"))) for c in cols])
 
 
-def to_long(df: DataFrame, module: Module) -> DataFrame:
-    """One row per period, channel, segment and numeric metric of a module's wide table."""
+def to_long(df: DataFrame | list[DataFrame], module: Module) -> DataFrame:
+    """One row per period, channel, segment and numeric metric of a module's wide table (or its blocks).
+
+    Null values are kept: a ratio over a zero denominator stays a null row.
+    """
+    if isinstance(df, list):
+        parts = [to_long(d, module) for d in df]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
     cut = [k for k in module.keys if k != "channel"]
     metrics = [f.name for f in df.schema.fields
                if f.name not in ("period", *module.keys) and isinstance(f.dataType, NUMERIC)]

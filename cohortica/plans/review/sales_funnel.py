@@ -1,6 +1,6 @@
 """Campaign review: the telesales funnel of active users by layer and stage.
 
-Steps are nested per user: active in the period, lead claimed in the period
+Steps are nested per user: active in the period (per channel and in total), lead claimed in the period
 (claim day = first claimed lead's day), called on or after the claim day,
 validly connected or not. Purchases are counted after three anchors: the
 claim day (paid day on or after it), the first valid connection (paid
@@ -20,7 +20,15 @@ from cohortica.functions.ids import clean_id
 from cohortica.functions.labels import LAYERS, STAGES
 from cohortica.functions.ratios import div_or_null
 from cohortica.operators.periods import tag_periods
-from cohortica.plans.review.common import densify_cells, period_labels, period_lines
+from cohortica.plans.review.common import (
+    CHANNELS,
+    channel_audience,
+    densify_cells,
+    period_labels,
+    period_lines,
+    user_period_facts,
+    with_total_channel,
+)
 from cohortica.sources.tables import Tables
 
 DEC = "decimal(18,2)"
@@ -33,13 +41,15 @@ def funnel_cells(req: CampaignRequest) -> list[tuple]:
     cuts = ([("all", None, None)] + [("layer", layer, None) for layer in LAYERS]
             + [("stage", None, st) for st in STAGES] + [("layer_x_stage", layer, st) for layer in LAYERS
                                                          for st in STAGES])
-    return [(p, *cut) for p in req.periods for cut in cuts]
+    return [(p, c, *cut) for p in req.periods for c in CHANNELS for cut in cuts]
 
 
 def sales_funnel(activity: DataFrame, leads: DataFrame, calls: DataFrame, lines: DataFrame,
                  req: CampaignRequest) -> DataFrame:
     windows = req.period_windows()
-    labels = period_labels(activity, req)
+    facts = user_period_facts(activity, req)
+    labels = period_labels(activity, req, facts)
+    audience = channel_audience(activity, req, facts).select("period", "uid", "channel")
     claims = (
         tag_periods(leads.where(F.col("worker_id").isNotNull()), "created_at", windows)
         .select("period", clean_id("user_id").alias("uid"), "created_at").where(F.col("uid").isNotNull())
@@ -56,25 +66,30 @@ def sales_funnel(activity: DataFrame, leads: DataFrame, calls: DataFrame, lines:
         F.min("call_created_at").alias("first_call"),
         F.min(F.when(F.col("is_valid_connect") == 1, F.col("call_created_at"))).alias("first_connect"),
     )
+    # Steps are per user; a user counts in each channel they were active in, and in the total.
     users = (
-        labels.join(claims, ["period", "uid"], "left").join(called, ["period", "uid"], "left")
+        audience.join(labels, ["period", "uid"]).join(claims, ["period", "uid"], "left")
+        .join(called, ["period", "uid"], "left")
     )
-    orders = period_lines(lines, req, []).select("period", "uid", "order_id", "paid_time", "line_amount")
-    o = orders.join(users.where(F.col("claim_day").isNotNull()).select(
-        "period", "uid", "claim_day", "first_call", "first_connect"), ["period", "uid"])
+    # Purchases count in the channel of the order line (and in the total).
+    orders = with_total_channel(period_lines(lines, req, [])).select(
+        "period", "uid", "channel", "order_id", "paid_time", "line_amount")
+    steps = claims.join(called, ["period", "uid"], "left")
+    o = orders.join(steps.select("period", "uid", "claim_day", "first_call", "first_connect"), ["period", "uid"])
     after_claim = F.to_date("paid_time") >= F.col("claim_day")
     after_connect = F.col("first_connect").isNotNull() & (F.col("paid_time") > F.col("first_connect"))
     after_call = (F.col("first_connect").isNull() & F.col("first_call").isNotNull()
                   & (F.col("paid_time") > F.col("first_call")))
     amt = F.col("line_amount").cast(DEC)
-    bought = o.groupBy("period", "uid").agg(
+    bought = o.groupBy("period", "uid", "channel").agg(
         F.sum(F.when(after_claim, amt)).alias("claim_rev"), F.sum(F.when(after_connect, amt)).alias("connect_rev"),
         F.sum(F.when(after_call, amt)).alias("call_rev"),
         F.count_distinct(F.when(after_claim, F.col("order_id"))).alias("claim_orders"),
     )
-    u = users.join(bought, ["period", "uid"], "left")
-    g = u.groupingSets([["period"], ["period", "layer"], ["period", "stage"], ["period", "layer", "stage"]],
-                       "period", "layer", "stage").agg(
+    u = users.join(bought, ["period", "uid", "channel"], "left")
+    sets = [["period", "channel"], ["period", "channel", "layer"], ["period", "channel", "stage"],
+            ["period", "channel", "layer", "stage"]]
+    g = u.groupingSets(sets, "period", "channel", "layer", "stage").agg(
         F.count("*").alias("active_users"), F.count("claim_day").alias("claimed_users"),
         F.count("first_call").alias("called_users"), F.count("first_connect").alias("connected_users"),
         F.count_if(F.col("claim_rev").isNotNull()).alias("claim_buyers"), F.sum("claim_rev").alias("claim_rev"),
@@ -88,14 +103,14 @@ def sales_funnel(activity: DataFrame, leads: DataFrame, calls: DataFrame, lines:
     g = g.withColumn("dimension", dim).drop("_gl", "_gs")
     counts = ["active_users", "claimed_users", "called_users", "connected_users", "claim_buyers", "connect_buyers",
               "call_buyers", "claim_orders"]
-    g = densify_cells(g, funnel_cells(req), ["period", "dimension", "layer", "stage"], counts)
+    g = densify_cells(g, funnel_cells(req), ["period", "channel", "dimension", "layer", "stage"], counts)
 
     def rev(c):
         return F.coalesce(F.col(c), F.lit(0)).cast("double")
 
     not_connected = F.col("called_users") - F.col("connected_users")
     return g.select(
-        "period", F.lit("sales").alias("channel"), "dimension", "layer", "stage",
+        "period", "channel", "dimension", "layer", "stage",
         F.col("active_users").cast("bigint"), F.col("claimed_users").cast("bigint"),
         F.col("called_users").cast("bigint"), F.col("connected_users").cast("bigint"),
         not_connected.cast("bigint").alias("not_connected_users"),
