@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import traceback
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import Callable
 
@@ -211,7 +212,7 @@ def latest_source_days(tables: Tables, sources) -> dict:
 
 
 def run_campaign_review(spark: SparkSession, tables: Tables, req: CampaignRequest, base: str | None = None,
-                        modules: list[str] | None = None) -> tuple[DataFrame, str]:
+                        modules: list[str] | None = None, parallel_modules: int = 4) -> tuple[DataFrame, str]:
     """Run every module, pair and check, and write one new snapshot folder; return (statuses, snapshot path).
 
     The request and the required input columns are checked before any module
@@ -228,9 +229,9 @@ def run_campaign_review(spark: SparkSession, tables: Tables, req: CampaignReques
     base = (base or ensure_checkpoint_dir(spark)).rstrip("/")
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     snap = f"{base}/campaign_review/{req.name}/{run_id}"
-    statuses, log = [], []
     source_days = latest_source_days(tables, [s for n in names for s in MODULES[n].sources])
-    for name in names:
+
+    def run_module(name: str) -> tuple[tuple, tuple]:
         m = MODULES[name]
         windows = {"current": _window_text(req.current), "last_year": _window_text(req.last_year)}
         if m.source_window:
@@ -246,9 +247,16 @@ def run_campaign_review(spark: SparkSession, tables: Tables, req: CampaignReques
                 status, error = "success", None
             except Exception as exc:
                 status, rows, error = "failed", 0, "".join(traceback.format_exception_only(exc)).strip()[:2000]
-        statuses.append((name, status, rows))
         days = [source_days[s] for s in m.sources if source_days.get(s) is not None]
-        log.append((name, status, rows, str(windows), max(days).isoformat() if days else None, error))
+        return (name, status, rows), (name, status, rows, str(windows), max(days).isoformat() if days else None,
+                                      error)
+
+    # Modules are independent Spark jobs; submitting a few at once keeps the cluster busy while
+    # small stages of one module wait on others. Each module still succeeds or fails on its own.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_modules, len(names)))) as pool:
+        results = list(pool.map(run_module, names))
+    statuses = [r[0] for r in results]
+    log = [r[1] for r in results]
     status_df = spark.createDataFrame(statuses, STATUS_SCHEMA)
     status_df.write.mode("errorifexists").parquet(f"{snap}/statuses")
     spark.createDataFrame(log, "module string, status string, rows bigint, windows string, latest_source_day string, "
