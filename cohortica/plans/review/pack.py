@@ -212,7 +212,7 @@ def latest_source_days(tables: Tables, sources) -> dict:
 
 
 def run_campaign_review(spark: SparkSession, tables: Tables, req: CampaignRequest, base: str | None = None,
-                        modules: list[str] | None = None, parallel_modules: int = 4) -> tuple[DataFrame, str]:
+                        modules: list[str] | None = None, parallel_modules: int = 6) -> tuple[DataFrame, str]:
     """Run every module, pair and check, and write one new snapshot folder; return (statuses, snapshot path).
 
     The request and the required input columns are checked before any module
