@@ -14,7 +14,6 @@ from cohortica.config import CampaignRequest
 from cohortica.functions.ids import clean_id
 from cohortica.functions.labels import (
     LAYERS,
-    STAGES,
     high_value_child,
     layer_of,
     layer_rank,

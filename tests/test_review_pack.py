@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortica.config import CampaignRequest
 from cohortica.plans.quality import review_checks as rc
