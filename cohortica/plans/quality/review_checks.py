@@ -219,12 +219,12 @@ BOUNDED_METRICS = {
 # Metrics counting people: channels may overlap, so total need not equal app + sales.
 PEOPLE_METRICS = {
     "active_users", "payers", "buyers", "source_users", "tail_users", "unconverted_users", "converted_users",
-    "upgraded_users", "bundle_buyers", "active_buyers", "pool_users", "claimed_users", "called_users",
+    "upgraded_users", "bundle_buyers", "p498_users", "bundle_users", "other_users", "active_buyers", "pool_users", "claimed_users", "called_users",
     "connected_users", "not_connected_users", "claim_buyers", "connect_buyers", "call_buyers",
 }
 # Money and order metrics of modules whose channels are exclusive.
 ADDITIVE_METRICS = {"revenue", "orders", "source_orders", "source_amount", "tail_orders", "tail_revenue",
-                    "converted_revenue", "upgrade_revenue"}
+                    "converted_revenue", "upgrade_revenue", "converted_orders", "p498_revenue", "other_revenue"}
 
 # Formulas recomputed from their operands: (module, ratio, numerator, denominator).
 FORMULAS = [
@@ -243,6 +243,10 @@ FORMULAS = [
     ("deposit", "tail_rate", "tail_users", "source_users"),
     ("reservoir", "conversion_rate", "converted_users", "source_users"),
     ("reservoir", "upgrade_rate", "upgraded_users", "source_users"),
+    ("deposit_segments", "conversion_rate", "converted_users", "source_users"),
+    ("deposit_segments", "upgrade_rate", "bundle_users", "source_users"),
+    ("reservoir_segments", "conversion_rate", "converted_users", "source_users"),
+    ("reservoir_segments", "upgrade_rate", "bundle_users", "source_users"),
     ("high_value", "conversion", "buyers", "pool_users"),
     ("high_value", "aov", "revenue", "buyers"),
     ("high_value", "arpu", "revenue", "pool_users"),
@@ -436,6 +440,13 @@ def metric_catalog(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "module string, metric string, per_channel boolean, single_period boolean")
 
 
+# The metrics of a pre-sale cohort broken down by layer x stage.
+SEGMENT_COHORT_METRICS = [
+    "source_users", "source_orders", "converted_users", "converted_orders", "source_amount", "converted_revenue",
+    "conversion_rate", "unconverted_users", "p498_users", "bundle_users", "other_users", "p498_revenue",
+    "bundle_revenue", "other_revenue", "upgrade_rate",
+]
+
 # The metrics each module emits, in the order of its columns.
 CATALOG_METRICS = {
     "overview": ["revenue", "orders", "buyers", "target", "achieved", "attainment", "gap", "time_progress",
@@ -451,6 +462,8 @@ CATALOG_METRICS = {
                 "tail_rate", "unconverted_users"],
     "reservoir": ["source_users", "converted_users", "converted_revenue", "conversion_rate", "upgraded_users",
                   "upgrade_revenue", "upgrade_rate"],
+    "deposit_segments": SEGMENT_COHORT_METRICS,
+    "reservoir_segments": SEGMENT_COHORT_METRICS,
     "high_value": ["pool_users", "active_users", "buyers", "orders", "revenue", "conversion", "aov", "arpu",
                    "revenue_share", "bundle_buyers", "bundle_orders", "bundle_revenue", "bundle_rate"],
     "sales_funnel": ["active_users", "claimed_users", "called_users", "connected_users", "not_connected_users",

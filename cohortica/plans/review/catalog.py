@@ -54,6 +54,12 @@ METRIC_DEFINITIONS = {
     "upgraded_users": "Source users with a later bundle order",
     "upgrade_revenue": "Line amounts of upgrade orders",
     "upgrade_rate": "Upgraded users over source users",
+    "converted_orders": "Distinct later orders of converted cohort users",
+    "p498_users": "Cohort users with a later order listed at 498",
+    "bundle_users": "Cohort users with a later bundle order (upgrades)",
+    "other_users": "Cohort users with a later order of another class",
+    "p498_revenue": "Line amounts of later orders listed at 498",
+    "other_revenue": "Line amounts of later orders of another class",
     "pool_users": "Users of the high-value pool",
     "claimed_users": "Active users with a claimed lead in the period",
     "called_users": "Claimed users called on or after the claim day",

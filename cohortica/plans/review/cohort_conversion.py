@@ -217,3 +217,70 @@ SELECT g.period, g.channel, coalesce(s.source_users, 0) AS source_users,
 FROM grid g LEFT JOIN s ON s.period = g.period AND s.channel = g.channel
 LEFT JOIN t ON t.period = g.period AND t.channel = g.channel
 """
+
+
+def cohort_segments(lines: DataFrame, activity: DataFrame, req: CampaignRequest, kind: str = "deposit",
+                    source_kind: str | None = None) -> DataFrame:
+    """A pre-sale cohort's conversion by layer x stage (every pair of the grid), per period and channel.
+
+    The cohort and its later orders are reduced to one row per period and user
+    first; labels come from the user's activity in the period (users without
+    activity are 'unmapped' and 'unknown'). Deposit tails exclude source orders,
+    lead-in conversions do not. Each conversion also counts under its
+    exclusive class (p498, bundle, other); bundle buyers are the upgrades.
+    """
+    from cohortica.functions.labels import STAGES
+    from cohortica.plans.review.common import ALL_LAYERS, densify_cells, expand_layers, period_labels
+
+    windows = [(p, req.source_window(source_kind or kind, p)) for p in req.periods]
+    src = source_lines(lines, kind, windows)
+    anchors = cohort_anchors(src)
+    later = later_lines(lines, req, anchors, src if kind == "deposit" else None).withColumn("cls", flow_class())
+    dec = F.col("line_amount").cast("decimal(18,2)")
+    classes = ("p498", "bundle", "other")
+    per_user = later.groupBy("period", "uid").agg(
+        F.count_distinct("order_id").alias("conv_orders"), F.sum(dec).alias("conv_rev"),
+        *[F.max(F.col("cls") == c).alias(f"_{c}") for c in classes],
+        *[F.sum(F.when(F.col("cls") == c, dec)).alias(f"{c}_rev") for c in classes],
+    )
+    labels = period_labels(activity, req)
+    users = (
+        anchors.join(per_user, ["period", "uid"], "left").join(labels, ["period", "uid"], "left")
+        .withColumn("layer", F.coalesce("layer", F.lit("unmapped")))
+        .withColumn("stage", F.coalesce("stage", F.lit("unknown")))
+        .withColumn("channel", F.explode(F.array(F.col("cohort_channel"), F.lit("total"))))
+    )
+    users = expand_layers(users)
+    g = users.groupBy("period", "channel", "layer", "stage").agg(
+        F.count("*").alias("source_users"), F.sum("source_orders").alias("source_orders"),
+        F.sum("source_amount").alias("source_amount"),
+        F.count("conv_orders").alias("converted_users"), F.sum("conv_orders").alias("converted_orders"),
+        F.sum("conv_rev").alias("converted_revenue"),
+        *[F.count_if(F.col(f"_{c}")).alias(f"{c}_users") for c in classes],
+        *[F.sum(f"{c}_rev").alias(f"{c}_revenue") for c in classes],
+    )
+    cells = [(p, c, layer, st) for p in req.periods for c in CHANNELS for layer in ALL_LAYERS for st in STAGES]
+    counts = ["source_users", "source_orders", "converted_users", "converted_orders",
+              *[f"{c}_users" for c in classes]]
+    g = densify_cells(g, cells, ["period", "channel", "layer", "stage"], counts)
+    money = ["source_amount", "converted_revenue", *[f"{c}_revenue" for c in classes]]
+    return g.select(
+        "period", "channel", F.lit("layer_x_stage").alias("dimension"), "layer", "stage",
+        *[F.col(c).cast("bigint").alias(c) for c in counts[:4]],
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in money[:2]],
+        div_or_null("converted_users", "source_users").alias("conversion_rate"),
+        (F.col("source_users") - F.col("converted_users")).cast("bigint").alias("unconverted_users"),
+        *[F.col(f"{c}_users").cast("bigint").alias(f"{c}_users") for c in classes],
+        *[F.coalesce(F.col(f"{c}_revenue").cast("double"), F.lit(0.0)).alias(f"{c}_revenue") for c in classes],
+        div_or_null("bundle_users", "source_users").alias("upgrade_rate"),
+    )
+
+
+def review_deposit_segments_job(spark, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return cohort_segments(t.order_lines, t.activity_day, SUMMER_2026, "deposit")
+
+
+def review_reservoir_segments_job(spark, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return cohort_segments(t.order_lines, t.activity_day, SUMMER_2026, "reservoir", source_kind="deposit")

@@ -66,6 +66,15 @@ MODULES = {
                ("order_lines",), required=False, source_window="deposit"),
         Module("reservoir", lambda t, r: cohort_conversion.reservoir_conversion(t.order_lines, r), ("channel",),
                ("order_lines",), required=False, source_window="reservoir"),
+        Module("deposit_segments",
+               lambda t, r: cohort_conversion.cohort_segments(t.order_lines, t.activity_day, r, "deposit"),
+               ("channel", "dimension", "layer", "stage"), ("order_lines", "activity_day"), required=False,
+               source_window="deposit", dims=("layer", "stage")),
+        Module("reservoir_segments",
+               lambda t, r: cohort_conversion.cohort_segments(t.order_lines, t.activity_day, r, "reservoir",
+                                                              source_kind="deposit"),
+               ("channel", "dimension", "layer", "stage"), ("order_lines", "activity_day"), required=False,
+               source_window="reservoir", dims=("layer", "stage")),
         Module("high_value", lambda t, r: high_value.high_value(t.activity_day, t.order_lines, r),
                ("channel", "dimension", "value"), ("activity_day", "order_lines"), required=False,
                dims=("layer", "stage", "product")),
@@ -161,7 +170,8 @@ SECTIONS = [
     ("channel_mix", lambda: F.col("module").isin("overview", "active_efficiency")),
     ("audience", lambda: F.col("module") == "user_segments"),
     ("products", lambda: F.col("module") == "product_structure"),
-    ("presale_cohorts", lambda: F.col("module").isin("deposit", "reservoir")),
+    ("presale_cohorts", lambda: F.col("module").isin("deposit", "reservoir", "deposit_segments",
+                                                     "reservoir_segments")),
     ("high_value", lambda: F.col("module") == "high_value"),
     ("sales", lambda: F.col("module") == "sales_funnel"),
 ]
@@ -211,6 +221,20 @@ def latest_source_days(tables: Tables, sources) -> dict:
     return out
 
 
+def activity_slice(activity: DataFrame, req: CampaignRequest, folder: str) -> DataFrame:
+    """Write the activity rows the review reads (both periods, from the first day of each start month) once.
+
+    Every module that reads activity then scans this slice instead of the
+    whole history, and the run's lineage starts from a written table.
+    """
+    from cohortica.operators.periods import period_predicate
+
+    windows = [(p, Window(w.start.replace(day=1), w.end)) for p, w in req.period_windows()]
+    path = f"{folder}/activity_day"
+    activity.where(period_predicate("day", windows, kind="day")).write.mode("errorifexists").parquet(path)
+    return activity.sparkSession.read.parquet(path)
+
+
 def run_campaign_review(spark: SparkSession, tables: Tables, req: CampaignRequest, base: str | None = None,
                         modules: list[str] | None = None, parallel_modules: int = 6) -> tuple[DataFrame, str]:
     """Run every module, pair and check, and write one new snapshot folder; return (statuses, snapshot path).
@@ -230,6 +254,8 @@ def run_campaign_review(spark: SparkSession, tables: Tables, req: CampaignReques
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     snap = f"{base}/campaign_review/{req.name}/{run_id}"
     source_days = latest_source_days(tables, [s for n in names for s in MODULES[n].sources])
+    if any("activity_day" in MODULES[n].sources for n in names):
+        tables = tables.with_table("activity_day", activity_slice(tables.activity_day, req, f"{snap}/slices"))
 
     def run_module(name: str) -> tuple[tuple, tuple]:
         m = MODULES[name]

@@ -38,6 +38,14 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.root, name, self.check)
         return self._cache[name]
 
+    def with_table(self, name: str, df: DataFrame) -> "Tables":
+        """A copy that serves ``df`` for ``name`` (for example a slice written for one run)."""
+        if self.check:
+            check_schema(df, name)
+        out = Tables(self.spark, self.root, self.check)
+        out._cache = {**self._cache, name: df}
+        return out
+
 
 def read_warehouse(spark: SparkSession, url: str, table: str, split_col: str, lower: int, upper: int,
                    partitions: int, properties: dict | None = None) -> DataFrame:

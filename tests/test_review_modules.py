@@ -48,3 +48,16 @@ def test_funnel_steps_are_nested(spark, root):
         assert r.active_users >= r.claimed_users >= r.called_users >= r.connected_users
         assert r.not_connected_users == r.called_users - r.connected_users
         assert r.messenger_added_users is None
+
+
+def test_cohort_segments_add_up_to_the_cohort_modules(spark, root):
+    from cohortica.plans.review import cohort_conversion as cc
+
+    parents = ["new", "old_unpaid", "renewal", "high_value", "unmapped"]
+    seg = cc.review_deposit_segments_job(spark, root)
+    assert seg.count() == 2 * 3 * 9 * 5
+    sums = seg.where(F.col("layer").isin(*parents)).groupBy("period", "channel").agg(
+        F.sum("source_users").alias("s"), F.sum("converted_users").alias("c")).collect()
+    base = {(r.period, r.channel): r for r in cc.review_deposit_conversion_job(spark, root).collect()}
+    for r in sums:
+        assert (r.s, r.c) == (base[(r.period, r.channel)].source_users, base[(r.period, r.channel)].tail_users)
