@@ -1,4 +1,4 @@
-"""Declared input contracts: the columns and types each raw table must carry."""
+"""Declared input schemas: the columns and types each raw table must carry."""
 
 from __future__ import annotations
 
