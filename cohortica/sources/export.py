@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-FORMATS = ("parquet", "csv", "json")
+FORMATS = ("parquet", "csv", "json", "orc")
 
 
 def new_version_id() -> str:
@@ -72,11 +72,13 @@ PERSONAL_COLUMNS = ("user_id", "uid", "external_user_id", "wecom_open_id", "work
                     "salesperson_id")
 
 
-def kpi_snapshot(df: DataFrame, allow: list[str], target: str, personal=PERSONAL_COLUMNS) -> DataFrame:
+def kpi_snapshot(df: DataFrame, allow: list[str], target: str, personal=PERSONAL_COLUMNS,
+                 fmt: str = "json") -> DataFrame:
     """Write only allow-listed, non-personal columns of an aggregate table to a new snapshot folder.
 
-    An allow-list naming a personal column, or naming a column the table does
-    not have, is an error; nothing is written then.
+    The snapshot is JSON lines by default, the form a dashboard loads. An
+    allow-list naming a personal column, or naming a column the table does not
+    have, is an error; nothing is written then.
     """
     bad = sorted(set(allow) & set(personal))
     if bad:
@@ -85,8 +87,9 @@ def kpi_snapshot(df: DataFrame, allow: list[str], target: str, personal=PERSONAL
     if missing:
         raise ValueError(f"allow-listed columns not in the result: {missing}")
     path = f"{target.rstrip('/')}/snapshot={new_version_id()}"
-    df.select(*allow).write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    out = df.select(*allow)
+    out.write.mode("errorifexists").format(fmt).save(path)
+    return df.sparkSession.read.format(fmt).schema(out.schema).load(path)
 
 
 def verify_readback(expected: DataFrame, written: DataFrame, keys: list[str], abs_tol: float = 1e-6,
