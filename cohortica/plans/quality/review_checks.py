@@ -311,7 +311,7 @@ def check_values(paired: DataFrame) -> DataFrame:
     reason = (
         F.when(v.isNotNull() & _not_finite(v), F.lit("not_finite"))
         .when(v.isNull() & ~m.isin(*RATIO_METRICS) & ~F.col("missing_source"), F.lit("missing"))
-        .when((v < 0) & ~m.isin(*GAP_METRICS) & (m != "paid_amount"), F.lit("negative"))
+        .when((v < 0) & ~m.isin(*GAP_METRICS), F.lit("negative"))
         .when(m.isin(*BOUNDED_METRICS) & ((v < -TOLERANCE) | (v > 1 + TOLERANCE)), F.lit("out_of_range"))
     )
     rows = long.withColumn("_r", reason).where(F.col("_r").isNotNull())

@@ -16,14 +16,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortica.config import SUMMER_2026, CampaignRequest
-from cohortica.functions.labels import is_bundle, product_tag_array
+from cohortica.functions.labels import PRODUCT_TAGS, STAGES, is_bundle, product_tag_array
 from cohortica.functions.ratios import div_or_null
 from cohortica.plans.labels import best_strategy_tag, last_order_before
-from cohortica.plans.review.common import HIGH_VALUE, period_lines, period_rows
+from cohortica.plans.review.common import (
+    CHANNELS,
+    HIGH_VALUE,
+    HIGH_VALUE_CHILDREN,
+    densify_cells,
+    period_lines,
+    period_rows,
+)
 from cohortica.sources.tables import Tables
 
 DEC = "decimal(18,2)"
 ALL = "all"
+# Bundle metrics of the product cut exist on the bundle row only.
+PRODUCT_ONLY_ON_BUNDLE = ("bundle_buyers", "bundle_orders", "bundle_revenue", "bundle_rate")
+
+
+def high_value_cells(req: CampaignRequest) -> list[tuple]:
+    """The fixed grid: the pool and each child layer, each stage, and each product tag with all products."""
+    values = ([("layer", HIGH_VALUE)] + [("layer", c) for c in HIGH_VALUE_CHILDREN]
+              + [("stage", s) for s in STAGES] + [("product", p) for p in (*PRODUCT_TAGS, ALL)])
+    return [(p, c, d, v) for p in req.periods for c in CHANNELS for d, v in values]
 
 
 def high_value_pool(activity: DataFrame, lines: DataFrame, req: CampaignRequest) -> DataFrame:
@@ -92,9 +108,22 @@ def high_value(activity: DataFrame, lines: DataFrame, req: CampaignRequest) -> D
         "pool_users", "active_users", "buyers", "orders", "rev",
         *[F.when(on_bundle, F.col(c)).alias(c) for c in ("bundle_buyers", "bundle_orders", "bundle_rev")],
     )
-    out = cuts.unionByName(prod).join(F.broadcast(all_rev), ["period", "channel"], "left")
+    counts = ["pool_users", "active_users", "buyers"]
+    dense = densify_cells(cuts.unionByName(prod), high_value_cells(req), ["period", "channel", "dimension", "value"],
+                          counts)
+    # Product rows of an empty cell still carry the channel's pool size.
+    dense = dense.join(sizes.select("period", "channel", F.col("pool_users").alias("_pool"),
+                                    F.col("active_users").alias("_active")), ["period", "channel"], "left")
+    dense = dense.withColumn("pool_users", F.when(F.col("dimension") == "product", F.coalesce("_pool", F.lit(0)))
+                             .otherwise(F.col("pool_users"))).withColumn(
+        "active_users", F.when(F.col("dimension") == "product", F.coalesce("_active", F.lit(0)))
+        .otherwise(F.col("active_users"))).drop("_pool", "_active")
+    dense = dense.withColumn("bundle_buyers", F.when((F.col("dimension") != "product") | (F.col("value") == "bundle"),
+                                                     F.coalesce("bundle_buyers", F.lit(0))))
+    out = dense.join(F.broadcast(all_rev), ["period", "channel"], "left")
     rev = F.coalesce(F.col("rev"), F.lit(0)).cast("double")
-    brev = F.col("bundle_rev").cast("double")
+    defined = F.col("bundle_buyers").isNotNull()
+    brev = F.when(defined, F.coalesce(F.col("bundle_rev").cast("double"), F.lit(0.0)))
     return out.select(
         "period", "channel", "dimension", "value",
         F.col("pool_users").cast("bigint"), F.col("active_users").cast("bigint"), F.col("buyers").cast("bigint"),
@@ -102,8 +131,9 @@ def high_value(activity: DataFrame, lines: DataFrame, req: CampaignRequest) -> D
         div_or_null("buyers", "pool_users").alias("conversion"), div_or_null(rev, "buyers").alias("aov"),
         div_or_null(rev, "pool_users").alias("arpu"),
         div_or_null(rev, F.col("channel_rev").cast("double")).alias("revenue_share"),
-        F.col("bundle_buyers").cast("bigint"), F.col("bundle_orders").cast("bigint"), brev.alias("bundle_revenue"),
-        F.when(F.col("bundle_buyers").isNotNull(), div_or_null("bundle_buyers", "pool_users")).alias("bundle_rate"),
+        F.col("bundle_buyers").cast("bigint"),
+        F.when(defined, F.coalesce("bundle_orders", F.lit(0))).cast("bigint").alias("bundle_orders"),
+        brev.alias("bundle_revenue"), F.when(defined, div_or_null("bundle_buyers", "pool_users")).alias("bundle_rate"),
     )
 
 

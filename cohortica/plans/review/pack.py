@@ -39,6 +39,8 @@ class Module:
     missing_source: tuple = ()
     single_period: tuple = ()
     dims: tuple = field(default=())
+    # Metrics that exist only on some cuts; a null there means "not defined here" and emits no row.
+    sparse: tuple = ()
 
 
 def _overview(t: Tables, req: CampaignRequest) -> list[DataFrame]:
@@ -77,7 +79,7 @@ MODULES = {
                source_window="reservoir", dims=("layer", "stage")),
         Module("high_value", lambda t, r: high_value.high_value(t.activity_day, t.order_lines, r),
                ("channel", "dimension", "value"), ("activity_day", "order_lines"), required=False,
-               dims=("layer", "stage", "product")),
+               dims=("layer", "stage", "product"), sparse=high_value.PRODUCT_ONLY_ON_BUNDLE),
         Module("sales_funnel",
                lambda t, r: sales_funnel.sales_funnel(t.activity_day, t.leads, t.calls, t.order_lines, r),
                ("channel", "dimension", "layer", "stage"), ("activity_day", "leads", "calls", "order_lines"),
@@ -120,6 +122,8 @@ def to_long(df: DataFrame | list[DataFrame], module: Module) -> DataFrame:
                       *[F.col(m).cast("double").alias(m) for m in metrics])
     long = keyed.unpivot(["period", "channel", "segment"], metrics, "metric", "value")
     missing = F.col("metric").isin(*module.missing_source) if module.missing_source else F.lit(False)
+    if module.sparse:
+        long = long.where(~(F.col("metric").isin(*module.sparse) & F.col("value").isNull()))
     return long.select(F.lit(module.name).alias("module"), "period", "channel", "segment", "metric", "value",
                        missing.alias("missing_source"))
 

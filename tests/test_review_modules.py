@@ -61,3 +61,10 @@ def test_cohort_segments_add_up_to_the_cohort_modules(spark, root):
     base = {(r.period, r.channel): r for r in cc.review_deposit_conversion_job(spark, root).collect()}
     for r in sums:
         assert (r.s, r.c) == (base[(r.period, r.channel)].source_users, base[(r.period, r.channel)].tail_users)
+
+
+def test_high_value_grid_is_dense_with_bundle_metrics_on_the_bundle_row_only(spark, root):
+    hv = high_value.review_high_value_job(spark, root)
+    assert hv.count() == 2 * 3 * (5 + 5 + 8)
+    prod = hv.where(F.col("dimension") == "product").collect()
+    assert all((r.bundle_buyers is None) == (r.value != "bundle") for r in prod)
