@@ -130,11 +130,3 @@ def densify_cells(df: DataFrame, cells: list[tuple], keys: list[str], zero_cols:
     facts = df.withColumn("_cell", cell_key(keys)).drop(*keys)
     out = grid.withColumn("_cell", cell_key(keys)).join(facts, "_cell", "left").drop("_cell")
     return out.fillna(0, subset=zero_cols)
-
-
-def dimension_label(grouping_layer: Column, grouping_stage: Column, grouping_product: Column | None = None) -> Column:
-    """Name of the cut a grouping-sets row belongs to, from the ``grouping()`` flags (0 = grouped by)."""
-    parts = [F.when(grouping_layer == 0, F.lit("layer")), F.when(grouping_stage == 0, F.lit("stage"))]
-    if grouping_product is not None:
-        parts.append(F.when(grouping_product == 0, F.lit("product")))
-    return F.concat_ws("_x_", *parts)
