@@ -86,3 +86,18 @@ def test_slice_facts_and_layer_distribution(spark):
     assert dist[("a", "new")] == 0.75 and dist[("a", "high_value")] == 0.0 and len(dist) == 8
     found = effort.user_drilldown(facts, search="U2").collect()
     assert [r.user_id for r in found] == ["u2"]
+
+
+def test_kpi_change_compares_the_last_seven_data_days_with_the_seven_before(spark):
+    rows = []
+    for d in range(1, 15):  # days 1..14 of August: 1-7 previous, 8-14 current
+        calls = 10 if d <= 7 else 11
+        rows.append(_fact(d, "a", "u1", "high", "new", calls, 1 if d <= 7 else 0, followed=1, minutes=2.0))
+    facts = spark.createDataFrame(rows, SCHEMA)
+    got = {r.kpi: r for r in effort.effort_kpi_change(facts, dt.date(2026, 8, 31)).collect()}
+    assert (got["outbound_calls"].current, got["outbound_calls"].previous) == (77.0, 70.0)
+    assert got["outbound_calls"].direction == "up" and abs(got["outbound_calls"].change - 0.1) < 1e-12
+    assert got["call_minutes"].direction == "flat"
+    assert got["connected_calls"].direction == "down" and got["connected_calls"].current == 0.0
+    # reached users is 0 in the current days, so the follow-up rate there is 0; the previous base is not 0
+    assert got["followup_rate"].current == 0.0 and got["followup_rate"].previous == 1.0

@@ -44,3 +44,21 @@ def test_month_end_boundaries_and_paid_absorbs(spark):
     links = flows.cohort_links(states, flows.flow_cohorts(states, regs))
     edges = {(r.source_month, r.source_state, r.target_state) for r in links.collect()}
     assert edges == {(None, "cohort", "Team A"), ("2025-01", "Team A", "no_service"), ("2025-02", "no_service", "paid")}
+
+
+def test_baseline_needs_an_unpaid_served_user_registered_earlier(spark):
+    ts = dt.datetime
+    regs = spark.createDataFrame(
+        [("old1", ts(2024, 5, 1), "ios"), ("old2", ts(2024, 6, 1), "ios"), ("new1", ts(2025, 3, 3), "ios"),
+         ("late", ts(2026, 1, 2), "ios")], "user_id string, regist_time timestamp_ntz, platform string")
+    org = spark.createDataFrame([(7, "T")], "unit_id bigint, name string")
+    intervals = spark.createDataFrame(
+        [(1, "old1", 7, ts(2024, 12, 1), None, None), (2, "old2", 7, ts(2024, 12, 1), None, ts(2025, 1, 5))],
+        "interval_id bigint, user_id string, team_id bigint, start_time timestamp_ntz, end_time timestamp_ntz, "
+        "deleted_at timestamp_ntz")
+    lines = spark.createDataFrame([], "user_id string, status string, is_test_user int, paid_time timestamp_ntz")
+    states = flows.month_end_states(regs, intervals, org, lines)
+    cohorts = {r.user_id: (r.cohort, r.cohort_size) for r in flows.flow_cohorts(states, regs).collect()}
+    # old2's only interval is soft-deleted, and a 2026 registration has no cohort
+    assert cohorts == {"old1": ("baseline", 1), "new1": ("2025-03", 1)}
+    assert states.where("user_id = 'new1'").count() == 10
