@@ -43,7 +43,11 @@ def high_value_cells(req: CampaignRequest) -> list[tuple]:
 
 
 def high_value_pool(activity: DataFrame, lines: DataFrame, req: CampaignRequest) -> DataFrame:
-    """(period, uid, child, channel, stage) for the pool of each period."""
+    """(period, uid, child, channel, stage) for the pool of each period.
+
+    ``lines`` must hold the whole order history: the last order before a period
+    can be arbitrarily old.
+    """
     parts = []
     for period, w in req.period_windows():
         tags = best_strategy_tag(activity, w.start.replace(day=1)).where(F.col("high_value_child").isNotNull())
@@ -62,8 +66,10 @@ def _channels(df: DataFrame) -> DataFrame:
     return df.withColumn("channel", F.explode(chans))
 
 
-def high_value(activity: DataFrame, lines: DataFrame, req: CampaignRequest) -> DataFrame:
-    pool = high_value_pool(activity, lines, req)
+def high_value(activity: DataFrame, lines: DataFrame, req: CampaignRequest,
+               history: DataFrame | None = None) -> DataFrame:
+    """The module; ``history`` is the whole order line table when ``lines`` is only the periods' slice."""
+    pool = high_value_pool(activity, history if history is not None else lines, req)
     active = period_rows(activity, req, []).select("period", "uid").distinct().withColumn("_active", F.lit(True))
     valid = period_lines(lines, req, ["category_l1", "category_l2"])
     all_rev = valid.withColumn("channel", F.explode(F.array(F.col("channel"), F.lit("total")))).groupBy(

@@ -77,7 +77,8 @@ MODULES = {
                                                               source_kind="deposit"),
                ("channel", "dimension", "layer", "stage"), ("order_lines", "activity_day"), required=False,
                source_window="reservoir", dims=("layer", "stage")),
-        Module("high_value", lambda t, r: high_value.high_value(t.activity_day, t.order_lines, r),
+        Module("high_value",
+               lambda t, r: high_value.high_value(t.activity_day, t.order_lines, r, history=t.full("order_lines")),
                ("channel", "dimension", "value"), ("activity_day", "order_lines"), required=False,
                dims=("layer", "stage", "product"), sparse=high_value.PRODUCT_ONLY_ON_BUNDLE),
         Module("sales_funnel",
@@ -239,6 +240,25 @@ def activity_slice(activity: DataFrame, req: CampaignRequest, folder: str) -> Da
     return activity.sparkSession.read.parquet(path)
 
 
+def lines_slice(lines: DataFrame, req: CampaignRequest, folder: str) -> DataFrame:
+    """Write the order lines of both periods and of the source windows once, for the modules to scan.
+
+    Reads that need the whole history (the last order before a period) use
+    the full table instead (``Tables.full``).
+    """
+    from cohortica.operators.periods import period_predicate
+
+    windows = list(req.period_windows())
+    for kind in ("deposit", "reservoir"):
+        for period in req.periods:
+            w = req.source_window(kind, period)
+            if w is not None:
+                windows.append((f"{kind}_{period}", w))
+    path = f"{folder}/order_lines"
+    lines.where(period_predicate("paid_time", windows)).write.mode("errorifexists").parquet(path)
+    return lines.sparkSession.read.parquet(path)
+
+
 def run_campaign_review(spark: SparkSession, tables: Tables, req: CampaignRequest, base: str | None = None,
                         modules: list[str] | None = None, parallel_modules: int = 6) -> tuple[DataFrame, str]:
     """Run every module, pair and check, and write one new snapshot folder; return (statuses, snapshot path).
@@ -260,6 +280,8 @@ def run_campaign_review(spark: SparkSession, tables: Tables, req: CampaignReques
     source_days = latest_source_days(tables, [s for n in names for s in MODULES[n].sources])
     if any("activity_day" in MODULES[n].sources for n in names):
         tables = tables.with_table("activity_day", activity_slice(tables.activity_day, req, f"{snap}/slices"))
+    if any("order_lines" in MODULES[n].sources for n in names):
+        tables = tables.with_table("order_lines", lines_slice(tables.order_lines, req, f"{snap}/slices"))
 
     def run_module(name: str) -> tuple[tuple, tuple]:
         m = MODULES[name]

@@ -39,13 +39,23 @@ class Tables:
         return self._cache[name]
 
     def with_table(self, name: str, df: DataFrame) -> "Tables":
-        """A copy that serves ``df`` for ``name`` (for example a slice written for one run)."""
-        if self.check:
+        """A copy that serves ``df`` for ``name`` (for example a slice written for one run).
+
+        The table it replaces stays reachable through :meth:`full`.
+        """
+        if self.check and name in DECLARED:
             check_schema(df, name)
         out = Tables(self.spark, self.root, self.check)
-        out._cache = {**self._cache, name: df}
+        out._cache = dict(self._cache)
+        out._full = {**getattr(self, "_full", {}), name: getattr(self, "_full", {}).get(name, self[name])}
+        out._cache[name] = df
         return out
 
+    def full(self, name: str) -> DataFrame:
+        """The whole table, even where a slice replaced it (for reads that need all of its history)."""
+        full = getattr(self, "_full", {})
+        return full[name] if name in full else self[name]
+
 
 def read_warehouse(spark: SparkSession, url: str, table: str, split_col: str, lower: int, upper: int,
                    partitions: int, properties: dict | None = None) -> DataFrame:

@@ -103,3 +103,15 @@ def test_unset_source_window_is_not_applicable(spark, root, tmp_path):
                                            modules=["deposit", "overview"])
     got = {r.module: r.status for r in statuses.collect()}
     assert got == {"deposit": "not_applicable", "overview": "success"}
+
+
+def test_run_on_written_slices_equals_modules_on_whole_tables(spark, root, tmp_path):
+    from tests.compare import rows_of_spark
+
+    t = Tables(spark, root)
+    names = ["high_value", "deposit", "reservoir_segments"]
+    _, snap = pack.run_campaign_review(spark, t, pack.REVIEW_REQUEST, base=str(tmp_path), modules=names)
+    for n in names:
+        direct = pack.pair_periods(pack.module_long(t, pack.REVIEW_REQUEST, n))
+        written = spark.read.parquet(f"{snap}/modules/{n}").select(*direct.columns)
+        assert sorted(rows_of_spark(direct), key=str) == sorted(rows_of_spark(written), key=str)
