@@ -18,5 +18,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
 
 
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach a single-row aggregate to every row of ``df`` (broadcast equi-join on a constant key)."""
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    """Attach the columns of an at-most-one-row aggregate to every row of ``df``.
+
+    The row travels as one scalar subquery (a struct of its columns), which
+    Spark evaluates once and inlines as a value: no join, no shuffle of
+    ``df``. An empty ``one_row`` gives nulls; more than one row is an error.
+    """
+    cols = one_row.columns
+    packed = one_row.select(F.struct(*cols).alias("_one")).scalar()
+    out = df.withColumn("_one", packed)
+    return out.select(*df.columns, *[F.col(f"_one.`{c}`").alias(c) for c in cols])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
 from cohortica.functions.ids import clean_id
-from cohortica.operators.joins import broadcast_if_small
+from cohortica.operators.joins import attach_one_row, broadcast_if_small
 from cohortica.sources.tables import Tables
 
 FLOW_YEAR = 2025
@@ -164,7 +164,7 @@ def check_flow_states(states: DataFrame, links: DataFrame, org: DataFrame) -> Da
         F.count_if((F.col("user_count") <= 0) | (F.col("user_count") > F.col("cohort_size"))).alias("positive_counts"),
     )
     multi = states.agg(F.count_if(F.col("team_count") > 1).alias("single_team"))
-    both = edge_counts.withColumn("_k", F.lit(1)).join(multi.withColumn("_k", F.lit(1)), "_k")
+    both = attach_one_row(edge_counts, multi)
     rows = F.explode(F.array(*[F.struct(F.lit(c).alias("check_id"), F.col(c).cast("bigint").alias("failures"))
                                for c in ("known_states", "positive_counts", "single_team")]))
     out = both.select(rows.alias("r")).select("r.*")

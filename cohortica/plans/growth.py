@@ -190,9 +190,8 @@ def revenue_drivers(activity: DataFrame, month: dt.date) -> DataFrame:
         F.col("active_users").cast("double").alias("u0"), F.col("payers").cast("double").alias("p0"),
         F.col("paid_amount").cast("double").alias("r0"))
     spark = activity.sparkSession
-    one = spark.range(1).select(F.lit(1).alias("_k"))
-    j = one.join(now_row.withColumn("_k", F.lit(1)), "_k", "left").join(then_row.withColumn("_k", F.lit(1)), "_k",
-                                                                         "left")
+    # Either month may be absent; its figures are then 0.
+    j = attach_one_row(attach_one_row(spark.range(1).select(), now_row), then_row)
     j = j.fillna(0.0, subset=["u1", "p1", "r1", "u0", "p0", "r0"])
     c1, c0 = div_or_null("p1", "u1"), div_or_null("p0", "u0")
     a1, a0 = div_or_null("r1", "p1"), div_or_null("r0", "p0")

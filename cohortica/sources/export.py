@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortica.operators.joins import attach_one_row
+
 FORMATS = ("parquet", "csv", "json", "orc")
 
 
@@ -102,8 +104,8 @@ def verify_readback(expected: DataFrame, written: DataFrame, keys: list[str], ab
     """
     cols_ok = [f.name for f in expected.schema.fields] == [f.name for f in written.schema.fields]
     col_diff = sorted(set(expected.columns) ^ set(written.columns))
-    counts = expected.agg(F.count("*").alias("n_expected")).withColumn("_k", F.lit(1)).join(
-        written.agg(F.count("*").alias("n_written")).withColumn("_k", F.lit(1)), "_k")
+    counts = attach_one_row(expected.agg(F.count("*").alias("n_expected")),
+                            written.agg(F.count("*").alias("n_written")))
     common = [c for c in expected.columns if c in written.columns and c not in keys]
     e = expected.select(*keys, *[F.col(c).alias(f"e_{c}") for c in common]).withColumn("_e", F.lit(True))
     w = written.select(*keys, *[F.col(c).alias(f"w_{c}") for c in common]).withColumn("_w", F.lit(True))
@@ -123,7 +125,7 @@ def verify_readback(expected: DataFrame, written: DataFrame, keys: list[str], ab
     unmatched = F.col("_e").isNull() | F.col("_w").isNull()
     bad_row = reduce(lambda x, y: x | y, diffs, unmatched)
     values = j.agg(F.count_if(bad_row).alias("bad"))
-    out = counts.withColumn("_k", F.lit(1)).join(values.withColumn("_k", F.lit(1)), "_k")
+    out = attach_one_row(counts, values)
     rows = F.array(
         F.struct(F.lit("columns").alias("check_id"), F.lit(0 if cols_ok else max(1, len(col_diff))).cast(
             "bigint").alias("failures"), F.lit(",".join(col_diff)).alias("detail")),
