@@ -6,6 +6,7 @@ platform gives you; the library only reads settings from it.
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -42,11 +43,13 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cohor
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    A cluster names a shared folder in that setting; it is used as is. Only
-    when it is unset (a local run) is a fresh private folder created.
+    A cluster names a shared folder in that setting; it is used as is. Where it is unset, a local session gets a
+    fresh private folder; on a cluster that is an error, since executors cannot see the driver's own disk.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="cohortica-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
