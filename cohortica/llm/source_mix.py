@@ -51,13 +51,15 @@ def same_source(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(right, left["source"].eqNullSafe(right["_source"])).drop("_source")
 
 
-def thresholds(rows: DataFrame, budgets: DataFrame, folder: str, name: str) -> DataFrame:
+def thresholds(rows: DataFrame, budgets: DataFrame, folder: str, name: str, overrun: float) -> DataFrame:
     """``source``, ``below`` and ``left`` for each source of ``budgets`` (``source``, ``left``).
 
-    The rows of a source (``source``, ``hash``, ``size``) with a hash under ``below`` hold no more than its budget;
-    ``left`` is what remains of it, less than the size of the next row.
+    The rows of a source (``source``, ``hash``, ``size``) with a hash under ``below`` fill its budget up to ``left``,
+    which is less than the size of the next row. That row is taken too where it would exceed the budget by less than
+    ``overrun`` times what is left without it.
     """
-    found = budgets.select("source", "left", F.lit(0).cast("long").alias("below"), F.lit(True).alias("open"))
+    found = budgets.select("source", "left", F.lit(0).cast("long").alias("below"), F.lit(True).alias("open"),
+                           F.lit(None).cast("long").alias("past"), F.lit(None).cast("double").alias("over"))
     for step in range(HASH_BITS // BUCKET_BITS):
         width = HASH_BITS - BUCKET_BITS * (step + 1)
         inside = (F.shiftright("hash", width + BUCKET_BITS) == F.shiftright("below", width + BUCKET_BITS)) & F.col("open")
@@ -68,16 +70,21 @@ def thresholds(rows: DataFrame, budgets: DataFrame, folder: str, name: str) -> D
         fits = F.col("total") <= F.col("left")
         edge = summed.groupBy("source").agg(
             F.max(F.when(fits, F.col("total"))).alias("taken"), F.max("bucket").alias("last"),
-            F.min(F.when(~fits, F.struct("bucket", "n"))).alias("edge")).withColumnRenamed("source", "_source")
+            F.min(F.when(~fits, F.struct("bucket", "n", (F.col("total") - F.col("left")).alias("over")))).alias("edge")).withColumnRenamed("source", "_source")
         next_found = found.join(edge, found["source"].eqNullSafe(edge["_source"]), "left").select(
             "source", (F.col("left") - F.coalesce("taken", F.lit(0))).alias("left"),
             F.when(F.col("last").isNull(), F.col("below")).otherwise(F.shiftleft(
                 F.coalesce("edge.bucket", F.col("last") + 1), width)).alias("below"),
-            F.coalesce(F.col("edge.n") > 1, F.lit(False)).alias("open"))
+            F.coalesce(F.col("edge.n") > 1, F.lit(False)).alias("open"),
+            F.when(F.col("last").isNull(), F.col("past")).otherwise(
+                F.shiftleft(F.col("edge.bucket") + 1, width)).alias("past"),
+            F.when(F.col("last").isNull(), F.col("over")).otherwise(F.col("edge.over")).alias("over"))
         found = written(next_found, f"{folder}/{name}-{step}")
         if found.where("open").isEmpty():
             break
-    return found.select("source", "below", "left")
+    nearer = F.coalesce(F.col("over") < F.col("left") * overrun, F.lit(False))
+    return found.select("source", F.when(nearer, F.col("past")).otherwise(F.col("below")).alias("below"),
+                        F.when(nearer, 0.0).otherwise(F.col("left")).alias("left"))
 
 
 def mixing_plan(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget: float = 1.5, most: float = 2.0,
@@ -99,9 +106,9 @@ def mixing_plan(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget: f
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     plan = written(plan.withColumn("whole", whole).withColumn(
         "left", F.col("target") - F.col("whole") * F.col("source_size")), f"{folder}/targets")
-    first = thresholds(rows, plan.select("source", "left"), folder, "first")
+    first = thresholds(rows, plan.select("source", "left"), folder, "first", 0.1)
     beyond = same_source(rows, first).where("hash >= below AND size <= left").select("source", "hash", "size")
-    second = thresholds(beyond, first.select("source", "left"), folder, "second")
+    second = thresholds(beyond, first.select("source", "left"), folder, "second", 1.0)
     rule = same_source(plan.drop("left"), first.withColumnRenamed("left", "small"))
     rule = written(same_source(rule, second.select("source", F.col("below").alias("small_below"))), f"{folder}/rule")
     taken = same_source(rows, rule).withColumn("copies", copies())
