@@ -143,6 +143,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     return marks.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """The rows of ``docs`` whose id names their group, with the same columns; rows without an id stay."""
+    found = near_duplicates(docs, shingle_words, max_bits)
+    dropped = found.where("doc_id != component_id").select(F.col("doc_id").alias("_dropped")).distinct()
+    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+
+
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose three-word SimHash fingerprints differ in two bits or fewer."""
     found = near_duplicates(read_table(spark, root, "documents"), shingle_words=3, max_bits=2)

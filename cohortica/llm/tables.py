@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortica.session import ensure_checkpoint_dir
 
@@ -63,6 +64,6 @@ def cut(text: str, boundary: re.Pattern, size: int = 1 << 20) -> Iterator[str]:
     yield text[start:] if start else text
 
 
-def map_texts(docs: DataFrame, function: Callable, schema: str) -> DataFrame:
+def map_texts(docs: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
     """``function`` over Arrow batches of (doc_id, text, ...), one partition at a time."""
     return docs.mapInArrow(function, schema)

@@ -17,9 +17,10 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortica.llm.labelled import ascend, fold, labelled_texts, sigmoid
-from cohortica.llm.tables import id_and_text, map_texts, run_folder, slices, written
+from cohortica.llm.tables import id_and_text, map_texts, run_folder, slices, whole_text, written
 from cohortica.sources.tables import read_table
 
 # What a character of a disguised word may stand for besides itself; an empty string is a character to leave out.
@@ -199,8 +200,8 @@ def evidence(texts: DataFrame, weights, model) -> DataFrame:
             yield pa.RecordBatch.from_arrays([some.column(0), *map(pa.array, found.T), *some.columns[2:]],
                                              ["doc_id", "surest", "together", "length", *some.schema.names[2:]])
 
-    others = "".join(f", {name} {kind}" for name, kind in texts.dtypes[2:])
-    return map_texts(texts, look, "doc_id long, surest double, together double, length double" + others)
+    numbers = [T.StructField(name, T.DoubleType()) for name in ("surest", "together", "length")]
+    return map_texts(texts, look, T.StructType([texts.schema[0], *numbers, *texts.schema[2:]]))
 
 
 def scale(found: DataFrame) -> np.ndarray:
@@ -212,28 +213,45 @@ def scale(found: DataFrame) -> np.ndarray:
                   np.array([1.0, 0.0, 0.0, -1.0]), 800 if len(rows) else 0, 0.05)
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None, most_labelled: int = 10_000) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every document; a higher score is likelier toxic.
+class ToxicityModel:
+    """What scoring needs, fitted once: the character model, the signs of toxic text and the scale of the score.
 
     The signs come from at most ``most_labelled`` documents of ``labels`` (``doc_id``, ``toxic``) for which
-    ``usable`` holds; the character model and the scores from all documents. Texts without signs score 0, so null and
-    empty ones do, and so does everything where no labels are given. Repeated rows score alike.
+    ``usable`` holds, the character model from all documents.
     """
-    context = docs.sparkSession.sparkContext
-    model = context.broadcast(character_model(character_counts(docs)))
-    usable = F.lit(True) if usable is None else usable
-    folder = run_folder(docs.sparkSession, "toxicity")
-    sample = written(labelled_texts(docs, labels, "toxic", usable, most_labelled), f"{folder}/labelled")
-    weights = context.broadcast(sign_weights(sample, model))
-    surest, together, length, constant = map(float, scale(evidence(sample, weights, model)))
-    odds = surest * F.col("surest") + together * F.col("together") + length * F.col("length") + constant
-    return evidence(id_and_text(docs), weights, model).select(
-        "doc_id", F.when(F.col("surest") > 0, 1 / (1 + F.exp(-odds))).otherwise(0.0).alias("score"))
+
+    def __init__(self, docs: DataFrame, labels: DataFrame, usable: Column | None = None, most_labelled: int = 10_000):
+        context = docs.sparkSession.sparkContext
+        self.characters = context.broadcast(character_model(character_counts(docs)))
+        folder = run_folder(docs.sparkSession, "toxicity")
+        sample = written(labelled_texts(docs, labels, "toxic", F.lit(True) if usable is None else usable,
+                                        most_labelled), f"{folder}/labelled")
+        self.weights = context.broadcast(sign_weights(sample, self.characters))
+        self.scale = scale(evidence(sample, self.weights, self.characters)).tolist()
+
+    def scores(self, texts: DataFrame) -> DataFrame:
+        """``doc_id``, ``score`` (0 to 1, higher is likelier toxic) and what ``texts`` has after ``doc_id`` and ``text``.
+
+        Texts without signs score 0, so null and empty ones do, and so does everything where no labels were given.
+        Repeated rows score alike.
+        """
+        surest, together, length, constant = self.scale
+        odds = surest * F.col("surest") + together * F.col("together") + length * F.col("length") + constant
+        score = F.when(F.col("surest") > 0, 1 / (1 + F.exp(-odds))).otherwise(0.0).alias("score")
+        return evidence(texts, self.weights, self.characters).select("doc_id", score, *texts.columns[2:])
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with the same columns."""
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"),
+                       F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("own"))
+    return ToxicityModel(docs, labels).scores(rows).where(F.col("score") < threshold).select("own.*")
 
 
 def toxicity_job(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:
     """Toxicity of all documents, learnt from three quarters of the labelled ones."""
     held_out = fold(4) == 2
-    found = toxicity(read_table(spark, root, "documents"), read_table(spark, root, "labels"), ~held_out)
+    docs = read_table(spark, root, "documents")
+    found = ToxicityModel(docs, read_table(spark, root, "labels"), ~held_out).scores(id_and_text(docs))
     return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                         (F.col("score") >= threshold).cast("int").alias("predicted"))
