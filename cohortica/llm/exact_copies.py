@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 from cohortica.llm.tables import run_folder, whole_text, written
 from cohortica.sources.tables import read_table
 
-STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Keyed state lies on disk; small stores do not reserve more of it than they fill.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 # Positions of the filter that finds texts with a known digest: 2 ** 27 bits, 16 MB however many texts there are.
 FILTER_BITS = 27
 
@@ -41,8 +46,9 @@ def located(docs: DataFrame, folder: str) -> DataFrame:
 
 def state_by_digest(spark: SparkSession, arrivals: DataFrame, source: str, folder: str) -> DataFrame:
     """``digest``, ``group_size`` and ``keep`` (what is known of the row that stays), from the stream's state."""
-    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_ON_DISK)
+    before = {key: spark.conf.get(key, None) for key in STATE_ON_DISK}
+    for key, value in STATE_ON_DISK.items():
+        spark.conf.set(key, value)
     try:
         best = F.max(F.struct("code_points", F.negative("doc_id").alias("minus_id"), "file", "row"))
         stream = spark.readStream.schema(arrivals.schema).parquet(source).groupBy("digest").agg(F.count("*"), best)
@@ -53,7 +59,8 @@ def state_by_digest(spark: SparkSession, arrivals: DataFrame, source: str, folde
         return written(state.select("key.digest", F.col("value.count").alias("group_size"),
                                     F.col("value.max").alias("keep")), f"{folder}/groups")
     finally:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
