@@ -31,7 +31,7 @@ CHUNK = re.compile(rf"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 CHUNK_START = re.compile(rf"(?<=[^{WHITE_SPACE}])[{WHITE_SPACE}]")
 SPACES_MEET = re.compile(rf" (?:[{WHITE_SPACE}]|$)")
 NO_MERGE = np.iinfo(np.int64).max
-CACHED_CHUNKS = 200_000
+CACHED_CHUNKS = 100_000
 CACHED_LENGTH = 64
 
 
@@ -196,7 +196,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def encode(batches):
         encoder = Encoder(byte_pairs(definition))
-        for some in slices(batches):
+        for some in slices(batches, 2 << 20):
             ids = encoder.encode(some.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [some.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())],
@@ -216,7 +216,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def decode(batches):
         pieces = byte_pairs(definition).pieces
-        for some in slices(batches):
+        for some in slices(batches, 2 << 20):
             texts = [b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
                      for ids in some.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*some.columns, pa.array(texts, pa.string())],
