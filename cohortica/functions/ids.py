@@ -7,6 +7,6 @@ from pyspark.sql import functions as F
 
 
 def clean_id(col: str | Column = "user_id") -> Column:
-    """Trim surrounding spaces; an empty id becomes null."""
+    """Trim surrounding white space; an empty id becomes null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.nullif(F.trim(c), F.lit(""))
+    return F.nullif(F.trim(c, F.lit(" \t\n\r\x0b\x0c")), F.lit(""))

@@ -1,4 +1,4 @@
-"""Join helpers: broadcasting a side only behind a proven size bound."""
+"""Join helpers."""
 
 from __future__ import annotations
 
@@ -6,17 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows; otherwise leave it to a shuffle join.
-
-    The count is one cheap job over the (dimension-sized) side; beyond the
-    bound the plan falls back to a sort-merge join, which AQE may still turn
-    into a broadcast at runtime if the side proves small.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of an at-most-one-row aggregate to every row of ``df``.
 

@@ -53,6 +53,16 @@ def carry_forward(df: DataFrame, cols: list[str], order: str, partition: list[st
     return df
 
 
+def across_months(df: DataFrame, cols: list[str], day: str) -> DataFrame:
+    """Turn running totals that restart every month into totals since the first row.
+
+    To each day of a dense daily series the last total of every earlier month is added.
+    """
+    earlier = Window.orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    ended = {c: F.sum(F.when(F.col(day) == F.last_day(day), F.col(c))).over(earlier) for c in cols}
+    return df.withColumns({c: F.col(c) + F.coalesce(total, F.lit(0)) for c, total in ended.items()})
+
+
 def running_with_resets(df: DataFrame, value: str, supplied: str, order: str, out: str,
                         partition: list[str] | None = None) -> DataFrame:
     """Running sum of ``value`` that restarts from ``supplied`` wherever a non-zero cumulative is given.

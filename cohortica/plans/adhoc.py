@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,10 +91,7 @@ def verify_readback_job(spark: SparkSession, root: str) -> DataFrame:
 def metric_dictionary_job(spark: SparkSession, root: str) -> DataFrame:
     """The metric dictionary of the review modules, with the rows each metric has over the tables."""
     from cohortica.plans.review.catalog import metric_dictionary
-    from cohortica.plans.review.pack import REVIEW_REQUEST, module_long
+    from cohortica.plans.review.pack import saved_rows, saved_run
 
-    t = Tables(spark, root)
-    long = reduce(DataFrame.unionByName, [module_long(t, REVIEW_REQUEST, n) for n in
-                                          ("overview", "active_efficiency", "deposit", "reservoir")])
-    observed = long.groupBy("module", "metric").agg(F.count("*").cast("bigint").alias("observed_rows"))
+    observed = saved_rows(spark, saved_run(spark, root)).groupBy("module", "metric").agg(F.count("*").cast("bigint").alias("observed_rows"))
     return metric_dictionary(spark).join(observed, ["module", "metric"], "inner")

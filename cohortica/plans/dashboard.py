@@ -17,7 +17,7 @@ from cohortica.config import SUMMER_2026, Window
 from cohortica.functions.labels import series_class
 from cohortica.functions.ratios import div_or_null, money_sum
 from cohortica.operators.joins import attach_one_row
-from cohortica.operators.series import calendar, carry_forward, running, running_with_resets
+from cohortica.operators.series import across_months, calendar, carry_forward, running, running_with_resets
 from cohortica.plans import kpi
 from cohortica.plans.pacing import distinct_targets
 from cohortica.sources.tables import Tables
@@ -115,8 +115,8 @@ def daily_kpi_series(lines: DataFrame, crm: DataFrame, regs: DataFrame, activity
     """One dense row per campaign day up to the report day (capped at the campaign end).
 
     Flows (revenue, registrations, tail buyers, conversions, renewals) are
-    per day with running totals; the stored cumulative target is a level,
-    carried forward over days without a target row.
+    per day with running totals; the cumulative target counts from the campaign's start
+    and is carried forward over days without a target row.
     """
     end = min(report_day, campaign.end)
     window = Window(campaign.start, end)
@@ -137,9 +137,12 @@ def daily_kpi_series(lines: DataFrame, crm: DataFrame, regs: DataFrame, activity
     for part in (rev, new, tail, conv, fam, early, hv):
         out = out.join(part, "day", "left")
     out = out.join(tgt, "day", "left")
-    out = carry_forward(out, ["cum_target"], "day", zero_is_missing=False)
-    # The reported cumulative actual restarts from the stored value wherever one is given (a stale 0 is not).
-    out = running_with_resets(out, "revenue", "stored_cum_revenue", "day", "reported_cum_revenue")
+    # Stored targets and actuals restart every month, so they are completed within it and then added up. The
+    # reported actual restarts from the stored value wherever one is given (a stale 0 is not).
+    out = out.withColumn("_month", F.trunc("day", "month"))
+    out = carry_forward(out, ["cum_target"], "day", ["_month"], zero_is_missing=False)
+    out = running_with_resets(out, "revenue", "stored_cum_revenue", "day", "reported_cum_revenue", ["_month"])
+    out = across_months(out, ["cum_target", "reported_cum_revenue"], "day")
     flows = ["new_users", "tail_users", "converted_users", "renewed", "hv_active"]
     for c in flows:
         out = out.withColumn(f"cum_{c}", running(c, "day"))

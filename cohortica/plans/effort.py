@@ -255,15 +255,16 @@ def user_drilldown(facts: DataFrame, search: str | None = None) -> DataFrame:
     per_pair = df.groupBy("uid", "salesperson_id").agg(
         F.sum("outbound_calls").alias("outbound_calls"), F.sum("connected_calls").alias("connected_calls"),
         F.sum("followed_up").alias("followed_up"), F.sum("call_minutes").alias("call_minutes"),
-        F.array_distinct(F.flatten(F.collect_list("alerts"))).alias("alerts"),
+        *[F.max(F.array_contains("alerts", a)).alias(a) for a, _ in ROW_ALERTS],
     )
+    raised = F.array(*[F.when(F.max(a), F.lit(a)) for a, _ in ROW_ALERTS])
     out = per_pair.groupBy("uid").agg(
         F.sum("outbound_calls").cast("bigint").alias("outbound_calls"),
         F.sum("connected_calls").cast("bigint").alias("connected_calls"),
         F.sum("followed_up").cast("bigint").alias("followed_up"),
         F.sum("call_minutes").cast("double").alias("call_minutes"),
         F.count("salesperson_id").cast("bigint").alias("salespeople"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("alerts")))).alias("alerts"),
+        F.array_sort(F.array_compact(raised)).alias("alerts"),
     )
     return out.orderBy(F.col("outbound_calls").desc(), F.col("uid").asc()).select(
         F.col("uid").alias("user_id"), "outbound_calls", "connected_calls", "followed_up", "call_minutes",

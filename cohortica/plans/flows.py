@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
 from cohortica.functions.ids import clean_id
-from cohortica.operators.joins import attach_one_row, broadcast_if_small
+from cohortica.operators.joins import attach_one_row
 from cohortica.sources.tables import Tables
 
 FLOW_YEAR = 2025
@@ -45,7 +45,7 @@ def month_end_states(regs: DataFrame, intervals: DataFrame, org: DataFrame, line
     user_months = users.select(
         "uid", F.explode(F.filter(_instants(year), lambda t: t >= F.col("regist_time"))).alias("t")
     )
-    names = broadcast_if_small(org.select(F.col("unit_id").alias("team_id"), F.trim("name").alias("name")))
+    names = org.select(F.col("unit_id").alias("team_id"), F.trim("name").alias("name"))
     serving = (
         intervals.where(F.col("deleted_at").isNull())
         .select(clean_id("user_id").alias("uid"), "team_id", "start_time", "end_time")
@@ -152,7 +152,7 @@ def check_flow_states(states: DataFrame, links: DataFrame, org: DataFrame) -> Da
     """Findings: unknown edge states, implausible edge counts, and user-months served by several teams."""
     known = org.select(F.trim("name").alias("_s")).union(
         links.sparkSession.createDataFrame([(PAID,), (NO_SERVICE,)], "_s string")).distinct()
-    known = broadcast_if_small(known.withColumn("_known", F.lit(True)))
+    known = known.withColumn("_known", F.lit(True))
     flagged = (
         links.join(known.withColumnRenamed("_s", "target_state").withColumnRenamed("_known", "_kt"),
                    "target_state", "left")

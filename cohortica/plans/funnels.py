@@ -8,14 +8,14 @@ tree is attached with a size-checked broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortica.config import Window
 from cohortica.functions.dates import day_in_window, day_int_to_date, ts_in_window
 from cohortica.functions.ids import clean_id
 from cohortica.functions.ratios import div_or_null, money_sum
-from cohortica.operators.joins import attach_one_row, broadcast_if_small
+from cohortica.operators.joins import attach_one_row
 from cohortica.plans.growth import user_months
 from cohortica.sources.tables import Tables
 
@@ -33,8 +33,8 @@ ORG_LEVELS = [("workplace", "workplace_id"), ("department", "department_id"), ("
 
 
 def valid_adds(log: DataFrame) -> DataFrame:
-    """Distinct 'add' events of the sales messenger with a well-formed user id: (uid, created_at)."""
-    df = log.dropDuplicates().where((F.col("change_type") == "add") & (F.col("source") == SALES_MESSENGER_SOURCE))
+    """'Add' events of the sales messenger with a well-formed user id: (uid, created_at)."""
+    df = log.where((F.col("change_type") == "add") & (F.col("source") == SALES_MESSENGER_SOURCE))
     uid = F.trim("user_id")
     df = df.where((F.length(uid) == 24) & (uid != PLACEHOLDER_USER))
     return df.select(uid.alias("uid"), "created_at")
@@ -53,15 +53,13 @@ def _lead_times(leads: DataFrame) -> DataFrame:
     )
 
 
-def claimed_adds(first_adds: DataFrame, leads: DataFrame, keys: list[str], period_end) -> DataFrame:
-    """First adds per (key, uid) followed by a lead of the user before ``period_end`` (exclusive)."""
-    lt = _lead_times(leads)
-    claimed = (
-        first_adds.join(lt, "uid")
-        .where((F.col("lead_at") > F.col("first_add")) & (F.col("lead_at") < period_end))
-        .select(*keys, "uid", "first_add").distinct()
-    )
-    return claimed
+def claimed_adds(first_adds: DataFrame, leads: DataFrame, key: str, period: Column) -> DataFrame:
+    """First adds per (key, uid) that a lead of the user follows in the same period.
+
+    ``period`` names the period of a lead. Only the latest lead of a user and period is needed to tell.
+    """
+    last = _lead_times(leads).groupBy("uid", period.alias(key)).agg(F.max("lead_at").alias("last_lead"))
+    return first_adds.join(last, [key, "uid"]).where("last_lead > first_add").select(key, "uid", "first_add")
 
 
 def contact_funnel_daily(activity: DataFrame, log: DataFrame, leads: DataFrame, crm: DataFrame,
@@ -74,8 +72,7 @@ def contact_funnel_daily(activity: DataFrame, log: DataFrame, leads: DataFrame,
     )
     adds = valid_adds(log).where(ts_in_window("created_at", window))
     first = adds.groupBy(F.to_date("created_at").alias("day"), "uid").agg(F.min("created_at").alias("first_add"))
-    midnight = F.date_add("day", 1).cast("timestamp_ntz")
-    claimed = claimed_adds(first, leads, ["day"], midnight)
+    claimed = claimed_adds(first, leads, "day", F.to_date("lead_at"))
     paid = claimed.join(paid_crm(crm), "uid").where(F.col("pay_time") > F.col("first_add"))
     a = active.groupBy("day").agg(F.count("*").alias("active_users"))
     added = first.join(active.withColumn("_active", F.lit(True)), ["day", "uid"], "left").groupBy("day").agg(
@@ -102,7 +99,7 @@ def contact_funnel_monthly(activity: DataFrame, log: DataFrame, leads: DataFrame
         F.min("created_at").alias("first_add")
     )
     next_month = F.add_months("month", 1).cast("timestamp_ntz")
-    claimed = claimed_adds(first, leads, ["month"], next_month)
+    claimed = claimed_adds(first, leads, "month", F.trunc(F.to_date("lead_at"), "month"))
     paid_orders = claimed.join(paid_crm(crm), "uid").where(
         (F.col("pay_time") > F.col("first_add")) & (F.col("pay_time") < next_month)
     )
@@ -127,7 +124,7 @@ def org_revenue(crm: DataFrame, org: DataFrame, window: Window = ORG_WINDOW) ->
         (F.col("status") == "paid") & ~F.col("is_test") & (F.col("in_salary") == 1)
         & F.col("worker_id").isNotNull() & (F.col("worker_id") != 0) & ts_in_window("pay_time", window)
     )
-    names = broadcast_if_small(org.select("unit_id", F.trim("name").alias("name")), max_rows=1_000_000)
+    names = org.select("unit_id", F.trim("name").alias("name"))
     for level, col in ORG_LEVELS:
         df = df.join(names.withColumnRenamed("unit_id", col).withColumnRenamed("name", level), col, "left")
     keys = [F.to_date("pay_time").alias("day"), *[lvl for lvl, _ in ORG_LEVELS], "worker_id"]

@@ -140,8 +140,9 @@ def active_structure(activity: DataFrame) -> DataFrame:
     g = um.groupBy("month", "user_group").agg(F.count("*").alias("active_users"))
     ly = g.select(F.add_months("month", 12).alias("month"), "user_group", F.col("active_users").alias("ly"))
     out = g.join(ly, ["month", "user_group"], "left").withColumn("ly_active_users", F.coalesce("ly", F.lit(0)))
-    per_month = out.groupBy("month").agg(
-        (F.sum("active_users") - F.sum("ly_active_users")).alias("month_change"))
+    # A group without users this year still had some last year.
+    per_month = g.select("month", "active_users").union(ly.select("month", F.negative("ly"))).groupBy("month").agg(
+        F.sum("active_users").alias("month_change"))
     return (
         out.join(per_month, "month")
         .withColumn("change", F.col("active_users") - F.col("ly_active_users"))
@@ -603,7 +604,8 @@ j AS (
   SELECT g.month, g.user_group, g.active_users, coalesce(p.active_users, 0) AS ly_active_users
   FROM g LEFT JOIN g p ON p.user_group = g.user_group AND p.month = g.month - INTERVAL 12 MONTH
 ),
-m AS (SELECT month, sum(active_users) - sum(ly_active_users) AS d FROM j GROUP BY 1)
+m AS (SELECT month, sum(n) AS d FROM (SELECT month, active_users AS n FROM g
+      UNION ALL SELECT CAST(month + INTERVAL 12 MONTH AS DATE), -active_users FROM g) GROUP BY 1)
 SELECT j.month, user_group, active_users, ly_active_users, active_users - ly_active_users AS change,
        CASE WHEN m.d <> 0 THEN (active_users - ly_active_users) / m.d END AS contribution
 FROM j JOIN m USING (month)

@@ -178,8 +178,9 @@ def addon_attach(lines: DataFrame, window: Window) -> DataFrame:
     main = orders.where(F.col("is_main") == 1)
     devices = v.where(F.col("category_l1") == "device").select("uid", "line_id", "paid_time", "line_amount")
     later = (
-        main.select("uid", "order_id", "order_time").join(devices.select("uid", "paid_time"), "uid")
-        .where(F.col("paid_time") > F.col("order_time")).select("uid", "order_id").distinct()
+        main.select("uid", "order_id", "order_time")
+        .join(devices.groupBy("uid").agg(F.max("paid_time").alias("last_device")), "uid")
+        .where(F.col("last_device") > F.col("order_time")).select("uid", "order_id")
         .withColumn("later", F.lit(1))
     )
     m = main.join(later, ["uid", "order_id"], "left").withColumn(

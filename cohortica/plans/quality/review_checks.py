@@ -243,10 +243,8 @@ FORMULAS = [
     ("deposit", "tail_rate", "tail_users", "source_users"),
     ("reservoir", "conversion_rate", "converted_users", "source_users"),
     ("reservoir", "upgrade_rate", "upgraded_users", "source_users"),
-    ("deposit_segments", "conversion_rate", "converted_users", "source_users"),
-    ("deposit_segments", "upgrade_rate", "bundle_users", "source_users"),
-    ("reservoir_segments", "conversion_rate", "converted_users", "source_users"),
-    ("reservoir_segments", "upgrade_rate", "bundle_users", "source_users"),
+    ("deposit", "conversion_rate", "converted_users", "source_users"),
+    ("deposit", "upgrade_rate", "bundle_users", "source_users"),
     ("high_value", "conversion", "buyers", "pool_users"),
     ("high_value", "aov", "revenue", "buyers"),
     ("high_value", "arpu", "revenue", "pool_users"),
@@ -367,7 +365,7 @@ def check_stage_coverage(paired: DataFrame) -> DataFrame:
     """Known-stage share of users per module, period, channel and stage cut; warns when some stage is unknown."""
     long = by_period(paired).where(F.col("segment").startswith("dimension=stage")
                                    & F.col("metric").isin("active_users", "pool_users"))
-    long = long.withColumn("_unknown", F.col("segment").contains("stage=unknown"))
+    long = long.withColumn("_unknown", F.col("segment").rlike("(stage|value)=unknown"))
     # Products overlap, so people are counted once per stage by the greatest product row.
     per_stage = long.groupBy("module", "period", "channel", "metric", "segment", "_unknown").agg(
         F.max("value").alias("v"))
@@ -441,6 +439,8 @@ def metric_catalog(spark: SparkSession) -> DataFrame:
 
 
 # The metrics of a pre-sale cohort broken down by layer x stage.
+# Cohort metrics that both the whole cohort and its segments have.
+SHARED_COHORT_METRICS = ("source_users", "source_orders", "source_amount", "unconverted_users")
 SEGMENT_COHORT_METRICS = [
     "source_users", "source_orders", "converted_users", "converted_orders", "source_amount", "converted_revenue",
     "conversion_rate", "unconverted_users", "p498_users", "bundle_users", "other_users", "p498_revenue",
@@ -459,11 +459,9 @@ CATALOG_METRICS = {
     "product_structure": ["orders", "buyers", "active_buyers", "active_users", "revenue", "order_share",
                           "buyer_share", "revenue_share", "conversion", "aov", "arpu"],
     "deposit": ["source_users", "source_orders", "source_amount", "tail_users", "tail_orders", "tail_revenue",
-                "tail_rate", "unconverted_users"],
+                "tail_rate", "unconverted_users", *[m for m in SEGMENT_COHORT_METRICS if m not in SHARED_COHORT_METRICS]],
     "reservoir": ["source_users", "converted_users", "converted_revenue", "conversion_rate", "upgraded_users",
                   "upgrade_revenue", "upgrade_rate"],
-    "deposit_segments": SEGMENT_COHORT_METRICS,
-    "reservoir_segments": SEGMENT_COHORT_METRICS,
     "high_value": ["pool_users", "active_users", "buyers", "orders", "revenue", "conversion", "aov", "arpu",
                    "revenue_share", "bundle_buyers", "bundle_orders", "bundle_revenue", "bundle_rate"],
     "sales_funnel": ["active_users", "claimed_users", "called_users", "connected_users", "not_connected_users",
@@ -474,19 +472,59 @@ CATALOG_METRICS = {
 }
 
 
-def review_findings(paired: DataFrame, statuses: DataFrame, req: CampaignRequest) -> DataFrame:
-    """Every check of a run, as uniform finding rows."""
+# A count that is split: (check, module, whole, parts, status where they differ). Users can buy several classes.
+SPLITS = [
+    ("conservation", "deposit", "source_users", ("tail_users", "unconverted_users"), "failed"),
+    ("conservation", "sales_funnel", "called_users", ("connected_users", "not_connected_users"), "failed"),
+    ("destination_overlap", "deposit", "converted_users", ("p498_users", "bundle_users", "other_users"), "warning"),
+    ("destination_overlap", "reservoir", "converted_users", ("p498_users", "bundle_users", "other_users"), "warning"),
+]
+
+
+def check_splits(paired: DataFrame) -> DataFrame:
+    """Counts that are split into others equal their sum, in every cell that has all of them."""
+    long = by_period(paired)
+    parts = []
+    for check, module, whole, names, bad in SPLITS:
+        values = {m: F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in (whole, *names)}
+        cells = long.where((F.col("module") == module) & F.col("metric").isin(*values)).groupBy(
+            "module", "period", "channel", "segment").agg(*values.values()).dropna(subset=list(values))
+        total = reduce(lambda a, b: a + b, [F.col(n) for n in names])
+        parts.append(finding(cells, check, metric=F.lit(whole), actual=whole, expected=total,
+                             status=_status(F.abs(F.col(whole) - total) > TOLERANCE, bad)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def check_stage_sums(paired: DataFrame) -> DataFrame:
+    """Active users, payers and amounts of all stages add up to those of the activity module."""
+    long = by_period(paired).where(F.col("metric").isin("active_users", "payers", "paid_amount"))
+    staged = (F.col("module") == "user_segments") & F.col("segment").startswith("dimension=stage")
+    sums = long.where(staged | (F.col("module") == "active_efficiency")).groupBy("period", "channel", "metric").agg(
+        F.sum(F.when(staged, F.col("value"))).alias("parts"), F.sum(F.when(~staged, F.col("value"))).alias("whole"))
+    return finding(sums.dropna(subset=["parts", "whole"]), "dimension_sum", module=F.lit("user_segments"),
+                   actual="parts", expected="whole", status=_status(F.abs(F.col("parts") - F.col("whole")) > TOLERANCE))
+
+
+def check_sources_fresh(latest: DataFrame, req: CampaignRequest) -> DataFrame:
+    """Every source reaches the last day of the campaign that the report covers."""
+    due = min(req.current.end, req.as_of)
+    return finding(latest, "freshness", metric="source", detail=F.col("latest_day").cast("string"),
+                   status=_status(F.coalesce(F.col("latest_day") < F.lit(due), F.lit(True))))
+
+
+def review_findings(paired: DataFrame, statuses: DataFrame, req: CampaignRequest, latest: DataFrame) -> DataFrame:
+    """Every check of a run, as uniform finding rows; ``latest`` has the newest day of each source."""
     from cohortica.plans.review.pack import MODULES
 
     spark = statuses.sparkSession
     modules = spark.createDataFrame([(n, m.required) for n, m in MODULES.items()], "module string, required boolean")
-    parts = [check_module_status(statuses, req, modules), check_columns(paired)]
+    parts = [check_module_status(statuses, req, modules), check_columns(paired), check_sources_fresh(latest, req)]
     if set(REQUIRED_COLUMNS) <= set(paired.columns):
         parts += [
             check_required(paired, statuses, metric_catalog(spark)), check_optional_source(paired),
             check_values(paired), check_unknown_layer(paired), check_channel_sums(paired),
             check_channel_unverifiable(paired), check_formulas(paired), check_formula_operands(paired),
-            check_zero_denominators(paired), check_stage_coverage(paired),
+            check_zero_denominators(paired), check_stage_coverage(paired), check_splits(paired), check_stage_sums(paired),
         ]
     return reduce(DataFrame.unionByName, parts)
 
@@ -538,62 +576,56 @@ def check_dimension_sum_job(spark: SparkSession, root: str) -> DataFrame:
                                active_efficiency.review_active_efficiency_job(spark, root))
 
 
-def _paired(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
-    from cohortica.plans.review.pack import REVIEW_REQUEST, module_long, pair_periods
-
-    t = Tables(spark, root)
-    long = reduce(DataFrame.unionByName, [module_long(t, REVIEW_REQUEST, n) for n in names])
-    return pair_periods(long)
-
+def _saved(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The paired rows and the module statuses of the review run over ``root``."""
+    from cohortica.plans.review.pack import saved_rows, saved_run
 
-def _statuses(spark: SparkSession, names: list[str]) -> DataFrame:
-    return spark.createDataFrame([(n, "success", 1) for n in names], "module string, status string, rows bigint")
+    snapshot = saved_run(spark, root)
+    return saved_rows(spark, snapshot), spark.read.parquet(f"{snapshot}/statuses")
 
 
 def check_required_metrics_job(spark: SparkSession, root: str) -> DataFrame:
-    names = ["overview", "active_efficiency", "deposit", "reservoir"]
-    paired = _paired(spark, root, names)
-    return check_required(paired, _statuses(spark, names), metric_catalog(spark)).unionByName(check_columns(paired))
+    paired, statuses = _saved(spark, root)
+    return check_required(paired, statuses, metric_catalog(spark)).unionByName(check_columns(paired))
 
 
 def check_optional_source_job(spark: SparkSession, root: str) -> DataFrame:
-    return check_optional_source(_paired(spark, root, ["sales_funnel"]))
+    return check_optional_source(_saved(spark, root)[0])
 
 
 def check_unknown_layer_job(spark: SparkSession, root: str) -> DataFrame:
-    return check_unknown_layer(_paired(spark, root, ["user_segments"]))
+    return check_unknown_layer(_saved(spark, root)[0])
 
 
 def check_channel_unverifiable_job(spark: SparkSession, root: str) -> DataFrame:
-    return check_channel_unverifiable(_paired(spark, root, ["overview", "active_efficiency", "deposit"]))
+    return check_channel_unverifiable(_saved(spark, root)[0])
 
 
 def check_formula_operands_job(spark: SparkSession, root: str) -> DataFrame:
-    return check_formula_operands(_paired(spark, root, ["active_efficiency", "deposit", "reservoir"]))
+    return check_formula_operands(_saved(spark, root)[0])
 
 
 def check_formulas_job(spark: SparkSession, root: str) -> DataFrame:
-    return check_formulas(_paired(spark, root, ["overview", "active_efficiency", "deposit", "reservoir"]))
+    return check_formulas(_saved(spark, root)[0])
 
 
 def check_stage_coverage_job(spark: SparkSession, root: str) -> DataFrame:
-    return check_stage_coverage(_paired(spark, root, ["user_segments"]))
+    return check_stage_coverage(_saved(spark, root)[0])
 
 
 def check_module_status_job(spark: SparkSession, root: str) -> DataFrame:
-    from cohortica.plans.review.pack import MODULES, REVIEW_REQUEST, run_campaign_review
+    from cohortica.plans.review.pack import MODULES, REVIEW_REQUEST
 
-    statuses, _ = run_campaign_review(spark, Tables(spark, root), REVIEW_REQUEST, modules=["overview", "deposit"])
     modules = spark.createDataFrame([(n, m.required) for n, m in MODULES.items()], "module string, required boolean")
-    return check_module_status(statuses, REVIEW_REQUEST, modules)
+    return check_module_status(_saved(spark, root)[1], REVIEW_REQUEST, modules)
 
 
 def validate_review_findings_job(spark: SparkSession, root: str) -> DataFrame:
-    from cohortica.plans.review.pack import REVIEW_REQUEST, run_campaign_review
+    from cohortica.plans.review.pack import saved_run
 
-    _, snap = run_campaign_review(spark, Tables(spark, root), REVIEW_REQUEST)
-    findings = spark.read.parquet(f"{snap}/findings")
-    summary = spark.read.parquet(f"{snap}/findings_summary")
+    snapshot = saved_run(spark, root)
+    findings = spark.read.parquet(f"{snapshot}/findings")
+    summary = spark.read.parquet(f"{snapshot}/findings_summary")
     per_check = findings.groupBy("check_id", "status").agg(F.count("*").cast("bigint").alias("findings"))
     return attach_one_row(per_check, summary)
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortica.config import SUMMER_2026, CampaignRequest, Window
+from cohortica.config import CampaignRequest, Window
 from cohortica.plans.review import active_efficiency, cohort_conversion, high_value, overview, sales_funnel, segments
 from cohortica.session import ensure_checkpoint_dir
 from cohortica.sources.profiling import EVENT_TIME, event_ts
@@ -52,6 +52,24 @@ def _overview(t: Tables, req: CampaignRequest) -> list[DataFrame]:
     return [ov.withColumn("dimension", F.lit("all")), wide_target]
 
 
+def _whole_cohort(df: DataFrame) -> DataFrame:
+    none = F.lit(None).cast("string")
+    return df.withColumns({"dimension": F.lit("all"), "layer": none, "stage": none})
+
+
+def _deposit(t: Tables, req: CampaignRequest) -> list[DataFrame]:
+    """The deposit cohort's conversion as a whole, and by layer and stage."""
+    return [_whole_cohort(cohort_conversion.deposit_conversion(t.order_lines, req)),
+            cohort_conversion.cohort_segments(t.order_lines, t.activity_day, req, "deposit")]
+
+
+def _reservoir(t: Tables, req: CampaignRequest) -> list[DataFrame]:
+    """The lead-in cohort's conversion and upgrades as a whole, and by layer and stage, from its own window."""
+    parts = cohort_conversion.cohort_segments(t.order_lines, t.activity_day, req, "reservoir")
+    return [_whole_cohort(cohort_conversion.reservoir_conversion(t.order_lines, req, source_kind="reservoir")),
+            parts.withColumn("upgraded_users", F.col("bundle_users"))]
+
+
 TARGET_METRICS = ("target", "achieved", "attainment", "gap", "time_progress", "progress_gap")
 
 MODULES = {
@@ -64,19 +82,10 @@ MODULES = {
         Module("product_structure", lambda t, r: segments.product_structure(t.activity_day, t.order_lines, r),
                ("channel", "dimension", "layer", "stage", "product"), ("activity_day", "order_lines"),
                dims=("layer", "stage", "product")),
-        Module("deposit", lambda t, r: cohort_conversion.deposit_conversion(t.order_lines, r), ("channel",),
-               ("order_lines",), required=False, source_window="deposit"),
-        Module("reservoir", lambda t, r: cohort_conversion.reservoir_conversion(t.order_lines, r), ("channel",),
-               ("order_lines",), required=False, source_window="reservoir"),
-        Module("deposit_segments",
-               lambda t, r: cohort_conversion.cohort_segments(t.order_lines, t.activity_day, r, "deposit"),
-               ("channel", "dimension", "layer", "stage"), ("order_lines", "activity_day"), required=False,
-               source_window="deposit", dims=("layer", "stage")),
-        Module("reservoir_segments",
-               lambda t, r: cohort_conversion.cohort_segments(t.order_lines, t.activity_day, r, "reservoir",
-                                                              source_kind="deposit"),
-               ("channel", "dimension", "layer", "stage"), ("order_lines", "activity_day"), required=False,
-               source_window="reservoir", dims=("layer", "stage")),
+        Module("deposit", _deposit, ("channel", "dimension", "layer", "stage"), ("order_lines", "activity_day"),
+               required=False, source_window="deposit", dims=("layer", "stage")),
+        Module("reservoir", _reservoir, ("channel", "dimension", "layer", "stage"), ("order_lines", "activity_day"),
+               required=False, source_window="reservoir", dims=("layer", "stage")),
         Module("high_value",
                lambda t, r: high_value.high_value(t.activity_day, t.order_lines, r, history=t.full("order_lines")),
                ("channel", "dimension", "value"), ("activity_day", "order_lines"), required=False,
@@ -173,10 +182,10 @@ def pair_periods_job(spark: SparkSession, root: str) -> DataFrame:
 SECTIONS = [
     ("headline", lambda: (F.col("module") == "overview") & (F.col("channel") == "total")),
     ("channel_mix", lambda: F.col("module").isin("overview", "active_efficiency")),
+    ("stages", lambda: F.col("segment").startswith("dimension=stage")),
     ("audience", lambda: F.col("module") == "user_segments"),
     ("products", lambda: F.col("module") == "product_structure"),
-    ("presale_cohorts", lambda: F.col("module").isin("deposit", "reservoir", "deposit_segments",
-                                                     "reservoir_segments")),
+    ("presale_cohorts", lambda: F.col("module").isin("deposit", "reservoir")),
     ("high_value", lambda: F.col("module") == "high_value"),
     ("sales", lambda: F.col("module") == "sales_funnel"),
 ]
@@ -196,9 +205,7 @@ def module_long(tables: Tables, req: CampaignRequest, name: str) -> DataFrame:
 
 
 def route_sections_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    long = module_long(t, SUMMER_2026, "overview").unionByName(module_long(t, SUMMER_2026, "active_efficiency"))
-    return route_sections(pair_periods(long))
+    return route_sections(saved_rows(spark, saved_run(spark, root)))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -298,7 +305,7 @@ def run_campaign_review(spark: SparkSession, tables: Tables, req: CampaignReques
                 rows = spark.read.parquet(f"{snap}/modules/{name}").count()
                 status, error = "success", None
             except Exception as exc:
-                status, rows, error = "failed", 0, "".join(traceback.format_exception_only(exc)).strip()[:2000]
+                status, rows, error = "failed", 0, "".join(traceback.format_exception_only(exc)).strip()
         days = [source_days[s] for s in m.sources if source_days.get(s) is not None]
         return (name, status, rows), (name, status, rows, str(windows), max(days).isoformat() if days else None,
                                       error)
@@ -316,13 +323,33 @@ def run_campaign_review(spark: SparkSession, tables: Tables, req: CampaignReques
     written = [n for n, s, _ in statuses if s == "success"]
     paired_all = (spark.read.parquet(*[f"{snap}/modules/{n}" for n in written]) if written
                   else spark.createDataFrame([], "module string"))
-    findings = review_checks.review_findings(paired_all, status_df, req)
+    days = spark.createDataFrame([(t, d) for t, d in source_days.items()], "source string, latest_day date")
+    findings = review_checks.review_findings(paired_all, status_df, req, days)
     findings.write.mode("errorifexists").parquet(f"{snap}/findings")
     summary = review_checks.findings_summary(spark.read.parquet(f"{snap}/findings"))
     summary.write.mode("errorifexists").parquet(f"{snap}/findings_summary")
     return spark.read.parquet(f"{snap}/statuses"), snap
 
 
+def saved_rows(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The paired rows of all modules of a run."""
+    return spark.read.parquet(f"{snapshot}/modules/*")
+
+
+_RUNS: dict[tuple[str, str], str] = {}
+
+
+def saved_run(spark: SparkSession, root: str) -> str:
+    """The snapshot of this application's review run over ``root``; the first caller starts it.
+
+    Jobs that only read a run's rows (checks, sections, dictionary) share one run instead of each making their own.
+    """
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _RUNS:
+        _RUNS[key] = run_campaign_review(spark, Tables(spark, root), REVIEW_REQUEST)[1]
+    return _RUNS[key]
+
+
 def campaign_review_run_job(spark: SparkSession, root: str) -> DataFrame:
     statuses, _ = run_campaign_review(spark, Tables(spark, root), REVIEW_REQUEST)
     return statuses

@@ -96,7 +96,9 @@ def kpi_snapshot(df: DataFrame, allow: list[str], target: str, personal=PERSONAL
 
 def verify_readback(expected: DataFrame, written: DataFrame, keys: list[str], abs_tol: float = 1e-6,
                     rel_tol: float = 1e-9) -> DataFrame:
-    """Compare a written result with what it should be: columns, row count and every value, within tolerances.
+    """Compare a written result with what it should be: columns, row count and every value.
+
+    Fractional numbers may differ within the tolerances, everything else must be equal.
 
     Returns one finding per check (columns, rows, values) with a status and
     the number of offending items; values are compared by a full outer join
@@ -111,8 +113,7 @@ def verify_readback(expected: DataFrame, written: DataFrame, keys: list[str], ab
     w = written.select(*keys, *[F.col(c).alias(f"w_{c}") for c in common]).withColumn("_w", F.lit(True))
     j = e.join(w, [e[k].eqNullSafe(w[k]) for k in keys], "full")
     numeric = {f.name for f in expected.schema.fields
-               if isinstance(f.dataType, (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.DecimalType,
-                                          T.ShortType, T.ByteType))}
+               if isinstance(f.dataType, (T.DoubleType, T.FloatType, T.DecimalType))}
     diffs = []
     for c in common:
         a, b = F.col(f"e_{c}"), F.col(f"w_{c}")

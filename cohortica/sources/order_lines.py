@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cohortica.functions.ids import clean_id
@@ -67,42 +66,25 @@ def latest_versions(df: DataFrame, key: str = "line_id", version: str = "loaded_
     return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols]).select(*df.columns)
 
 
-def merge_latest(target: DataFrame, batch: DataFrame, key: str = "line_id", version: str = "loaded_at") -> DataFrame:
-    """Upsert: per key keep the row with the greatest version; merging the same batch again changes nothing."""
-    return latest_versions(target.unionByName(batch), key, version)
+def upsert_batches(lines: DataFrame, target_path: str) -> DataFrame:
+    """Merge ``lines`` into the table under ``target_path`` (new or existing), and return the merged table.
 
-
-def _write_once(df: DataFrame, path: str) -> None:
-    """Write ``df`` to a new folder; a folder already committed there (an earlier attempt) is kept as is."""
-    try:
-        df.write.mode("errorifexists").parquet(path)
-    except AnalysisException as exc:
-        if "PATH_ALREADY_EXISTS" not in str(exc) and "already exists" not in str(exc):
-            raise
-
-
-def upsert_batches(lines: DataFrame, target_path: str, batch_unit: str = "month") -> DataFrame:
-    """Merge the line table into an initially empty target, batch by batch in ``loaded_at`` order.
-
-    The target is merge-on-read: each batch writes the newest version of each
-    of its lines to its own folder ``log/batch=<unit>``, and the table is the
-    newest version of every line_id over all batch folders. A batch costs
-    work in proportion to its own size, not to the whole target, and writing a
-    batch again after a stop finds its folder committed and changes nothing.
-    After the last batch the log is compacted once into ``compacted`` (one
-    row per line_id), which is returned. Since the newest load always wins,
-    month batches give the same table as day batches.
+    The table is merge-on-read: every call appends the newest version of its lines per ``loaded_at`` day to a folder
+    of its own in the log, and the table is the newest version of every line_id over the whole log. So work grows
+    with the new lines, the order of calls does not matter, and a call that was stopped is simply repeated: what it
+    had written is part of the log and changes nothing. The merged table goes to a new folder as well, so readers of
+    an earlier one are not disturbed.
     """
     spark = lines.sparkSession
-    src = lines.select(*UPSERT_COLUMNS)
-    fmt = "yyyy-MM-dd" if batch_unit == "day" else "yyyy-MM"
-    unit = F.date_format("loaded_at", fmt)
-    keys = [r[0] for r in src.select(unit.alias("b")).distinct().orderBy("b").collect()]
-    for b in keys:
-        _write_once(latest_versions(src.where(unit == F.lit(b))), f"{target_path}/log/batch={b}")
-    log = spark.read.parquet(f"{target_path}/log").select(*UPSERT_COLUMNS)
-    _write_once(latest_versions(log), f"{target_path}/compacted")
-    return spark.read.parquet(f"{target_path}/compacted")
+    day = F.to_date("loaded_at")
+    newest = lines.select(*UPSERT_COLUMNS).groupBy("line_id", day.alias("load_day")).agg(
+        F.max(F.struct("loaded_at", *[c for c in UPSERT_COLUMNS if c not in ("line_id", "loaded_at")])).alias("_row"))
+    newest.select("load_day", "line_id", "_row.*").hint("rebalance", "load_day").write.partitionBy("load_day").parquet(
+        f"{target_path}/log/call={uuid.uuid4().hex}")
+    log = spark.read.schema(lines.select(*UPSERT_COLUMNS).schema).parquet(f"{target_path}/log")
+    merged = f"{target_path}/merged/{uuid.uuid4().hex}"
+    latest_versions(log).write.parquet(merged)
+    return spark.read.parquet(merged)
 
 
 def upsert_order_lines_job(spark: SparkSession, root: str) -> DataFrame:

@@ -85,7 +85,7 @@ def key_check(df: DataFrame, key: str) -> DataFrame:
     """
     repeated = df.groupBy(key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
     rows = df.join(repeated.select(key), key, "left_semi")
-    body = F.to_json(F.struct(*[c for c in df.columns]))
+    body = F.struct(*df.columns)
     kinds = rows.groupBy(key).agg(F.count_distinct(body).alias("variants"))
     return (
         repeated.join(kinds, key)

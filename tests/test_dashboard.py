@@ -34,3 +34,16 @@ def test_summary_totals_equal_the_series(spark, root):
     (ly,) = dashboard.last_year_comparators_job(spark, root).collect()
     assert abs(s.ly_revenue - ly.revenue) < 1e-6
     assert ly.window_start.year == 2025
+
+
+def test_targets_add_up_across_months(spark, root):
+    import datetime as dt
+
+    from cohortica.plans.dashboard import daily_kpi_series_job
+
+    rows = daily_kpi_series_job(spark, root).select("day", "cum_target", "reported_cum_revenue").collect()
+    level = {r.day: r.cum_target for r in rows}
+    assert abs(level[dt.date(2026, 8, 1)] - 121_493_329.05) < 0.01
+    assert all(level[dt.date(2026, 8, 1)] >= v for d, v in level.items() if d.month == 7)
+    reported = {r.day: r.reported_cum_revenue for r in rows}
+    assert reported[dt.date(2026, 8, 1)] >= reported[dt.date(2026, 7, 31)]

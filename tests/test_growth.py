@@ -42,3 +42,17 @@ def test_approx_monthly_active_within_tolerance(spark, root, duck):
             assert est == n
         else:
             assert abs(est - n) <= 0.05 * n
+
+
+def test_a_group_that_vanished_counts_in_the_yearly_change(spark):
+    from cohortica.plans.growth import active_structure
+
+    # made-up activity: an old unpaid and another user last year, two others this year
+    rows = [(20250703, "a", "old_unpaid"), (20250703, "b", "new"), (20260703, "b", "new"), (20260704, "c", "new"),
+            (20260704, "d", "new")]
+    activity = spark.createDataFrame(
+        [(day, uid, "app", None, status, status, 0.0) for day, uid, status in rows],
+        "day int, user_id string, channel_attr string, grade_name string, pay_status_month string, pay_status_day string, "
+        "paid_amount double")
+    found = [r for r in active_structure(activity).collect() if r.month.year == 2026]
+    assert [(r.user_group, r.change, r.contribution) for r in found] == [("other", 2, 2.0)]

@@ -64,7 +64,8 @@ def test_review_run_writes_a_new_snapshot_and_isolates_failures(spark, root, tmp
     base = str(tmp_path)
     statuses, snap = pack.run_campaign_review(spark, t, pack.REVIEW_REQUEST, base=base)
     got = {r.module: (r.status, r.rows) for r in statuses.collect()}
-    assert set(got) == set(pack.MODULES)
+    assert set(got) == {"overview", "active_efficiency", "user_segments", "product_structure", "deposit", "reservoir",
+                        "high_value", "sales_funnel"}
     assert all(s == "success" and n > 0 for s, n in got.values())
     _, snap2 = pack.run_campaign_review(spark, t, pack.REVIEW_REQUEST, base=base, modules=["overview"])
     assert snap2 != snap
@@ -109,9 +110,33 @@ def test_run_on_written_slices_equals_modules_on_whole_tables(spark, root, tmp_p
     from tests.compare import rows_of_spark
 
     t = Tables(spark, root)
-    names = ["high_value", "deposit", "reservoir_segments"]
+    names = ["high_value", "deposit", "reservoir"]
     _, snap = pack.run_campaign_review(spark, t, pack.REVIEW_REQUEST, base=str(tmp_path), modules=names)
     for n in names:
         direct = pack.pair_periods(pack.module_long(t, pack.REVIEW_REQUEST, n))
         written = spark.read.parquet(f"{snap}/modules/{n}").select(*direct.columns)
         assert sorted(rows_of_spark(direct), key=str) == sorted(rows_of_spark(written), key=str)
+
+
+def test_lead_in_cohort_has_its_own_window(spark, root, tmp_path):
+    req = CampaignRequest.create("lead_in", "2026-07-01", "2026-08-31", 1.0, dt.date(2026, 8, 31),
+                                 reservoir_source=("2026-04-01", "2026-06-30"))
+    statuses, snap = pack.run_campaign_review(spark, Tables(spark, root), req, base=str(tmp_path),
+                                              modules=["reservoir"])
+    assert [tuple(r)[:2] for r in statuses.collect()] == [("reservoir", "success")]
+    users = spark.read.parquet(f"{snap}/modules/reservoir").where(
+        "metric = 'source_users' AND channel = 'total' AND segment LIKE 'dimension=all%'").first().current_value
+    lines = spark.read.parquet(f"{root}/order_lines.parquet").where(
+        "strategy_type = 'reservoir' AND is_test_user = 0 AND channel_attr IN ('app', 'telesales') AND trim(user_id) != ''"
+        " AND paid_time >= '2026-04-01' AND paid_time < '2026-07-01' AND status IN ('paid', 'refunded')")
+    assert users == lines.selectExpr("trim(user_id)").distinct().count()
+
+
+def test_every_metric_and_section_is_covered(spark, root):
+    from cohortica.plans import adhoc
+    from cohortica.plans.quality.review_checks import metric_catalog
+
+    known = {(r.module, r.metric) for r in adhoc.metric_dictionary_job(spark, root).collect()}
+    assert {(r.module, r.metric) for r in metric_catalog(spark).collect()} <= known
+    sections = {r.section for r in pack.route_sections_job(spark, root).select("section").distinct().collect()}
+    assert sections == {name for name, _ in pack.SECTIONS}

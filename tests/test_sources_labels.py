@@ -26,15 +26,55 @@ def test_matches_reference(spark, root, duck, job, sql):
     assert_same_rows(df, duck, sql)
 
 
-def test_upsert_rerun_of_a_batch_changes_nothing(spark, tmp_path):
+def _lines(spark, rows):
+    """Made-up order lines: (line_id, status, loaded_at)."""
     import datetime as dt
 
-    rows = [(1, "o1", "u1", "paid", 10.0, dt.datetime(2026, 7, 1), dt.datetime(2026, 7, 2)),
-            (1, "o1", "u1", "refunded", 10.0, dt.datetime(2026, 7, 1), dt.datetime(2026, 8, 3)),
-            (2, "o2", "u2", "paid", 5.0, dt.datetime(2026, 7, 5), dt.datetime(2026, 7, 6))]
-    lines = spark.createDataFrame(rows, "line_id bigint, order_id string, user_id string, status string, "
-                                        "line_amount double, paid_time timestamp_ntz, loaded_at timestamp_ntz")
+    return spark.createDataFrame(
+        [(i, f"o{i}", "u1", status, 10.0, dt.datetime(2026, 7, 1), loaded) for i, status, loaded in rows],
+        "line_id bigint, order_id string, user_id string, status string, line_amount double, paid_time timestamp_ntz, "
+        "loaded_at timestamp_ntz")
+
+
+def test_upserts_keep_every_line(spark, tmp_path):
+    import datetime as dt
+    import os
+
     target = str(tmp_path / "target")
-    first = {r.line_id: r.status for r in ol.upsert_batches(lines, target).collect()}
-    again = {r.line_id: r.status for r in ol.upsert_batches(lines, target).collect()}
-    assert first == again == {1: "refunded", 2: "paid"}
+    first = _lines(spark, [(1, "paid", dt.datetime(2026, 7, 2)), (1, "refunded", dt.datetime(2026, 8, 3)),
+                           (2, "paid", dt.datetime(2026, 7, 6))])
+
+    def merged(lines):
+        return {r.line_id: r.status for r in ol.upsert_batches(lines, target).collect()}
+
+    assert merged(first) == merged(first) == {1: "refunded", 2: "paid"}
+    # a later day of a month already merged, and a newer month
+    assert merged(_lines(spark, [(3, "paid", dt.datetime(2026, 8, 20))])) == {1: "refunded", 2: "paid", 3: "paid"}
+    newer = _lines(spark, [(2, "refunded", dt.datetime(2026, 9, 1)), (4, "paid", dt.datetime(2026, 9, 1))])
+    # a call that was stopped before it had written anything of use
+    os.makedirs(f"{target}/log/call=stopped/_temporary/0")
+    assert merged(newer) == {1: "refunded", 2: "refunded", 3: "paid", 4: "paid"}
+
+
+def test_copies_that_differ_by_a_microsecond_conflict(spark):
+    import datetime as dt
+
+    lines = _lines(spark, [(1, "paid", dt.datetime(2026, 7, 2)), (1, "paid", dt.datetime(2026, 7, 2, 0, 0, 0, 1)),
+                           (2, "paid", dt.datetime(2026, 7, 2)), (2, "paid", dt.datetime(2026, 7, 2))])
+    found = {r.line_id: r.kind for r in profiling.key_check(lines, "line_id").collect()}
+    assert found == {1: "conflict", 2: "duplicate"}
+
+
+def test_ids_lose_all_white_space_around_them(spark):
+    from cohortica.functions.ids import clean_id
+
+    rows = spark.createDataFrame([("\tab \r\n",), (" \t",)], "user_id string").select(clean_id().alias("id")).collect()
+    assert [r.id for r in rows] == ["ab", None]
+
+
+def test_read_back_compares_whole_numbers_exactly(spark):
+    from cohortica.sources.export import verify_readback
+
+    a = spark.createDataFrame([(1, 5_000_000_000, 1.0)], "k int, n bigint, x double")
+    b = spark.createDataFrame([(1, 5_000_000_001, 1.0)], "k int, n bigint, x double")
+    assert {r.check_id: r.status for r in verify_readback(a, b, ["k"]).collect()}["values"] == "failed"
