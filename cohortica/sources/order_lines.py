@@ -81,7 +81,7 @@ def upsert_batches(lines: DataFrame, target_path: str) -> DataFrame:
         F.max(F.struct("loaded_at", *[c for c in UPSERT_COLUMNS if c not in ("line_id", "loaded_at")])).alias("_row"))
     newest.select("load_day", "line_id", "_row.*").hint("rebalance", "load_day").write.partitionBy("load_day").parquet(
         f"{target_path}/log/call={uuid.uuid4().hex}")
-    log = spark.read.schema(lines.select(*UPSERT_COLUMNS).schema).parquet(f"{target_path}/log")
+    log = spark.read.schema(lines.select(*UPSERT_COLUMNS).schema).parquet(f"{target_path}/log").select(*UPSERT_COLUMNS)
     merged = f"{target_path}/merged/{uuid.uuid4().hex}"
     latest_versions(log).write.parquet(merged)
     return spark.read.parquet(merged)

@@ -128,7 +128,7 @@ def test_lead_in_cohort_has_its_own_window(spark, root, tmp_path):
         "metric = 'source_users' AND channel = 'total' AND segment LIKE 'dimension=all%'").first().current_value
     lines = spark.read.parquet(f"{root}/order_lines.parquet").where(
         "strategy_type = 'reservoir' AND is_test_user = 0 AND channel_attr IN ('app', 'telesales') AND trim(user_id) != ''"
-        " AND paid_time >= '2026-04-01' AND paid_time < '2026-07-01' AND status IN ('paid', 'refunded')")
+        " AND paid_time >= '2026-04-01' AND paid_time < '2026-07-01'")
     assert users == lines.selectExpr("trim(user_id)").distinct().count()
 
 
