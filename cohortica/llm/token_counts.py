@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortica.llm.tables import cut, id_and_text, map_texts, slices
+from cohortica.llm.tables import cut, id_and_text, map_texts, run_folder, slices, written
 from cohortica.sources.tables import read_table
 
 PRE_TOKENS = re.compile(" +[^ ]*")
@@ -81,10 +81,14 @@ def frequent_words(docs: DataFrame, share: float) -> list[str]:
             kept = {w: n for w, n in words.items() if n >= max(2, share * total) and len(w) <= CACHED_LENGTH}
             yield pa.RecordBatch.from_pydict({"word": [None, *kept], "n": [total, *kept.values()]})
 
-    found = map_texts(docs, reports, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    total = F.broadcast(found.where("word IS NULL").select(F.col("n").alias("total")))
-    return [r.word for r in found.where("word IS NOT NULL").join(total, F.col("n") >= F.col("total") * (share / 2))
-            .select("word").collect()]
+    folder = run_folder(docs.sparkSession, "token_counts")
+    found = written(map_texts(docs, reports, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")),
+                    f"{folder}/words")
+    total = found.where("word IS NULL").head()
+    if total is None:
+        return []
+    frequent = found.where(F.col("word").isNotNull() & (F.col("n") >= total.n * share / 2))
+    return [r.word for r in frequent.select("word").collect()]
 
 
 def count_tokens(docs: DataFrame, model_file: str, share: float = 5e-5) -> DataFrame:
