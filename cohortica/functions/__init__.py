@@ -3,7 +3,7 @@
 All are built-in Spark expressions, so they stay inside whole-stage codegen.
 """
 
-from cohortica.functions.dates import day_of, day_int_to_date, month_of, month_label, ts_in_window, day_in_window
+from cohortica.functions.dates import day_of, day_int_to_date, month_of, ts_in_window, day_in_window
 from cohortica.functions.ids import clean_id
 from cohortica.functions.labels import (
     channel_of,
@@ -18,7 +18,7 @@ from cohortica.functions.labels import (
     LAYER_PRIORITY,
     STAGES,
 )
-from cohortica.functions.ratios import div_or_null, div_or_zero, finite_or_null, js_round, money_sum
+from cohortica.functions.ratios import div_or_null, div_or_zero, finite_or_null, money_sum
 
 __all__ = [
     "clean_id",
@@ -36,12 +36,10 @@ __all__ = [
     "div_or_null",
     "div_or_zero",
     "finite_or_null",
-    "js_round",
     "money_sum",
     "day_of",
     "day_int_to_date",
     "month_of",
-    "month_label",
     "ts_in_window",
     "day_in_window",
 ]

@@ -27,11 +27,6 @@ def month_of(date_col) -> Column:
     return F.trunc(F.to_date(_c(date_col)), "month")
 
 
-def month_label(date_col) -> Column:
-    """``yyyy-MM`` text of a date."""
-    return F.date_format(_c(date_col), "yyyy-MM")
-
-
 def ts_in_window(ts, window: Window) -> Column:
     """Half-open timestamp predicate for an inclusive day window; pushes down to the scan."""
     c = _c(ts)

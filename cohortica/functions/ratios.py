@@ -27,11 +27,6 @@ def finite_or_null(col) -> Column:
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
 
 
-def js_round(col) -> Column:
-    """Round half up, as ``Math.round`` does."""
-    return F.floor(_c(col) + F.lit(0.5))
-
-
 def money_sum(col) -> Column:
     """Exact sum of two-decimal amounts, returned as a double.
 

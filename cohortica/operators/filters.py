@@ -34,14 +34,6 @@ def valid_lines(lines: DataFrame, min_price: float | None = 39.0, channel_filter
     return df
 
 
-def settled_lines(lines: DataFrame) -> DataFrame:
-    """Paid or refunded lines of real users, with ``uid``."""
-    return (
-        lines.withColumn("uid", clean_id("user_id"))
-        .where(F.col("uid").isNotNull() & (F.col("is_test_user") == 0) & F.col("status").isin("paid", "refunded"))
-    )
-
-
 def active_rows(activity: DataFrame) -> DataFrame:
     """Activity rows with a trimmed non-empty ``uid`` and a ``channel`` (null when unattributed)."""
     return (

@@ -208,19 +208,21 @@ RATIO_METRICS = {
     "upgrade_rate", "bundle_conversion", "bundle_aov", "bundle_arpu", "order_share", "buyer_share", "revenue_share",
     "bundle_rate", "claim_rate", "connect_rate", "claim_buy_rate", "claim_aov", "claim_arpu", "connect_buy_rate",
     "connect_aov", "connect_arpu", "call_buy_rate", "call_aov", "call_arpu", "attainment", "time_progress",
-    "progress_gap", "messenger_add_rate",
+    "progress_gap", "messenger_add_rate", "active_upgrade_rate", "inactive_upgrade_rate",
 }
 GAP_METRICS = {"gap", "progress_gap"}
 BOUNDED_METRICS = {
     "conversion", "active_share", "payer_share", "amount_share", "tail_rate", "conversion_rate", "upgrade_rate",
     "bundle_conversion", "order_share", "buyer_share", "revenue_share", "bundle_rate", "claim_rate", "connect_rate",
-    "claim_buy_rate", "connect_buy_rate", "call_buy_rate", "time_progress",
+    "claim_buy_rate", "connect_buy_rate", "call_buy_rate", "time_progress", "active_upgrade_rate",
+    "inactive_upgrade_rate",
 }
 # Metrics counting people: channels may overlap, so total need not equal app + sales.
 PEOPLE_METRICS = {
     "active_users", "payers", "buyers", "source_users", "tail_users", "unconverted_users", "converted_users",
-    "upgraded_users", "bundle_buyers", "p498_users", "bundle_users", "other_users", "active_buyers", "pool_users", "claimed_users", "called_users",
-    "connected_users", "not_connected_users", "claim_buyers", "connect_buyers", "call_buyers",
+    "upgraded_users", "bundle_buyers", "p498_users", "bundle_users", "other_users", "active_buyers",
+    "active_source_users", "inactive_source_users", "active_upgraded_users", "inactive_upgraded_users",
+    "pool_users", "claimed_users", "called_users", "connected_users", "not_connected_users", "claim_buyers", "connect_buyers", "call_buyers",
 }
 # Money and order metrics of modules whose channels are exclusive.
 ADDITIVE_METRICS = {"revenue", "orders", "source_orders", "source_amount", "tail_orders", "tail_revenue",
@@ -251,8 +253,31 @@ FORMULAS = [
     ("sales_funnel", "claim_rate", "claimed_users", "active_users"),
     ("sales_funnel", "connect_rate", "connected_users", "called_users"),
     ("sales_funnel", "claim_aov", "claim_revenue", "claim_buyers"),
+    ("reservoir", "active_upgrade_rate", "active_upgraded_users", "active_source_users"),
+    ("reservoir", "inactive_upgrade_rate", "inactive_upgraded_users", "inactive_source_users"),
+    ("sales_funnel", "claim_buy_rate", "claim_buyers", "claimed_users"),
+    ("sales_funnel", "claim_arpu", "claim_revenue", "claimed_users"),
+    ("sales_funnel", "connect_buy_rate", "connect_buyers", "connected_users"),
+    ("sales_funnel", "connect_aov", "connect_revenue", "connect_buyers"),
+    ("sales_funnel", "connect_arpu", "connect_revenue", "connected_users"),
+    ("sales_funnel", "call_buy_rate", "call_buyers", "not_connected_users"),
+    ("sales_funnel", "call_aov", "call_revenue", "call_buyers"),
+    ("sales_funnel", "call_arpu", "call_revenue", "not_connected_users"),
     ("overview", "attainment", "achieved", "target"),
 ]
+# Shares recomputed from a part and a whole that lies in another row: (module, share, part, module of the whole, whole).
+SHARES = [
+    ("active_efficiency", "active_share", "active_users", "active_efficiency", "active_users"),
+    ("active_efficiency", "payer_share", "payers", "active_efficiency", "payers"),
+    ("active_efficiency", "amount_share", "paid_amount", "active_efficiency", "paid_amount"),
+    ("user_segments", "active_share", "active_users", "active_efficiency", "active_users"),
+    ("user_segments", "payer_share", "payers", "active_efficiency", "payers"),
+    ("user_segments", "amount_share", "paid_amount", "active_efficiency", "paid_amount"),
+    ("product_structure", "order_share", "orders", "product_structure", "orders"),
+    ("product_structure", "buyer_share", "buyers", "product_structure", "buyers"),
+    ("product_structure", "revenue_share", "revenue", "product_structure", "revenue"),
+    ("high_value", "revenue_share", "revenue", "overview", "revenue"),
+]
 
 
 def formula_operands(paired: DataFrame, spark: SparkSession) -> DataFrame:
@@ -280,6 +305,30 @@ def check_formulas(paired: DataFrame) -> DataFrame:
                    detail=F.concat_ws(" / ", F.col("num"), F.col("den")))
 
 
+def check_shares(paired: DataFrame) -> DataFrame:
+    """Recompute each share from its part and its whole and fail when it differs by more than the tolerance.
+
+    The whole is all channels for the shares of channels, all products for those of products, and the channel's own
+    total for those of segments.
+    """
+    long = by_period(paired)
+    names = paired.sparkSession.createDataFrame(
+        SHARES, "module string, metric string, part string, whole_module string, whole string")
+    channel = F.when(F.col("module") == "active_efficiency", "total").otherwise(F.col("channel"))
+    segment = (F.when(F.col("module") == "product_structure", F.regexp_replace("segment", "product=[^;]*", "product=all"))
+               .when(F.col("whole_module") == "overview", "dimension=all").otherwise(""))
+    shares = long.join(F.broadcast(names), ["module", "metric"]).withColumns(
+        {"whole_channel": channel, "whole_segment": segment})
+    values = long.select("module", "period", "channel", "segment", "metric", "value")
+    parts = values.toDF("module", "period", "channel", "segment", "part", "part_value")
+    wholes = values.toDF("whole_module", "period", "whole_channel", "whole_segment", "whole", "whole_value")
+    rows = shares.join(parts, ["module", "period", "channel", "segment", "part"]).join(
+        wholes, ["whole_module", "period", "whole_channel", "whole_segment", "whole"]).where(
+        "whole_value != 0 AND value IS NOT NULL").withColumn("expected", F.col("part_value") / F.col("whole_value"))
+    return finding(rows, "share", actual="value", status=_status(F.abs(F.col("value") - F.col("expected")) > TOLERANCE),
+                   detail=F.concat_ws(" / ", "part", "whole"))
+
+
 def check_formula_operands(paired: DataFrame) -> DataFrame:
     """A missing operand warns; a non-finite operand fails; a null result over a non-zero denominator fails."""
     ops = formula_operands(paired, paired.sparkSession)
@@ -461,7 +510,8 @@ CATALOG_METRICS = {
     "deposit": ["source_users", "source_orders", "source_amount", "tail_users", "tail_orders", "tail_revenue",
                 "tail_rate", "unconverted_users", *[m for m in SEGMENT_COHORT_METRICS if m not in SHARED_COHORT_METRICS]],
     "reservoir": ["source_users", "converted_users", "converted_revenue", "conversion_rate", "upgraded_users",
-                  "upgrade_revenue", "upgrade_rate"],
+                  "upgrade_revenue", "upgrade_rate", "active_source_users", "inactive_source_users",
+                  "active_upgraded_users", "inactive_upgraded_users", "active_upgrade_rate", "inactive_upgrade_rate"],
     "high_value": ["pool_users", "active_users", "buyers", "orders", "revenue", "conversion", "aov", "arpu",
                    "revenue_share", "bundle_buyers", "bundle_orders", "bundle_revenue", "bundle_rate"],
     "sales_funnel": ["active_users", "claimed_users", "called_users", "connected_users", "not_connected_users",
@@ -523,7 +573,7 @@ def review_findings(paired: DataFrame, statuses: DataFrame, req: CampaignRequest
         parts += [
             check_required(paired, statuses, metric_catalog(spark)), check_optional_source(paired),
             check_values(paired), check_unknown_layer(paired), check_channel_sums(paired),
-            check_channel_unverifiable(paired), check_formulas(paired), check_formula_operands(paired),
+            check_channel_unverifiable(paired), check_formulas(paired), check_shares(paired), check_formula_operands(paired),
             check_zero_denominators(paired), check_stage_coverage(paired), check_splits(paired), check_stage_sums(paired),
         ]
     return reduce(DataFrame.unionByName, parts)
@@ -541,6 +591,12 @@ def findings_summary(findings: DataFrame) -> DataFrame:
                          F.col("failed").cast("bigint"), "failed_modules")
 
 
+def by_severity(findings: DataFrame) -> DataFrame:
+    """Findings with the failed ones first, then warnings, then what passed."""
+    rank = F.when(F.col("status") == "failed", 0).when(F.col("status") == "warning", 1).otherwise(2)
+    return findings.orderBy(rank, "check_id")
+
+
 # --- jobs over one data folder ------------------------------------------------------------
 
 def check_numeric_values_job(spark: SparkSession, root: str) -> DataFrame:
@@ -606,7 +662,8 @@ def check_formula_operands_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_formulas_job(spark: SparkSession, root: str) -> DataFrame:
-    return check_formulas(_saved(spark, root)[0])
+    paired = _saved(spark, root)[0]
+    return check_formulas(paired).unionByName(check_shares(paired))
 
 
 def check_stage_coverage_job(spark: SparkSession, root: str) -> DataFrame:
@@ -627,7 +684,7 @@ def validate_review_findings_job(spark: SparkSession, root: str) -> DataFrame:
     findings = spark.read.parquet(f"{snapshot}/findings")
     summary = spark.read.parquet(f"{snapshot}/findings_summary")
     per_check = findings.groupBy("check_id", "status").agg(F.count("*").cast("bigint").alias("findings"))
-    return attach_one_row(per_check, summary)
+    return by_severity(attach_one_row(per_check, summary))
 
 
 # Reference SQL (DuckDB) for the checks with a fixed form.

@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortica.plans.quality.review_checks import CATALOG_METRICS, FORMULAS
-from cohortica.plans.review.pack import MODULES
-
-VERSION = "1"
+from cohortica.plans.review.pack import METRIC_VERSION, MODULES
 
 # What each metric means, in the review's own words.
 METRIC_DEFINITIONS = {
@@ -54,6 +52,12 @@ METRIC_DEFINITIONS = {
     "upgraded_users": "Source users with a later bundle order",
     "upgrade_revenue": "Line amounts of upgrade orders",
     "upgrade_rate": "Upgraded users over source users",
+    "active_source_users": "Source users with activity in the campaign",
+    "inactive_source_users": "Source users without activity in the campaign",
+    "active_upgraded_users": "Active source users with a later bundle order",
+    "inactive_upgraded_users": "Inactive source users with a later bundle order",
+    "active_upgrade_rate": "Upgraded users over source users, of the active ones",
+    "inactive_upgrade_rate": "Upgraded users over source users, of the inactive ones",
     "converted_orders": "Distinct later orders of converted cohort users",
     "p498_users": "Cohort users with a later order listed at 498",
     "bundle_users": "Cohort users with a later bundle order (upgrades)",
@@ -95,7 +99,7 @@ def metric_dictionary(spark: SparkSession) -> DataFrame:
     for module, metrics in CATALOG_METRICS.items():
         mod = MODULES[module]
         for metric in metrics:
-            rows.append((module, metric, METRIC_DEFINITIONS[metric], VERSION, formulas.get((module, metric)),
+            rows.append((module, metric, METRIC_DEFINITIONS[metric], METRIC_VERSION, formulas.get((module, metric)),
                          sorted(mod.sources), sorted(["channel", *mod.dims])))
     return spark.createDataFrame(rows, "module string, metric string, definition string, version string, "
                                        "formula string, sources array<string>, dimensions array<string>")

@@ -127,6 +127,27 @@ def reservoir_conversion(lines: DataFrame, req: CampaignRequest, source_kind: st
     )
 
 
+def upgrades_by_activity(lines: DataFrame, activity: DataFrame, req: CampaignRequest,
+                         source_kind: str = "reservoir") -> DataFrame:
+    """Lead-in buyers who were active in the campaign and those who were not, each with their bundle upgrades."""
+    from cohortica.plans.review.common import period_rows
+
+    windows = [(p, req.source_window(source_kind, p)) for p in req.periods]
+    anchors = cohort_anchors(source_lines(lines, "reservoir", windows))
+    upgraded = later_lines(lines, req, anchors, None).where(flow_class() == "bundle").select(
+        "period", "uid", F.lit(True).alias("upgraded")).distinct()
+    active = period_rows(activity, req, []).select("period", "uid", F.lit(True).alias("active")).distinct()
+    users = anchors.join(upgraded, ["period", "uid"], "left").join(active, ["period", "uid"], "left").withColumn(
+        "channel", F.explode(F.array("cohort_channel", F.lit("total"))))
+    groups = {"active": F.col("active").isNotNull(), "inactive": F.col("active").isNull()}
+    counts = {f"{g}_source_users": F.count_if(is_in) for g, is_in in groups.items()} | {
+        f"{g}_upgraded_users": F.count_if(is_in & F.col("upgraded").isNotNull()) for g, is_in in groups.items()}
+    cells = users.groupBy("period", "channel").agg(*[n.alias(name) for name, n in counts.items()])
+    return _densify(cells, req, list(counts), []).select(
+        "period", "channel", *counts,
+        *[div_or_null(f"{g}_upgraded_users", f"{g}_source_users").alias(f"{g}_upgrade_rate") for g in groups])
+
+
 def review_deposit_conversion_job(spark, root: str) -> DataFrame:
     return deposit_conversion(Tables(spark, root).order_lines, SUMMER_2026)
 

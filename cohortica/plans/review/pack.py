@@ -67,6 +67,7 @@ def _reservoir(t: Tables, req: CampaignRequest) -> list[DataFrame]:
     """The lead-in cohort's conversion and upgrades as a whole, and by layer and stage, from its own window."""
     parts = cohort_conversion.cohort_segments(t.order_lines, t.activity_day, req, "reservoir")
     return [_whole_cohort(cohort_conversion.reservoir_conversion(t.order_lines, req, source_kind="reservoir")),
+            _whole_cohort(cohort_conversion.upgrades_by_activity(t.order_lines, t.activity_day, req)),
             parts.withColumn("upgraded_users", F.col("bundle_users"))]
 
 
@@ -217,6 +218,13 @@ REVIEW_REQUEST = CampaignRequest.create(
 )
 
 STATUS_SCHEMA = "module string, status string, rows bigint"
+# Version of the metric definitions, kept with every saved value.
+METRIC_VERSION = "1"
+# The columns that the modules read.
+ACTIVITY_COLUMNS = ("day", "user_id", "channel_attr", "paid_amount", "grade_name", "pay_status_day",
+                    "strategy_tag_month")
+LINE_COLUMNS = ("line_id", "order_id", "user_id", "channel_attr", "paid_time", "line_amount", "list_price",
+                "is_test_user", "strategy_type", "category_l1", "category_l2")
 
 
 def _window_text(w: Window | None) -> str | None:
@@ -237,13 +245,17 @@ def activity_slice(activity: DataFrame, req: CampaignRequest, folder: str) -> Da
     """Write the activity rows the review reads (both periods, from the first day of each start month) once.
 
     Every module that reads activity then scans this slice instead of the
-    whole history, and the run's lineage starts from a written table.
+    whole history, and the run's lineage starts from a written table. Only the
+    columns that modules read are kept, with a hash of the whole row: rows that
+    differ elsewhere stay apart when exact repeats are removed.
     """
     from cohortica.operators.periods import period_predicate
 
     windows = [(p, Window(w.start.replace(day=1), w.end)) for p, w in req.period_windows()]
     path = f"{folder}/activity_day"
-    activity.where(period_predicate("day", windows, kind="day")).write.mode("errorifexists").parquet(path)
+    whole_row = F.xxhash64(*activity.columns, *[F.isnull(c) for c in activity.columns]).alias("row_hash")
+    activity.where(period_predicate("day", windows, kind="day")).select(*ACTIVITY_COLUMNS, whole_row).write.mode(
+        "errorifexists").parquet(path)
     return activity.sparkSession.read.parquet(path)
 
 
@@ -262,7 +274,7 @@ def lines_slice(lines: DataFrame, req: CampaignRequest, folder: str) -> DataFram
             if w is not None:
                 windows.append((f"{kind}_{period}", w))
     path = f"{folder}/order_lines"
-    lines.where(period_predicate("paid_time", windows)).write.mode("errorifexists").parquet(path)
+    lines.where(period_predicate("paid_time", windows)).select(*LINE_COLUMNS).write.mode("errorifexists").parquet(path)
     return lines.sparkSession.read.parquet(path)
 
 
@@ -282,7 +294,8 @@ def run_campaign_review(spark: SparkSession, tables: Tables, req: CampaignReques
         for s in MODULES[name].sources:
             check_schema(tables[s], s)
     base = (base or ensure_checkpoint_dir(spark)).rstrip("/")
-    run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    started = dt.datetime.now(dt.timezone.utc)
+    run_id = started.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     snap = f"{base}/campaign_review/{req.name}/{run_id}"
     source_days = latest_source_days(tables, [s for n in names for s in MODULES[n].sources])
     if any("activity_day" in MODULES[n].sources for n in names):
@@ -300,7 +313,9 @@ def run_campaign_review(spark: SparkSession, tables: Tables, req: CampaignReques
             status, rows, error = "not_applicable", 0, None
         else:
             try:
-                paired = pair_periods(to_long(m.build(tables, req), m))
+                paired = pair_periods(to_long(m.build(tables, req), m)).withColumns({
+                    "definition_id": F.concat_ws(".", "module", "metric"), "version": F.lit(METRIC_VERSION),
+                    "updated_at": F.lit(started)})
                 paired.write.mode("errorifexists").parquet(f"{snap}/modules/{name}")
                 rows = spark.read.parquet(f"{snap}/modules/{name}").count()
                 status, error = "success", None

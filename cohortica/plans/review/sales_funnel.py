@@ -5,7 +5,9 @@ Steps are nested per user: active in the period (per channel and in total), lead
 validly connected or not. Purchases are counted after three anchors: the
 claim day (paid day on or after it), the first valid connection (paid
 strictly after it) and, for users never connected, the first call (paid
-strictly after it). Every step is a per-user fact joined on (period, uid);
+strictly after it). A purchase counts wherever it was made, so an app user who buys from a salesperson is
+a buyer of the app row, and channels do not add up to the total. High-value users also count under their
+child layer. Every step is a per-user fact joined on (period, uid);
 the messenger metrics have no source table and are emitted as nulls marked as
 missing their source.
 """
@@ -17,17 +19,18 @@ from pyspark.sql import functions as F
 
 from cohortica.config import SUMMER_2026, CampaignRequest
 from cohortica.functions.ids import clean_id
-from cohortica.functions.labels import LAYERS, STAGES
+from cohortica.functions.labels import STAGES
 from cohortica.functions.ratios import div_or_null
 from cohortica.operators.periods import tag_periods
 from cohortica.plans.review.common import (
+    ALL_LAYERS,
     CHANNELS,
     channel_audience,
     densify_cells,
+    expand_layers,
     period_labels,
     period_lines,
     user_period_facts,
-    with_total_channel,
 )
 from cohortica.sources.tables import Tables
 
@@ -38,8 +41,8 @@ MISSING_SOURCE_METRICS = ("messenger_added_users", "messenger_add_rate")
 
 def funnel_cells(req: CampaignRequest) -> list[tuple]:
     """The fixed grid of the funnel: everyone, each layer, each stage and each layer x stage pair."""
-    cuts = ([("all", None, None)] + [("layer", layer, None) for layer in LAYERS]
-            + [("stage", None, st) for st in STAGES] + [("layer_x_stage", layer, st) for layer in LAYERS
+    cuts = ([("all", None, None)] + [("layer", layer, None) for layer in ALL_LAYERS]
+            + [("stage", None, st) for st in STAGES] + [("layer_x_stage", layer, st) for layer in ALL_LAYERS
                                                          for st in STAGES])
     return [(p, c, *cut) for p in req.periods for c in CHANNELS for cut in cuts]
 
@@ -71,9 +74,7 @@ def sales_funnel(activity: DataFrame, leads: DataFrame, calls: DataFrame, lines:
         audience.join(labels, ["period", "uid"]).join(claims, ["period", "uid"], "left")
         .join(called, ["period", "uid"], "left")
     )
-    # Purchases count in the channel of the order line (and in the total).
-    orders = with_total_channel(period_lines(lines, req, [])).select(
-        "period", "uid", "channel", "order_id", "paid_time", "line_amount")
+    orders = period_lines(lines, req, []).select("period", "uid", "order_id", "paid_time", "line_amount")
     steps = claims.join(called, ["period", "uid"], "left")
     o = orders.join(steps.select("period", "uid", "claim_day", "first_call", "first_connect"), ["period", "uid"])
     after_claim = F.to_date("paid_time") >= F.col("claim_day")
@@ -81,15 +82,15 @@ def sales_funnel(activity: DataFrame, leads: DataFrame, calls: DataFrame, lines:
     after_call = (F.col("first_connect").isNull() & F.col("first_call").isNotNull()
                   & (F.col("paid_time") > F.col("first_call")))
     amt = F.col("line_amount").cast(DEC)
-    bought = o.groupBy("period", "uid", "channel").agg(
+    bought = o.groupBy("period", "uid").agg(
         F.sum(F.when(after_claim, amt)).alias("claim_rev"), F.sum(F.when(after_connect, amt)).alias("connect_rev"),
         F.sum(F.when(after_call, amt)).alias("call_rev"),
         F.count_distinct(F.when(after_claim, F.col("order_id"))).alias("claim_orders"),
     )
-    u = users.join(bought, ["period", "uid", "channel"], "left")
-    sets = [["period", "channel"], ["period", "channel", "layer"], ["period", "channel", "stage"],
-            ["period", "channel", "layer", "stage"]]
-    g = u.groupingSets(sets, "period", "channel", "layer", "stage").agg(
+    u = expand_layers(users.join(bought, ["period", "uid"], "left"))
+    sets = [["period", "channel", "is_child"], ["period", "channel", "layer"],
+            ["period", "channel", "is_child", "stage"], ["period", "channel", "layer", "stage"]]
+    g = u.groupingSets(sets, "period", "channel", "layer", "stage", "is_child").agg(
         F.count("*").alias("active_users"), F.count("claim_day").alias("claimed_users"),
         F.count("first_call").alias("called_users"), F.count("first_connect").alias("connected_users"),
         F.count_if(F.col("claim_rev").isNotNull()).alias("claim_buyers"), F.sum("claim_rev").alias("claim_rev"),
@@ -98,9 +99,10 @@ def sales_funnel(activity: DataFrame, leads: DataFrame, calls: DataFrame, lines:
         F.count_if(F.col("call_rev").isNotNull()).alias("call_buyers"), F.sum("call_rev").alias("call_rev"),
         F.grouping("layer").alias("_gl"), F.grouping("stage").alias("_gs"),
     )
+    g = g.where(~((F.col("_gl") == 1) & F.col("is_child")))
     dim = (F.when((F.col("_gl") == 0) & (F.col("_gs") == 0), F.lit("layer_x_stage"))
            .when(F.col("_gl") == 0, F.lit("layer")).when(F.col("_gs") == 0, F.lit("stage")).otherwise(F.lit("all")))
-    g = g.withColumn("dimension", dim).drop("_gl", "_gs")
+    g = g.withColumn("dimension", dim).drop("_gl", "_gs", "is_child")
     counts = ["active_users", "claimed_users", "called_users", "connected_users", "claim_buyers", "connect_buyers",
               "call_buyers", "claim_orders"]
     g = densify_cells(g, funnel_cells(req), ["period", "channel", "dimension", "layer", "stage"], counts)

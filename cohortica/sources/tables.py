@@ -41,10 +41,11 @@ class Tables:
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         """A copy that serves ``df`` for ``name`` (for example a slice written for one run).
 
-        The table it replaces stays reachable through :meth:`full`.
+        ``df`` may lack columns that its readers do not use. The table it replaces stays reachable through
+        :meth:`full`.
         """
         if self.check and name in DECLARED:
-            check_schema(df, name)
+            check_schema(df, name, [c for c in DECLARED[name].fieldNames() if c in df.columns])
         out = Tables(self.spark, self.root, self.check)
         out._cache = dict(self._cache)
         out._full = {**getattr(self, "_full", {}), name: getattr(self, "_full", {}).get(name, self[name])}

@@ -1,20 +1,16 @@
 """Live daily app revenue: keep per-day revenue, orders and lines current as order lines arrive.
 
-Order lines land as Parquet files in a folder (one file per load) and are
-read as a stream. Lines can arrive up to ``max_lateness_days`` after their
-paid day and are still counted on that day. Two streaming queries share the
-source, each with one exact de-duplication and one aggregation:
+Order lines land as Parquet files in a folder and are read as a stream. A line counts on its paid day however late
+it arrives. Two streaming queries share the source, each with one exact de-duplication and one aggregation:
 
 * lines: distinct ``line_id`` per paid day -> revenue and line count;
 * orders: distinct ``order_id`` per paid day -> order count.
 
-Both de-duplications keep their keys in checkpointed state only for the
-lateness horizon (a watermark on the paid day), so state stays bounded by
-that horizon, not by the table. Each micro-batch's updated day rows are
-written to an append-only log folder named by the batch id; rewriting the
-same batch after a restart overwrites the same folder, and the current value
-of a day is its row from the greatest batch. Restarting from the checkpoint
-therefore neither loses nor double-counts a line.
+The de-duplications keep their keys for good, since any older line may still arrive or be repeated. That state lies
+on disk, spread over the shuffle partitions. Each micro-batch's updated day rows are written to an append-only log
+folder named by the batch id; rewriting the same batch after a restart overwrites the same folder, and the current
+value of a day is its row from the greatest batch. Restarting from the checkpoint therefore neither loses nor
+double-counts a line.
 """
 
 from __future__ import annotations
@@ -25,16 +21,14 @@ from pyspark.sql.types import StructType
 
 from cohortica.functions.ratios import money_sum
 
-DEFAULT_LATENESS_DAYS = 60
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def app_lines(stream: DataFrame, max_lateness_days: int = DEFAULT_LATENESS_DAYS) -> DataFrame:
-    """App-attributed lines with a paid time, with the paid day as the event-time watermark column."""
-    return (
-        stream.where((F.col("channel_attr") == "app") & F.col("paid_time").isNotNull())
-        .select("line_id", "order_id", "line_amount", F.date_trunc("day", "paid_time").alias("paid_day"))
-        .withWatermark("paid_day", f"{max_lateness_days} days")
-    )
+def app_lines(stream: DataFrame) -> DataFrame:
+    """App-attributed lines with a paid time."""
+    return stream.where((F.col("channel_attr") == "app") & F.col("paid_time").isNotNull()).select(
+        "line_id", "order_id", "line_amount", F.date_trunc("day", "paid_time").alias("paid_day"))
 
 
 def line_totals(lines: DataFrame) -> DataFrame:
@@ -64,24 +58,27 @@ def latest_rows(spark: SparkSession, log_path: str, value_cols: list[str]) -> Da
 
 
 def run_live_daily_revenue(spark: SparkSession, landing: str, schema: StructType, state_dir: str,
-                           max_files_per_trigger: int = 1, max_lateness_days: int = DEFAULT_LATENESS_DAYS,
-                           available_now: bool = True) -> list:
+                           max_files_per_trigger: int = 1, available_now: bool = True) -> list:
     """Start (or resume) both streaming queries over ``landing``; with ``available_now`` they stop when caught up.
 
     ``state_dir`` holds the checkpoints and the update logs; resuming with the
     same ``state_dir`` continues from the last committed batch.
     """
     queries = []
-    for name, build in (("lines", line_totals), ("orders", order_totals)):
-        src = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
-        agg = build(app_lines(src, max_lateness_days))
-        writer = (
-            agg.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{state_dir}/checkpoints/{name}")
-            .foreachBatch(_log_writer(f"{state_dir}/log/{name}"))
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        queries.append(writer.queryName(f"live_daily_revenue_{name}").start())
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, STATE_ON_DISK)  # a query keeps the setting it starts with
+    try:
+        for name, build in (("lines", line_totals), ("orders", order_totals)):
+            src = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
+            writer = (
+                build(app_lines(src)).writeStream.outputMode("update")
+                .option("checkpointLocation", f"{state_dir}/checkpoints/{name}")
+                .foreachBatch(_log_writer(f"{state_dir}/log/{name}"))
+            )
+            writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+            queries.append(writer.queryName(f"live_daily_revenue_{name}").start())
+    finally:
+        spark.conf.set(STATE_STORE, before)
     return queries
 
 

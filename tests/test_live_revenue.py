@@ -28,3 +28,15 @@ def test_late_and_repeated_lines_count_once_on_their_paid_day(spark, tmp_path):
     assert _run(spark, landing, state) == {dt.date(2026, 7, 1): (16.5, 2, 3)}
     # resuming with nothing new changes nothing
     assert _run(spark, landing, state) == {dt.date(2026, 7, 1): (16.5, 2, 3)}
+
+
+def test_a_line_three_months_late_still_reaches_its_day(spark, tmp_path):
+    ts = dt.datetime
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    for row in [(1, "o1", "app", ts(2026, 7, 1, 9), 10.0, ts(2026, 7, 2)),
+                (2, "o2", "app", ts(2026, 9, 29, 9), 4.0, ts(2026, 9, 29)),
+                (3, "o3", "app", ts(2026, 7, 1, 9), 1.0, ts(2026, 9, 29)),
+                (1, "o1", "app", ts(2026, 7, 1, 9), 10.0, ts(2026, 7, 2))]:
+        spark.createDataFrame([row], SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        days = _run(spark, landing, state)
+    assert days == {dt.date(2026, 7, 1): (11.0, 2, 2), dt.date(2026, 9, 29): (4.0, 1, 1)}

@@ -57,6 +57,24 @@ def test_formulas_pass_on_computed_modules(paired):
     assert rc.check_formula_operands(paired).where(F.col("status") == "failed").count() == 0
 
 
+def test_shares_are_recomputed_from_the_row_that_holds_their_whole(spark):
+    # made-up values; the share of the high-value pool is wrong on purpose
+    values = [
+        ("active_efficiency", "app", "", "active_users", 2.0), ("active_efficiency", "total", "", "active_users", 8.0),
+        ("active_efficiency", "app", "", "active_share", 0.25),
+        ("user_segments", "app", "dimension=layer;layer=new;stage=-", "active_users", 1.0),
+        ("user_segments", "app", "dimension=layer;layer=new;stage=-", "active_share", 0.5),
+        ("product_structure", "app", "dimension=product;layer=-;stage=-;product=retail", "orders", 3.0),
+        ("product_structure", "app", "dimension=product;layer=-;stage=-;product=all", "orders", 4.0),
+        ("product_structure", "app", "dimension=product;layer=-;stage=-;product=retail", "order_share", 0.75),
+        ("overview", "app", "dimension=all", "revenue", 100.0), ("high_value", "app", "dimension=all;value=-", "revenue", 40.0),
+        ("high_value", "app", "dimension=all;value=-", "revenue_share", 0.6)]
+    long = spark.createDataFrame([(m, "current", c, s, n, v, False) for m, c, s, n, v in values], pack.LONG_SCHEMA)
+    found = {(r.module, r.metric): (r.status, r.expected) for r in rc.check_shares(pack.pair_periods(long)).collect()}
+    assert found == {("active_efficiency", "active_share"): ("passed", 0.25), ("user_segments", "active_share"): ("passed", 0.5),
+                     ("product_structure", "order_share"): ("passed", 0.75), ("high_value", "revenue_share"): ("failed", 0.4)}
+
+
 def test_stage_coverage_matches_brute_force(paired):
     rows = {(r.module, r.period, r.channel): r.actual for r in rc.check_stage_coverage(paired).collect()}
     pdf = rc.by_period(paired).where(F.col("segment").startswith("dimension=stage")
