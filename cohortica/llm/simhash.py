@@ -144,9 +144,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows of ``docs`` whose id names their group, with the same columns; rows without an id stay."""
-    found = near_duplicates(docs, shingle_words, max_bits)
-    dropped = found.where("doc_id != component_id").select(F.col("doc_id").alias("_dropped")).distinct()
+    """The rows of ``docs`` whose id names their group, with the same columns; rows without an id stay.
+
+    An id that stands on several texts stays with all of them where it names the group of any, so no group is lost.
+    """
+    found = near_duplicates(docs, shingle_words, max_bits).where("doc_id IS NOT NULL")
+    names_a_group = F.bool_or(F.col("doc_id") == F.col("component_id"))
+    dropped = found.groupBy(F.col("doc_id").alias("_dropped")).agg(names_a_group.alias("_names")).where("NOT _names")
     return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
 
 

@@ -73,6 +73,12 @@ def test_near_copies_equal_brute_force(spark, documents, odd_rows):
     assert simhash.near_duplicates(documents([])).count() == 0
 
 
+def test_an_id_on_two_texts_costs_no_group_its_last_document(documents):
+    rows = [(5, "a b c d", "x"), (6, "a b c d", "x"), (3, "e f g h", "x"), (5, "e f g h", "x"), (None, "i", "x")]
+    left = simhash.without_near_duplicates(documents(rows)).collect()
+    assert {r.text for r in left} == {"a b c d", "e f g h", "i"} and 6 not in {r.doc_id for r in left}
+
+
 def test_components_of_a_long_chain(spark, tmp_path):
     order = list(range(200))
     random.Random(1).shuffle(order)
