@@ -289,8 +289,7 @@ def single_stage_concentration(facts: DataFrame, min_calls: int = 8, min_share:
     )
 
 
-def share_drop(facts: DataFrame, min_earlier_calls: int = 4, drop: float = 0.2) -> DataFrame:
-    """Stages whose call share on a salesperson's latest day fell by ``drop`` or more against earlier days."""
+def _share_drops(facts: DataFrame, min_earlier_calls: int, drop: float) -> DataFrame:
     df = distinct_facts(facts)
     cells = df.groupBy("salesperson_id", "stage", "day").agg(F.sum("outbound_calls").alias("calls"))
     # At most days x stages rows per salesperson, so the window stays small per group.
@@ -299,16 +298,53 @@ def share_drop(facts: DataFrame, min_earlier_calls: int = 4, drop: float = 0.2)
     per_stage = latest.groupBy("salesperson_id", "stage").agg(
         F.sum(F.when(~is_latest, F.col("calls")).otherwise(0)).alias("earlier_calls"),
         F.sum(F.when(is_latest, F.col("calls")).otherwise(0)).alias("latest_calls"),
+        F.max("_latest").alias("latest_day"),
     )
     tot = W.partitionBy("salesperson_id")
     shares = per_stage.select(
-        "salesperson_id", "stage", "earlier_calls",
+        "salesperson_id", "stage", "earlier_calls", "latest_day",
         div_or_zero("earlier_calls", F.sum("earlier_calls").over(tot)).alias("earlier_share"),
         div_or_zero("latest_calls", F.sum("latest_calls").over(tot)).alias("latest_share"),
     )
     return shares.where(
         (F.col("earlier_calls") >= min_earlier_calls) & (F.col("earlier_share") - F.col("latest_share") >= drop)
-    ).select("salesperson_id", "stage", "earlier_share", "latest_share", F.lit("medium").alias("severity"))
+    )
+
+
+def share_drop(facts: DataFrame, min_earlier_calls: int = 4, drop: float = 0.2) -> DataFrame:
+    """Stages whose call share on a salesperson's latest day fell by ``drop`` or more against earlier days."""
+    return _share_drops(facts, min_earlier_calls, drop).select(
+        "salesperson_id", "stage", "earlier_share", "latest_share", F.lit("medium").alias("severity"))
+
+
+# The measure that each row alert reports.
+ROW_ALERT_VALUES = {"high_value_unreached": "outbound_calls", "connected_without_followup": "connected_calls",
+                    "low_effective_depth": "outbound_calls"}
+SEVERITIES = ("high", "medium", "low")
+
+
+def effort_alerts(facts: DataFrame) -> DataFrame:
+    """All row, salesperson and stage alerts in one list, the most severe first.
+
+    The row alerts of a fact come from one scan. Equal alerts of different facts all stay.
+    """
+    raised = F.array_compact(F.array(*[
+        F.when(_row_alert_condition(alert), F.struct(
+            F.lit(severity).alias("severity"), F.lit(alert).alias("alert_type"),
+            F.col(ROW_ALERT_VALUES[alert]).cast("double").alias("value"))) for alert, severity in ROW_ALERTS]))
+    columns = ["severity", "alert_type", "day", "salesperson_id", "user_id", "stage", "value"]
+    rows = facts.dropDuplicates().withColumn("alert", F.explode(raised)).select(
+        "alert.severity", "alert.alert_type", "day", "salesperson_id", "user_id", "stage", "alert.value")
+    nobody = F.lit(None).cast("string").alias("user_id")
+    focused = single_stage_concentration(facts).select(
+        "severity", F.lit("single_stage_concentration").alias("alert_type"), F.lit(None).cast("date").alias("day"),
+        "salesperson_id", nobody, F.col("top_stage").alias("stage"), F.col("share").alias("value"))
+    dropped = _share_drops(facts, 4, 0.2).select(
+        F.lit("medium").alias("severity"), F.lit("share_drop").alias("alert_type"), F.col("latest_day").alias("day"),
+        "salesperson_id", nobody, "stage", (F.col("latest_share") - F.col("earlier_share")).alias("value"))
+    rank = F.array_position(F.array(*map(F.lit, SEVERITIES)), F.col("severity"))
+    return rows.unionByName(focused).unionByName(dropped).orderBy(
+        rank, *[F.col(c).asc_nulls_last() for c in columns[1:-1]]).select(*columns)
 
 
 EFFORT_END = dt.date(2026, 8, 31)
@@ -370,6 +406,10 @@ def share_drop_job(spark: SparkSession, root: str) -> DataFrame:
     return share_drop(_facts(spark, root))
 
 
+def effort_alerts_job(spark: SparkSession, root: str) -> DataFrame:
+    return effort_alerts(_facts(spark, root))
+
+
 # Reference SQL (DuckDB) for the effort jobs.
 _FACTS = "f AS (SELECT DISTINCT * FROM effort_facts), d AS (SELECT *, nullif(trim(user_id), '') AS uid FROM f)"
 
@@ -517,3 +557,22 @@ u AS (SELECT salesperson_id, stage, ec, CASE WHEN et = 0 THEN 0 ELSE ec / et END
              CASE WHEN lt = 0 THEN 0 ELSE lc / lt END AS ls FROM t)
 SELECT salesperson_id, stage, es, ls, 'medium' FROM u WHERE ec >= 4 AND es - ls >= 0.2
 """
+
+EFFORT_ALERTS_SQL = f"""
+WITH {_FACTS},
+a AS (
+  SELECT 'high' AS severity, 'high_value_unreached' AS alert_type, day, salesperson_id, user_id, stage,
+         CAST(outbound_calls AS DOUBLE) AS value FROM f WHERE {_CONDS['high_value_unreached']}
+  UNION ALL SELECT 'medium', 'connected_without_followup', day, salesperson_id, user_id, stage, connected_calls
+  FROM f WHERE {_CONDS['connected_without_followup']}
+  UNION ALL SELECT 'medium', 'low_effective_depth', day, salesperson_id, user_id, stage, outbound_calls
+  FROM f WHERE {_CONDS['low_effective_depth']}
+  UNION ALL SELECT severity, 'single_stage_concentration', NULL, salesperson_id, NULL, top_stage, share
+  FROM ({SINGLE_STAGE_CONCENTRATION_SQL})
+  UNION ALL SELECT 'medium', 'share_drop', l.day, s.salesperson_id, NULL, s.stage, s.ls - s.es
+  FROM ({SHARE_DROP_SQL}) s
+  JOIN (SELECT salesperson_id, max(day) AS day FROM f GROUP BY 1) l ON l.salesperson_id = s.salesperson_id)
+SELECT * FROM a
+ORDER BY CASE severity WHEN 'high' THEN 1 WHEN 'medium' THEN 2 ELSE 3 END, alert_type, day NULLS LAST,
+         salesperson_id NULLS LAST, user_id NULLS LAST, stage NULLS LAST
+"""

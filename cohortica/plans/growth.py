@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortica.config import Window
@@ -20,6 +20,7 @@ from cohortica.functions.labels import channel_of, is_bundle, layer_of, traffic_
 from cohortica.functions.ratios import div_or_null
 from cohortica.operators.filters import distinct_lines
 from cohortica.operators.joins import attach_one_row
+from cohortica.operators.periods import period_predicate
 from cohortica.sources.tables import Tables
 
 DEC = "decimal(18,2)"
@@ -46,8 +47,8 @@ def activity_rows(activity: DataFrame) -> DataFrame:
     )
 
 
-def user_months(activity: DataFrame) -> DataFrame:
-    """One row per user and month: summed amount and the labels of the month's first row.
+def user_months(activity: DataFrame, amounts: tuple[str, ...] = ()) -> DataFrame:
+    """One row per user and month: summed amount (and other ``amounts``) and the labels of the month's first row.
 
     First row: earliest day, then smallest attribution, grade and pay status,
     nulls last; chosen with ``min_by`` in the same aggregate, no window.
@@ -61,8 +62,9 @@ def user_months(activity: DataFrame) -> DataFrame:
     )
     return rows.groupBy("uid", "month").agg(
         F.sum(F.col("paid_amount").cast(DEC)).alias("amt"),
+        *[F.sum(F.col(c).cast(DEC)).alias(c) for c in amounts],
         F.min_by(F.struct(F.col("grade_name"), F.col("pay_status_month").alias("pay_status")), order).alias("first"),
-    ).select("uid", "month", "amt", "first.grade_name", "first.pay_status")
+    ).select("uid", "month", "amt", "first.grade_name", "first.pay_status", *amounts)
 
 
 def with_next_months(um: DataFrame, offsets=(1,)) -> DataFrame:
@@ -131,12 +133,14 @@ def month_comparison_job(spark: SparkSession, root: str) -> DataFrame:
     return month_comparison(Tables(spark, root).activity_day, dt.date(2026, 6, 1))
 
 
+def is_old_unpaid() -> Column:
+    """Whether a user-month's ``pay_status`` names an old user who never paid."""
+    return F.coalesce(F.lower(F.trim("pay_status")).startswith("old_unpaid"), F.lit(False))
+
+
 def active_structure(activity: DataFrame) -> DataFrame:
     """Active users split into old-unpaid and other, with each group's part of the yearly change."""
-    um = user_months(activity).withColumn(
-        "user_group",
-        F.when(F.lower(F.trim("pay_status")).startswith("old_unpaid"), "old_unpaid").otherwise("other"),
-    )
+    um = user_months(activity).withColumn("user_group", F.when(is_old_unpaid(), "old_unpaid").otherwise("other"))
     g = um.groupBy("month", "user_group").agg(F.count("*").alias("active_users"))
     ly = g.select(F.add_months("month", 12).alias("month"), "user_group", F.col("active_users").alias("ly"))
     out = g.join(ly, ["month", "user_group"], "left").withColumn("ly_active_users", F.coalesce("ly", F.lit(0)))
@@ -226,12 +230,17 @@ def new_registrations(regs: DataFrame) -> DataFrame:
     return first.select("uid", "r.*").withColumn("month", month_of("regist_time"))
 
 
-def registration_cohorts(regs: DataFrame, lines: DataFrame, activity: DataFrame | None = None) -> DataFrame:
+def registration_cohorts(regs: DataFrame, lines: DataFrame, activity: DataFrame | None = None,
+                         windows: list[tuple[str, Window]] | None = None) -> DataFrame:
     """Per registration month, platform and channel labels: registrations, same-month payers, retention.
 
-    Without ``activity`` the retention column is left out.
+    Without ``activity`` the retention column is left out. With ``windows``, only registrations and payments
+    inside them count.
     """
     reg = new_registrations(regs)
+    if windows:
+        reg = reg.where(period_predicate("regist_time", windows))
+        lines = lines.where(period_predicate("paid_time", windows))
     paid = distinct_lines(
         lines.select("line_id", "user_id", "status", "is_test_user", "paid_time", "received_amount")
         .where(F.col("status").isin("paid", "refunded") & (F.col("is_test_user") == 0) & F.col("paid_time").isNotNull())

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortica.config import SUMMER_2026, CampaignRequest, Window
+from cohortica.functions.ids import clean_id
 from cohortica.functions.labels import flow_class
 from cohortica.functions.ratios import div_or_null
 from cohortica.operators.filters import distinct_lines, valid_lines
@@ -127,25 +128,43 @@ def reservoir_conversion(lines: DataFrame, req: CampaignRequest, source_kind: st
     )
 
 
-def upgrades_by_activity(lines: DataFrame, activity: DataFrame, req: CampaignRequest,
-                         source_kind: str = "reservoir") -> DataFrame:
-    """Lead-in buyers who were active in the campaign and those who were not, each with their bundle upgrades."""
-    from cohortica.plans.review.common import period_rows
+ACTIVITY_GROUPS = ("active", "inactive")
+
+
+def reservoir_activity_split(lines: DataFrame, activity: DataFrame, req: CampaignRequest,
+                             source_kind: str = "deposit") -> DataFrame:
+    """Bundle upgrades of lead-in buyers who were active in the campaign, and of those who were not.
 
+    One row per period, channel and group. ``source_kind`` is that of :func:`reservoir_conversion`, whose figures
+    the two groups add up to.
+    """
     windows = [(p, req.source_window(source_kind, p)) for p in req.periods]
     anchors = cohort_anchors(source_lines(lines, "reservoir", windows))
-    upgraded = later_lines(lines, req, anchors, None).where(flow_class() == "bundle").select(
-        "period", "uid", F.lit(True).alias("upgraded")).distinct()
-    active = period_rows(activity, req, []).select("period", "uid", F.lit(True).alias("active")).distinct()
-    users = anchors.join(upgraded, ["period", "uid"], "left").join(active, ["period", "uid"], "left").withColumn(
-        "channel", F.explode(F.array("cohort_channel", F.lit("total"))))
-    groups = {"active": F.col("active").isNotNull(), "inactive": F.col("active").isNull()}
-    counts = {f"{g}_source_users": F.count_if(is_in) for g, is_in in groups.items()} | {
-        f"{g}_upgraded_users": F.count_if(is_in & F.col("upgraded").isNotNull()) for g, is_in in groups.items()}
-    cells = users.groupBy("period", "channel").agg(*[n.alias(name) for name, n in counts.items()])
-    return _densify(cells, req, list(counts), []).select(
-        "period", "channel", *counts,
-        *[div_or_null(f"{g}_upgraded_users", f"{g}_source_users").alias(f"{g}_upgrade_rate") for g in groups])
+    upgrades = later_lines(lines, req, anchors, None).where(flow_class() == "bundle").groupBy("period", "uid").agg(
+        F.sum(F.col("line_amount").cast("decimal(18,2)")).alias("revenue"), F.lit(True).alias("upgraded"))
+    active = tag_periods(activity.select("day", "user_id"), "day", req.period_windows(), kind="day").select(
+        "period", clean_id("user_id").alias("uid"), F.lit("active").alias("activity")).distinct()
+    users = anchors.join(upgrades, ["period", "uid"], "left").join(active, ["period", "uid"], "left").select(
+        "period", F.explode(F.array("cohort_channel", F.lit("total"))).alias("channel"),
+        F.coalesce("activity", F.lit("inactive")).alias("activity"), "upgraded", "revenue")
+    cells = users.groupBy("period", "channel", "activity").agg(
+        F.count("*").alias("source_users"), F.count("upgraded").alias("upgraded_users"),
+        F.sum("revenue").cast("double").alias("upgrade_revenue"))
+    grid = literal_grid(lines.sparkSession, period=list(req.periods), channel=list(CHANNELS),
+                        activity=list(ACTIVITY_GROUPS))
+    out = grid.join(cells, ["period", "channel", "activity"], "left").fillna(
+        0, subset=["source_users", "upgraded_users", "upgrade_revenue"])
+    return out.select("period", "channel", "activity", "source_users", "upgraded_users", "upgrade_revenue",
+                      div_or_null("upgraded_users", "source_users").alias("upgrade_rate"))
+
+
+def upgrades_by_activity(lines: DataFrame, activity: DataFrame, req: CampaignRequest,
+                         source_kind: str = "reservoir") -> DataFrame:
+    """The same split with a column per group and measure, as a block of review metrics."""
+    split = reservoir_activity_split(lines, activity, req, source_kind)
+    return split.groupBy("period", "channel").agg(*[
+        F.max(F.when(F.col("activity") == group, F.col(measure))).alias(f"{group}_{measure}")
+        for measure in ("source_users", "upgraded_users", "upgrade_rate") for group in ACTIVITY_GROUPS])
 
 
 def review_deposit_conversion_job(spark, root: str) -> DataFrame:
@@ -156,6 +175,11 @@ def review_reservoir_conversion_job(spark, root: str) -> DataFrame:
     return reservoir_conversion(Tables(spark, root).order_lines, SUMMER_2026)
 
 
+def reservoir_activity_split_job(spark, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reservoir_activity_split(t.order_lines, t.activity_day, SUMMER_2026)
+
+
 _SRC_PARTS = """
 WITH l AS (SELECT DISTINCT * FROM order_lines),
 valid AS (
@@ -239,6 +263,27 @@ FROM grid g LEFT JOIN s ON s.period = g.period AND s.channel = g.channel
 LEFT JOIN t ON t.period = g.period AND t.channel = g.channel
 """
 
+# Reference SQL for upgrades of lead-in buyers by activity in the summer 2026 campaign.
+RESERVOIR_ACTIVITY_SPLIT_SQL = _SRC_PARTS.format(kind="reservoir") + """,
+up AS (
+  SELECT c.period, c.uid, sum(CAST(c.line_amount AS DECIMAL(18,2))) AS revenue
+  FROM camp c JOIN anchors a ON a.period = c.period AND a.uid = c.uid
+  WHERE c.paid_time > a.anchor AND c.category_l1 IN ('bundle', 'family_pack')
+    AND NOT (c.list_price >= 498 AND c.list_price < 499)
+  GROUP BY 1, 2),
+act AS (SELECT DISTINCT CASE WHEN day >= 20260701 THEN 'current' ELSE 'last_year' END AS period, trim(user_id) AS uid
+        FROM activity_day WHERE day BETWEEN 20260701 AND 20260831 OR day BETWEEN 20250701 AND 20250831),
+u AS (SELECT a.period, a.channel, CASE WHEN act.uid IS NULL THEN 'inactive' ELSE 'active' END AS activity, a.uid,
+             up.uid AS upgraded, up.revenue
+      FROM anch_all a LEFT JOIN act ON act.period = a.period AND act.uid = a.uid
+      LEFT JOIN up ON up.period = a.period AND up.uid = a.uid)
+SELECT g.period, g.channel, k.activity, count(u.uid), count(u.upgraded), coalesce(CAST(sum(u.revenue) AS DOUBLE), 0),
+       count(u.upgraded) / nullif(count(u.uid), 0)
+FROM grid g CROSS JOIN (VALUES ('active'), ('inactive')) k(activity)
+LEFT JOIN u ON u.period = g.period AND u.channel = g.channel AND u.activity = k.activity
+GROUP BY 1, 2, 3
+"""
+
 
 def cohort_segments(lines: DataFrame, activity: DataFrame, req: CampaignRequest, kind: str = "deposit",
                     source_kind: str | None = None) -> DataFrame:

@@ -74,6 +74,8 @@ ORG_UNITS = T.StructType(
     [T.StructField("unit_id", L), T.StructField("parent_id", L), T.StructField("level", S), T.StructField("name", S)]
 )
 
+ORDER_TEAMS = T.StructType([T.StructField("order_id", S), T.StructField("team_id", L)])
+
 CALLS = T.StructType(
     [T.StructField("action_id", S), T.StructField("user_id", S), T.StructField("worker_id", L),
      T.StructField("call_created_at", TS), T.StructField("is_connect", I), T.StructField("is_valid_connect", I),
@@ -125,6 +127,7 @@ DECLARED = {
     "service_intervals": SERVICE_INTERVALS,
     "effort_facts": EFFORT_FACTS,
     "daily_targets": DAILY_TARGETS,
+    "order_teams": ORDER_TEAMS,
 }
 
 

@@ -7,7 +7,7 @@ from cohortica.session import local_session
 
 TABLES = [
     "order_lines", "activity_day", "behavior_day", "registrations", "crm_orders", "org_units", "calls", "leads",
-    "contact_log", "service_intervals", "effort_facts", "daily_targets",
+    "contact_log", "service_intervals", "effort_facts", "daily_targets", "order_teams",
 ]
 
 
