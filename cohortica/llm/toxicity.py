@@ -1,8 +1,9 @@
 """Toxicity of documents whose insults may be disguised.
 
 Disguise (leetspeak, letters set apart, letters repeated) is a noisy channel: each written character stands for one
-of a few letters or for none. The Viterbi algorithm finds the likeliest word under a character model counted over the
-whole corpus. Words, as written and as restored, are then scored by how surely they mark toxic documents.
+of a few letters, for none or for the end of a word. The Viterbi algorithm finds the likeliest words under a character
+model counted over the whole corpus. Words, as written and as restored, are then scored by how surely they mark toxic
+documents.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import functools
 import itertools
 import math
+import operator
 import re
 
 import numpy as np
@@ -23,26 +25,29 @@ from cohortica.llm.labelled import ascend, fold, labelled_texts, sigmoid
 from cohortica.llm.tables import id_and_text, map_texts, run_folder, slices, whole_text, written
 from cohortica.sources.tables import read_table
 
-# What a character of a disguised word may stand for besides itself; an empty string is a character to leave out.
+# The letters that a character of a disguised word may stand for.
 STANDS_FOR = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "<": "c", "*": "aeiou", "#": "h", "€": "e",
 }
-SEPARATORS = " .-_*~'\"/\\,"
 ORDER = 4
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 CODES = {c: i for i, c in enumerate(" " + LETTERS)} | {"?": 27}  # 27: any letter beyond a-z
 SYMBOLS = 28
-LEAVE_OUT = math.log(0.02)
+LEAVE_OUT = math.log(0.0001)
 SUBSTITUTE = math.log(0.3)
+REPEAT = math.log(0.1)
+HOPELESS = 12.0  # a path so much less likely than the best one is given up
 PREFIXES = (4, 5, 6)
 CACHED_WORDS = 200_000
 CACHED_LENGTH = 64
 WORDS = re.compile(r"[^\W\d_]+")
 EDGES = ".,;:?\"'()-_"
 REPEATED = re.compile(r"([a-z])\1\1")
-SET_APART = re.compile(r" [^ ](?: [^ ]){3,}(?= )")
 DISGUISED = re.compile(r"[a-z].*[0-9@$!|+(<*#€.\-_~].*[a-z]|[0-9@$!|+(<#€]+[a-z]{2}|[a-z]{2}[0-9@$|+(<€]{1,2}$|([a-z])\1\1")
+# Single characters between white space or the ends of the text, each with or without punctuation.
+SINGLE = rf"(?=\S)[{re.escape(EDGES)}]*+[^\s{re.escape(EDGES)}]?+[!{re.escape(EDGES)}]*+"
+SET_APART = re.compile(rf"(?<!\S){SINGLE}(?:\s++{SINGLE}(?!\S))+")
 
 
 def character_counts(docs: DataFrame) -> DataFrame:
@@ -78,41 +83,62 @@ def character_model(counts: DataFrame) -> list[float]:
     return np.log(p).ravel().tolist()
 
 
-def restore(written_word: str, model: list[float]) -> str:
-    """The likeliest word behind ``written_word`` (lower case), in letters a-z and others as they are."""
-    paths = {0: (0.0, "")}  # by the codes of the last three characters
-    for c, run in itertools.groupby(written_word):
-        length = len(list(run))
-        if c in LETTERS or c not in STANDS_FOR and c not in SEPARATORS:
-            options = [(c * k, 0.0) for k in range(1, min(length, 2) + 1)]
-        else:
-            options = [("", 0.0 if c in SEPARATORS else LEAVE_OUT)] + [
-                (letter * k, SUBSTITUTE) for letter in STANDS_FOR.get(c, "") for k in range(1, min(length, 2) + 1)]
-        following: dict[int, tuple[float, str]] = {}
-        for state, (score, text) in paths.items():
-            for letters, cost in options:
-                total, now = score + cost, state
-                for letter in letters:
-                    gram = now * SYMBOLS + CODES.get(letter, CODES["?"])
-                    total += model[gram]
-                    now = gram % SYMBOLS**3
-                if now not in following or total > following[now][0]:
-                    following[now] = (total, text + letters)
-        paths = following
-    return max((score + model[state * SYMBOLS], text) for state, (score, text) in paths.items())[1]
+@functools.lru_cache(4096)
+def readings(c: str) -> tuple[dict[str, tuple[int, float]], float | None]:
+    """The letters ``c`` may stand for, with their codes and log probabilities, and that of its being no letter."""
+    if WORDS.match(c):
+        return {c: (CODES.get(c, CODES["?"]), 0.0)}, None
+    letters = {letter: (CODES[letter], SUBSTITUTE) for letter in STANDS_FOR.get(c, "")}
+    return letters, LEAVE_OUT if letters and c != "*" else 0.0
+
+
+def restore(text: str, model: list[float]) -> str:
+    """The likeliest words behind ``text`` (lower case), in letters a-z and others as they are, with spaces between.
+
+    Whatever is no letter, white space too, either joins the letters beside it or ends a word.
+    """
+    paths: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}  # by the codes of the last three characters
+    for c, run in itertools.groupby(text):
+        letters, gap = readings(c)
+        length = min(len(list(run)), 3) if letters else 1
+        again = REPEAT if length < 3 else 0.0
+        for _ in range(length):
+            following: dict[int, tuple[float, tuple | None]] = {}
+            for state, (score, trail) in paths.items():
+                grams = state * SYMBOLS
+                steps = [(grams + code, score + cost + model[grams + code], (letter, trail))
+                         for letter, (code, cost) in letters.items()]
+                if gap is not None:
+                    steps += (state, score + gap, trail), (grams, score + gap + model[grams], (" ", trail))
+                if trail and trail[0] in letters:
+                    steps.append((state, score + again + letters[trail[0]][1], trail))
+                for now, total, path in steps:
+                    now %= SYMBOLS**3
+                    if now not in following or total > following[now][0]:
+                        following[now] = (total, path)
+            if len(following) > 8:
+                least = max(following.values(), key=operator.itemgetter(0))[0] - HOPELESS
+                following = {state: path for state, path in following.items() if path[0] > least}
+            paths = following
+    trail = max((score + model[state * SYMBOLS], state, trail) for state, (score, trail) in paths.items())[2]
+    found = []
+    while trail:
+        letter, trail = trail
+        found.append(letter)
+    return "".join(reversed(found)).strip()
 
 
 def words_of(token: str, model: list[float]) -> set[str]:
     """The words in one token (text between white space, in lower case), as written and as restored."""
     words = set(WORDS.findall(token))
     if DISGUISED.search(token):
-        words.add(restore(token.strip(EDGES), model))
+        words.update(restore(token.strip(EDGES), model).split())
     return words
 
 
 def apart(text: str, model: list[float]) -> set[str]:
-    """Words whose letters are set apart by spaces."""
-    return {restore(found.group().replace(" ", ""), model) for found in SET_APART.finditer(f" {text} ")}
+    """Words whose letters are set apart by white space."""
+    return {word for found in SET_APART.finditer(text) for word in restore(found.group(), model).split()}
 
 
 def signs(word: str) -> list[str]:
@@ -184,8 +210,7 @@ class Certainty(dict):
         text = text.lower()
         tokens = text.split()
         certain = [p for p in map(self.__getitem__, set(tokens)) if p]
-        if SET_APART.search(text):
-            certain += filter(None, map(self.of_word, apart(text, self.model)))
+        certain += filter(None, map(self.of_word, apart(text, self.model)))
         odds = [math.log(p / (1 - p)) + 1 for p in certain]
         return max(odds, default=0.0), min(sum(odds), 20.0), math.log1p(len(tokens)) if odds else 0.0
 

@@ -1,5 +1,6 @@
 """Classifiers by held-out accuracy, the mix by its targets, vectors and hosts against brute force."""
 
+import itertools
 import os
 
 import numpy as np
@@ -24,6 +25,32 @@ def test_disguised_words_are_restored(spark, root):
     assert toxicity.apart("what an i d i o t he is", model) == {"idiot"}
 
 
+@pytest.fixture(scope="module")
+def score_of(spark, root):
+    """Scores of made-up texts by a model fitted on the given documents and on made-up ones that say 'hate' or 'git'."""
+    said = [(10**6 + i, f"{a}{b}o {('hate', 'git')[i % 2]} {b}{a}u") for i, (a, b) in enumerate(
+        itertools.product("bdfglm", "aeiou"))]
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text").union(
+        spark.createDataFrame(said, "doc_id bigint, text string"))
+    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic").union(
+        spark.createDataFrame([(i, 1) for i, _ in said], "doc_id bigint, toxic int"))
+    model = toxicity.ToxicityModel(docs, labels)
+
+    def score(texts):
+        rows = model.scores(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+        return {texts[r.doc_id]: r.score for r in rows}
+
+    return score
+
+
+def test_insults_with_letters_set_apart_score(score_of):
+    # Made up for the test.
+    insults = ["you are a m o r o n", "y o u i d i o t", "i d i o t", "he said \"i d i o t\" to me", "so\ni d i o t\nhe is",
+               "i\td\ti\to\tt", "what a g i t", "i  d  i  o  t !", "1 d 1 0 t", "m.o.r.o.n.y.o.u"]
+    assert [text for text, score in score_of(insults).items() if not score] == []
+    assert not any(score_of(["a b c d", "x y", "- - -", "1 2 3 4 5 6", "a | b | c", " \n "]).values())
+
+
 def test_classifiers_on_odd_rows(spark, documents, odd_rows):
     docs = documents(odd_rows)
     labels = spark.createDataFrame([(1, 1, 0), (3, 0, 1), (6, None, None), (None, 1, 1)],
@@ -36,8 +63,6 @@ def test_classifiers_on_odd_rows(spark, documents, odd_rows):
 
 
 def test_chains_equal_enumeration():
-    import itertools
-
     rng = np.random.default_rng(0)
     scores, joint = rng.normal(size=6), rng.normal(size=(2, 2))
     got, _ = line_quality.Chains(np.array([2, 4])).marginals(scores, joint)
