@@ -13,6 +13,7 @@ import itertools
 import math
 import operator
 import re
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +44,9 @@ CACHED_WORDS = 200_000
 CACHED_LENGTH = 64
 WORDS = re.compile(r"[^\W\d_]+")
 EDGES = ".,;:?\"'()-_"
-REPEATED = re.compile(r"([a-z])\1\1")
-DISGUISED = re.compile(r"[a-z].*[0-9@$!|+(<*#€.\-_~].*[a-z]|[0-9@$!|+(<#€]+[a-z]{2}|[a-z]{2}[0-9@$|+(<€]{1,2}$|([a-z])\1\1")
+MARKS = EDGES + "!*#$+|<"
+# A character that may stand for a letter, a letter written twice, or letters with other characters between them.
+DISGUISED = re.compile(r"[0-9@$!|+(<*#€]|([^\W\d_])\1|[^\W\d_][\W_]+[^\W\d_]")
 # Single characters between white space or the ends of the text, each with or without punctuation.
 SINGLE = rf"(?=\S)[{re.escape(EDGES)}]*+[^\s{re.escape(EDGES)}]?+[!{re.escape(EDGES)}]*+"
 SET_APART = re.compile(rf"(?<!\S){SINGLE}(?:\s++{SINGLE}(?!\S))+")
@@ -129,10 +131,14 @@ def restore(text: str, model: list[float]) -> str:
 
 
 def words_of(token: str, model: list[float]) -> set[str]:
-    """The words in one token (text between white space, in lower case), as written and as restored."""
+    """The words in one token (text between white space, in lower case), as written and as restored.
+
+    Marks at the edges are read both as letters and as punctuation.
+    """
     words = set(WORDS.findall(token))
-    if DISGUISED.search(token):
-        words.update(restore(token.strip(EDGES), model).split())
+    for part in {token.strip(EDGES), token.strip(MARKS)}:
+        if DISGUISED.search(part):
+            words.update(restore(part, model).split())
     return words
 
 
@@ -141,17 +147,34 @@ def apart(text: str, model: list[float]) -> set[str]:
     return {word for found in SET_APART.finditer(text) for word in restore(found.group(), model).split()}
 
 
+def may_hold(beginnings: Iterable[str]) -> re.Pattern:
+    """Finds something in every text that has a word with one of these ``beginnings``, as written or as restored.
+
+    It is much faster than restoring, which only the texts where it finds something need.
+    """
+
+    def any_of(starts: set[str]) -> str:
+        if "" in starts:
+            return ""
+        return "(?:" + "|".join(
+            f"[{re.escape(c + ''.join(k for k, v in STANDS_FOR.items() if c in v))}][{re.escape(c)}\\W\\d_]*"
+            + any_of({start[1:] for start in starts if start[0] == c}) for c in sorted({s[0] for s in starts})) + ")"
+
+    return re.compile(r"(?<![^\W\d_])" + any_of({word[:max(PREFIXES)] for word in beginnings}))
+
+
 def signs(word: str) -> list[str]:
     """What is counted of a word: itself and its beginnings, which inflected forms share."""
     return [word, *(f"{word[:n]}-" for n in PREFIXES if len(word) >= n)]
 
 
-def sign_weights(texts: DataFrame, model, strength: float = 6.0) -> dict[str, float]:
+def sign_weights(texts: DataFrame, model, folder: str, strength: float = 6.0) -> dict[str, float]:
     """How surely each sign marks a toxic document, for the signs that do so in over two fifths of cases.
 
     ``texts`` are the labelled documents. Copies of one text count once, told by the lowest hash of their runs of
     three words. The share of toxic documents is drawn towards the overall share with the weight of ``strength``
-    documents, so that a few chance hits make no sign.
+    documents, so that a few chance hits make no sign. The signs of each document are kept in ``folder``, as they are
+    read twice.
     """
 
     def count(batches):
@@ -168,7 +191,7 @@ def sign_weights(texts: DataFrame, model, strength: float = 6.0) -> dict[str, fl
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), some.column(2),
                                               pa.array(found, pa.list_(pa.string()))], ["key", "label", "signs"])
 
-    rows = map_texts(texts, count, "key long, label int, signs array<string>").dropDuplicates(["key"])
+    rows = written(map_texts(texts, count, "key long, label int, signs array<string>").dropDuplicates(["key"]), folder)
     toxic, total = rows.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).head()
     share = toxic / max(total, 1)
     certain = (F.sum("label") + strength * share) / (F.count("*") + strength)
@@ -184,6 +207,7 @@ class Certainty(dict):
         super().__init__()
         self.model = model
         self.words = {sign: p for sign, p in weights.items() if sign[-1] != "-"}
+        self.possible = may_hold(sign.rstrip("-") for sign in weights)
         self.starts = [(n, {s[:-1]: p for s, p in weights.items() if s[-1] == "-" and len(s) == n + 1}) for n in PREFIXES]
 
     def of_word(self, word: str) -> float:
@@ -194,10 +218,8 @@ class Certainty(dict):
         return p
 
     def __missing__(self, token: str) -> float:
-        word = token.strip(EDGES)
-        if word.isalpha() and not REPEATED.search(word):
-            p = self.of_word(word)
-        else:
+        p = 0.0
+        if self.possible.search(token):
             p = max(map(self.of_word, words_of(token, self.model)), default=0.0)
         if len(token) <= CACHED_LENGTH:
             if len(self) >= CACHED_WORDS:
@@ -251,7 +273,7 @@ class ToxicityModel:
         folder = run_folder(docs.sparkSession, "toxicity")
         sample = written(labelled_texts(docs, labels, "toxic", F.lit(True) if usable is None else usable,
                                         most_labelled), f"{folder}/labelled")
-        self.weights = context.broadcast(sign_weights(sample, self.characters))
+        self.weights = context.broadcast(sign_weights(sample, self.characters, f"{folder}/signs"))
         self.scale = scale(evidence(sample, self.weights, self.characters)).tolist()
 
     def scores(self, texts: DataFrame) -> DataFrame:

@@ -51,6 +51,13 @@ def test_insults_with_letters_set_apart_score(score_of):
     assert not any(score_of(["a b c d", "x y", "- - -", "1 2 3 4 5 6", "a | b | c", " \n "]).values())
 
 
+def test_disguised_insults_score(score_of):
+    # Made up for the test.
+    insults = ["1d107", "h473", "stuupid", "you 1d107!", "(m0r0n)", "$cum", "idioooot", "tr@sh", "tr*sh", "mmoron", "l-o-s-e-r"]
+    assert [text for text, score in score_of(insults).items() if not score] == []
+    assert not any(score_of(["2024", "3.50 $", "10:45", "letter", "hello!!", "well-known", "1" * 5_000]).values())
+
+
 def test_classifiers_on_odd_rows(spark, documents, odd_rows):
     docs = documents(odd_rows)
     labels = spark.createDataFrame([(1, 1, 0), (3, 0, 1), (6, None, None), (None, 1, 1)],
