@@ -40,6 +40,7 @@ SUBSTITUTE = math.log(0.3)
 REPEAT = math.log(0.1)
 HOPELESS = 12.0  # a path so much less likely than the best one is given up
 PREFIXES = (4, 5, 6)
+TOXIC_FROM = 0.3  # misses fewer toxic documents than 0.5 and drops no more clean ones
 CACHED_WORDS = 200_000
 CACHED_LENGTH = 64
 WORDS = re.compile(r"[^\W\d_]+")
@@ -288,14 +289,14 @@ class ToxicityModel:
         return evidence(texts, self.weights, self.characters).select("doc_id", score, *texts.columns[2:])
 
 
-def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = TOXIC_FROM) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, with the same columns."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"),
                        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("own"))
     return ToxicityModel(docs, labels).scores(rows).where(F.col("score") < threshold).select("own.*")
 
 
-def toxicity_job(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:
+def toxicity_job(spark: SparkSession, root: str, threshold: float = TOXIC_FROM) -> DataFrame:
     """Toxicity of all documents, learnt from three quarters of the labelled ones."""
     held_out = fold(4) == 2
     docs = read_table(spark, root, "documents")

@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortica.llm import close_vectors, host_trust, line_quality, source_mix, toxicity
 
@@ -58,6 +59,20 @@ def test_disguised_insults_score(score_of):
     assert not any(score_of(["2024", "3.50 $", "10:45", "letter", "hello!!", "well-known", "1" * 5_000]).values())
 
 
+def test_documents_called_toxic_are_dropped(spark, root, monkeypatch):
+    class TenScores:
+        def __init__(self, *_):
+            pass
+
+        def scores(self, texts):
+            return texts.select("doc_id", (F.col("doc_id") % 10 / 10).alias("score"), *texts.columns[2:])
+
+    monkeypatch.setattr(toxicity, "ToxicityModel", TenScores)
+    called = {r.doc_id for r in toxicity.toxicity_job(spark, root).where("predicted = 1").collect()}
+    docs, labels = (spark.read.parquet(f"{root}/{table}.parquet") for table in ("documents", "labels"))
+    assert called and called.isdisjoint(r.doc_id for r in toxicity.without_toxic(docs, labels).collect())
+
+
 def test_classifiers_on_odd_rows(spark, documents, odd_rows):
     docs = documents(odd_rows)
     labels = spark.createDataFrame([(1, 1, 0), (3, 0, 1), (6, None, None), (None, 1, 1)],
