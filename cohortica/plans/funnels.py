@@ -33,11 +33,10 @@ ORG_LEVELS = [("workplace", "workplace_id"), ("department", "department_id"), ("
 
 
 def valid_adds(log: DataFrame) -> DataFrame:
-    """'Add' events of the sales messenger with a well-formed user id: (uid, created_at)."""
+    """'Add' events of the sales messenger with a well-formed user id, as ``uid``; exact repeats are left in."""
     df = log.where((F.col("change_type") == "add") & (F.col("source") == SALES_MESSENGER_SOURCE))
-    uid = F.trim("user_id")
-    df = df.where((F.length(uid) == 24) & (uid != PLACEHOLDER_USER))
-    return df.select(uid.alias("uid"), "created_at")
+    df = df.select(clean_id("user_id").alias("uid"), "external_user_id", "worker_id", "channel_id", "created_at")
+    return df.where((F.length("uid") == 24) & (F.col("uid") != PLACEHOLDER_USER))
 
 
 def paid_crm(crm: DataFrame) -> DataFrame:
