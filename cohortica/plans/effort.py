@@ -19,6 +19,7 @@ from pyspark.sql.window import Window as W
 from cohortica.functions.ids import clean_id
 from cohortica.functions.ratios import div_or_null, div_or_zero
 from cohortica.operators.joins import attach_one_row
+from cohortica.operators.multisets import count_changes
 from cohortica.sources.tables import Tables
 
 SUMS = ["clue_receipts", "outbound_calls", "connected_calls", "wecom_interactions", "followed_up", "call_minutes"]
@@ -347,6 +348,16 @@ def effort_alerts(facts: DataFrame) -> DataFrame:
         rank, *[F.col(c).asc_nulls_last() for c in columns[1:-1]]).select(*columns)
 
 
+def alert_changes(facts: DataFrame) -> DataFrame:
+    """Alerts that the table's latest day added to the alert list or took from it, with their number of copies.
+
+    Alerts have no key, so both lists are compared as multisets: an alert whose value changed appears with both.
+    """
+    latest = attach_one_row(facts, facts.agg(F.max("day").alias("_latest")))
+    earlier = latest.where(F.col("day") < F.col("_latest")).drop("_latest")
+    return count_changes(effort_alerts(earlier), effort_alerts(facts))
+
+
 EFFORT_END = dt.date(2026, 8, 31)
 
 
@@ -410,6 +421,10 @@ def effort_alerts_job(spark: SparkSession, root: str) -> DataFrame:
     return effort_alerts(_facts(spark, root))
 
 
+def alert_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    return alert_changes(_facts(spark, root))
+
+
 # Reference SQL (DuckDB) for the effort jobs.
 _FACTS = "f AS (SELECT DISTINCT * FROM effort_facts), d AS (SELECT *, nullif(trim(user_id), '') AS uid FROM f)"
 
@@ -576,3 +591,13 @@ SELECT * FROM a
 ORDER BY CASE severity WHEN 'high' THEN 1 WHEN 'medium' THEN 2 ELSE 3 END, alert_type, day NULLS LAST,
          salesperson_id NULLS LAST, user_id NULLS LAST, stage NULLS LAST
 """
+
+ALERT_CHANGES_SQL = f"""
+WITH after_ AS (SELECT * REPLACE (round(value, 6) AS value) FROM ({EFFORT_ALERTS_SQL})),
+before_ AS (SELECT * REPLACE (round(value, 6) AS value) FROM (
+  WITH effort_facts AS (SELECT * FROM main.effort_facts WHERE day < (SELECT max(day) FROM main.effort_facts))
+  SELECT * FROM ({EFFORT_ALERTS_SQL})))
+SELECT severity, alert_type, day, salesperson_id, user_id, stage, value, sum(b), sum(a), sum(a) - sum(b)
+FROM (SELECT *, 1 AS b, 0 AS a FROM before_ UNION ALL SELECT *, 0, 1 FROM after_)
+GROUP BY 1, 2, 3, 4, 5, 6, 7 HAVING sum(a) <> sum(b)
+"""

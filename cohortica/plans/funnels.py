@@ -16,6 +16,7 @@ from cohortica.functions.dates import day_in_window, day_int_to_date, ts_in_wind
 from cohortica.functions.ids import clean_id
 from cohortica.functions.ratios import div_or_null, money_sum
 from cohortica.operators.joins import attach_one_row
+from cohortica.operators.trees import ancestors
 from cohortica.plans.growth import user_months
 from cohortica.sources.tables import Tables
 
@@ -117,12 +118,17 @@ def contact_funnel_monthly(activity: DataFrame, log: DataFrame, leads: DataFrame
     )
 
 
-def org_revenue(crm: DataFrame, org: DataFrame, window: Window = ORG_WINDOW) -> DataFrame:
-    """Telesales paid amount, orders and buyers per day, organisation unit names and salesperson."""
-    df = crm.where(
+def sales_team_orders(crm: DataFrame, window: Window) -> DataFrame:
+    """Orders paid in the window that count for the sales teams: real ones, with a salesperson on the payroll."""
+    return crm.where(
         (F.col("status") == "paid") & ~F.col("is_test") & (F.col("in_salary") == 1)
         & F.col("worker_id").isNotNull() & (F.col("worker_id") != 0) & ts_in_window("pay_time", window)
     )
+
+
+def org_revenue(crm: DataFrame, org: DataFrame, window: Window = ORG_WINDOW) -> DataFrame:
+    """Telesales paid amount, orders and buyers per day, organisation unit names and salesperson."""
+    df = sales_team_orders(crm, window)
     names = org.select("unit_id", F.trim("name").alias("name"))
     for level, col in ORG_LEVELS:
         df = df.join(names.withColumnRenamed("unit_id", col).withColumnRenamed("name", level), col, "left")
@@ -134,6 +140,33 @@ def org_revenue(crm: DataFrame, org: DataFrame, window: Window = ORG_WINDOW) ->
     )
 
 
+def org_tree_revenue(crm: DataFrame, org: DataFrame, window: Window = ORG_WINDOW) -> DataFrame:
+    """Each organisation unit's own telesales revenue, and that of its area: itself and all units below it.
+
+    Orders are reduced to one row per unit, and buyers to one per unit and user, before they are counted for the units
+    above. Units of a loop (``in_loop``) lie in each other's areas.
+    """
+    above = ancestors(org, "unit_id", "parent_id")
+    area = above.where("node != ancestor").select("node", "ancestor").union(org.select("unit_id", "unit_id"))
+    orders = sales_team_orders(crm, window)
+    own = orders.groupBy(F.col("team_id").alias("node")).agg(
+        money_sum("amount").alias("amount"), F.count_distinct("order_id").alias("orders"))
+    users = orders.select(F.col("team_id").alias("node"), clean_id("user_id").alias("uid")).where(
+        "uid IS NOT NULL").distinct()
+
+    sums = area.join(own, "node", "left").groupBy(F.col("ancestor").alias("unit_id")).agg(
+        (F.count("*") - 1).alias("units_below"), money_sum("amount").alias("revenue"), F.sum("orders").alias("orders"),
+        money_sum(F.when(F.col("node") == F.col("ancestor"), F.col("amount"))).alias("own_revenue"))
+    buyers = area.join(users, "node").groupBy(F.col("ancestor").alias("unit_id")).agg(
+        F.count_distinct("uid").alias("buyers"))
+    loops = above.where("node = ancestor").select(F.col("node").alias("unit_id"), F.lit(True).alias("in_loop"))
+    units = org.select("unit_id", "level", F.trim("name").alias("name"))
+    return units.join(sums, "unit_id").join(buyers, "unit_id", "left").join(loops, "unit_id", "left").select(
+        "unit_id", "level", "name", "units_below", *(F.coalesce(c, F.lit(0.0)).alias(c) for c in ("own_revenue", "revenue")),
+        *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("orders", "buyers")),
+        F.coalesce("in_loop", F.lit(False)).alias("in_loop"))
+
+
 def lead_funnel_monthly(leads: DataFrame) -> DataFrame:
     """Monthly pooled users, claims by kind and claim rate, plus pooled users per rejection reason."""
     df = leads.select(
@@ -250,6 +283,11 @@ def org_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     return org_revenue(t.crm_orders, t.org_units)
 
 
+def org_tree_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return org_tree_revenue(t.crm_orders, t.org_units)
+
+
 def lead_funnel_monthly_job(spark: SparkSession, root: str) -> DataFrame:
     return lead_funnel_monthly(Tables(spark, root).leads)
 
@@ -327,6 +365,24 @@ WHERE c.status = 'paid' AND NOT c.is_test AND c.in_salary = 1 AND c.worker_id IS
 GROUP BY 1, 2, 3, 4, 5, 6, 7
 """
 
+ORG_TREE_REVENUE_SQL = """
+WITH RECURSIVE above AS (
+  SELECT u.unit_id AS node, p.unit_id AS ancestor FROM org_units u JOIN org_units p ON p.unit_id = u.parent_id
+  UNION
+  SELECT a.node, p.unit_id FROM above a JOIN org_units u ON u.unit_id = a.ancestor JOIN org_units p ON p.unit_id = u.parent_id),
+area AS (SELECT node, ancestor FROM above WHERE node <> ancestor UNION ALL SELECT unit_id, unit_id FROM org_units),
+o AS (
+  SELECT team_id, order_id, nullif(trim(user_id), '') AS uid, CAST(amount AS DECIMAL(18,2)) AS amount FROM crm_orders
+  WHERE status = 'paid' AND NOT is_test AND in_salary = 1 AND worker_id <> 0
+    AND pay_time >= TIMESTAMP '2026-07-01' AND pay_time < TIMESTAMP '2026-09-01')
+SELECT u.unit_id, u.level, trim(u.name), count(DISTINCT a.node) - 1,
+       CAST(coalesce(sum(amount) FILTER (WHERE a.node = u.unit_id), 0) AS DOUBLE),
+       CAST(coalesce(sum(amount), 0) AS DOUBLE), count(DISTINCT order_id), count(DISTINCT uid),
+       u.unit_id IN (SELECT node FROM above WHERE node = ancestor)
+FROM org_units u JOIN area a ON a.ancestor = u.unit_id LEFT JOIN o ON o.team_id = a.node
+GROUP BY u.unit_id, u.level, u.name
+"""
+
 LEAD_FUNNEL_MONTHLY_SQL = """
 WITH l AS (SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, nullif(trim(user_id), '') AS uid, *
            FROM leads),

@@ -15,13 +15,12 @@ from cohortica.config import SUMMER_2026, Window
 from cohortica.functions.labels import is_bundle
 from cohortica.functions.ratios import div_or_null, money_sum
 from cohortica.operators.filters import distinct_lines
+from cohortica.operators.trees import ancestors
 from cohortica.plans.kpi import window_valid_lines
 from cohortica.session import ensure_checkpoint_dir
 from cohortica.sources.tables import Tables
 
 DEC = "decimal(18,2)"
-# Levels of the organisation tree below a department.
-LEVELS_BELOW_DEPARTMENT = 3
 
 
 def order_totals(lines: DataFrame) -> DataFrame:
@@ -62,15 +61,21 @@ def order_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def department_of_units(org: DataFrame) -> DataFrame:
-    """``team_id``, ``department_id`` and ``department`` for every unit at or below a department."""
-    reached = org.where(F.col("level") == "department").select(
-        F.col("unit_id").alias("team_id"), F.col("unit_id").alias("department_id"), F.trim("name").alias("department"))
-    out = reached
-    for _ in range(LEVELS_BELOW_DEPARTMENT):
-        reached = org.select("unit_id", "parent_id").join(reached, F.col("parent_id") == F.col("team_id")).select(
-            F.col("unit_id").alias("team_id"), "department_id", "department")
-        out = out.union(reached)
-    return out
+    """``team_id``, ``department_id`` and ``department`` for every unit at or below a department, however deep.
+
+    Of departments within departments the nearest counts. Units that lie in a loop are an error.
+    """
+    above = ancestors(org, "unit_id", "parent_id")
+    loop = [r.node for r in above.where("node = ancestor").orderBy("node").limit(5).collect()]
+    if loop:
+        raise ValueError(f"organisation units that are their own parents: {loop}")
+    departments = org.where(F.col("level") == "department").select(
+        F.col("unit_id").alias("department_id"), F.trim("name").alias("department"))
+    itself = departments.select(F.col("department_id").alias("node"), F.col("department_id").alias("ancestor"),
+                                F.lit(0).alias("steps"))
+    nearest = above.union(itself).join(departments, F.col("ancestor") == F.col("department_id")).groupBy("node").agg(
+        F.min(F.struct("steps", "department_id", "department")).alias("nearest"))
+    return nearest.select(F.col("node").alias("team_id"), "nearest.department_id", "nearest.department")
 
 
 def department_mix(lines: DataFrame, order_teams: DataFrame, org: DataFrame, window: Window) -> DataFrame:

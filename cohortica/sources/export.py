@@ -15,8 +15,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window as W
 
 from cohortica.operators.joins import attach_one_row
+from cohortica.operators.multisets import count_changes
 
 FORMATS = ("parquet", "csv", "json", "orc")
 
@@ -69,6 +71,29 @@ def read_latest(spark: SparkSession, target: str) -> DataFrame:
     return reader.load(path)
 
 
+def replace_partitions(df: DataFrame, target: str, by: str) -> None:
+    """Save ``df`` so that its partitions (values of ``by``) replace those of the table under ``target``.
+
+    The new partitions are written beside the old ones, and only then recorded as current, in one small file. So a
+    call that stops halfway changes nothing, readers of the old partitions aren't disturbed, and the files of all other
+    partitions stay as they are. See :func:`read_partitions`.
+    """
+    version = new_version_id()
+    path = f"{target}/saved/version={version}"
+    df.hint("rebalance", by).write.partitionBy(by).parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path).select(by).distinct()
+    written.withColumn("version", F.lit(version)).coalesce(1).write.mode("append").parquet(f"{target}/current")
+
+
+def read_partitions(spark: SparkSession, target: str, by: str) -> DataFrame:
+    """The table that :func:`replace_partitions` keeps: the newest version of each partition."""
+    current = spark.read.parquet(f"{target}/current").groupBy(by).agg(F.max("version").alias("version"))
+    # One row per partition: Spark prunes the folders of replaced versions by it.
+    saved = spark.read.parquet(f"{target}/saved")
+    return saved.join(F.broadcast(current), (saved[by].eqNullSafe(current[by])) & (saved["version"] == current["version"]),
+                      "left_semi").drop("version")
+
+
 # Columns that identify a person; a dashboard snapshot may never carry them.
 PERSONAL_COLUMNS = ("user_id", "uid", "external_user_id", "wecom_open_id", "worker_name", "user_sk", "phone",
                     "salesperson_id")
@@ -94,48 +119,56 @@ def kpi_snapshot(df: DataFrame, allow: list[str], target: str, personal=PERSONAL
     return df.sparkSession.read.format(fmt).schema(out.schema).load(path)
 
 
-def verify_readback(expected: DataFrame, written: DataFrame, keys: list[str], abs_tol: float = 1e-6,
-                    rel_tol: float = 1e-9) -> DataFrame:
+def _numbered(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows with ``_copy``, their number among rows of the same key, so that repeats are compared one to one."""
+    others = [c for c in df.columns if c not in keys]
+    return df.withColumn("_copy", F.row_number().over(W.partitionBy(*keys).orderBy(*(others or keys))))
+
+
+def _differing_rows(expected: DataFrame, written: DataFrame, keys: list[str], decimals: int) -> DataFrame:
+    """One row with ``bad``: how many rows have no partner of their key, or one with other values."""
+    common = [c for c in expected.columns if c in written.columns and c not in keys]
+    keys = [*keys, "_copy"]
+    e, w = (_numbered(df.select(*keys[:-1], *common), keys[:-1]).select(
+        *[F.col(k).alias(f"{side}k_{k}") for k in keys], F.struct(F.lit(1), *common).alias(side))
+        for df, side in ((expected, "e"), (written, "w")))
+    joined = e.join(w, reduce(lambda a, b: a & b, [F.col(f"ek_{k}").eqNullSafe(F.col(f"wk_{k}")) for k in keys]), "full")
+    same = F.col("e").isNotNull() & F.col("w").isNotNull()
+    for c in common:
+        a, b = F.col(f"e.`{c}`"), F.col(f"w.`{c}`")
+        equal = a.eqNullSafe(b)
+        if isinstance(expected.schema[c].dataType, (T.DoubleType, T.FloatType, T.DecimalType)):
+            equal |= F.coalesce(F.abs(a.cast("double") - b.cast("double")) <= 10.0**-decimals, F.lit(False))
+        same &= equal
+    return joined.agg(F.count_if(~same).alias("bad"))
+
+
+def verify_readback(expected: DataFrame, written: DataFrame, keys: list[str] | None = None,
+                    decimals: int = 6) -> DataFrame:
     """Compare a written result with what it should be: columns, row count and every value.
 
-    Fractional numbers may differ within the tolerances, everything else must be equal.
+    Fractional numbers may differ by one in the last of ``decimals``, however large they are; everything else must be
+    equal. Rows are matched by ``keys``, repeats of a key one to one. Without keys the tables are compared as
+    multisets, with fractional numbers rounded, and the failures are the rows that one has more often than the other.
 
-    Returns one finding per check (columns, rows, values) with a status and
-    the number of offending items; values are compared by a full outer join
-    on ``keys``.
+    Returns one finding per check (columns, rows, values) with a status and the number of offending items.
     """
     cols_ok = [f.name for f in expected.schema.fields] == [f.name for f in written.schema.fields]
     col_diff = sorted(set(expected.columns) ^ set(written.columns))
     counts = attach_one_row(expected.agg(F.count("*").alias("n_expected")),
                             written.agg(F.count("*").alias("n_written")))
-    common = [c for c in expected.columns if c in written.columns and c not in keys]
-    e = expected.select(*keys, *[F.col(c).alias(f"e_{c}") for c in common]).withColumn("_e", F.lit(True))
-    w = written.select(*keys, *[F.col(c).alias(f"w_{c}") for c in common]).withColumn("_w", F.lit(True))
-    j = e.join(w, [e[k].eqNullSafe(w[k]) for k in keys], "full")
-    numeric = {f.name for f in expected.schema.fields
-               if isinstance(f.dataType, (T.DoubleType, T.FloatType, T.DecimalType))}
-    diffs = []
-    for c in common:
-        a, b = F.col(f"e_{c}"), F.col(f"w_{c}")
-        if c in numeric:
-            a, b = a.cast("double"), b.cast("double")
-            same = (a.isNull() & b.isNull()) | (F.abs(a - b) <= F.lit(abs_tol) + F.lit(rel_tol) * F.abs(a))
-        else:
-            same = a.eqNullSafe(b)
-        diffs.append(~F.coalesce(same, F.lit(False)))
-    unmatched = F.col("_e").isNull() | F.col("_w").isNull()
-    bad_row = reduce(lambda x, y: x | y, diffs, unmatched)
-    values = j.agg(F.count_if(bad_row).alias("bad"))
-    out = attach_one_row(counts, values)
-    rows = F.array(
-        F.struct(F.lit("columns").alias("check_id"), F.lit(0 if cols_ok else max(1, len(col_diff))).cast(
-            "bigint").alias("failures"), F.lit(",".join(col_diff)).alias("detail")),
-        F.struct(F.lit("rows").alias("check_id"), (F.col("n_expected") != F.col("n_written")).cast("bigint").alias(
-            "failures"), F.concat_ws(" vs ", F.col("n_expected").cast("string"), F.col("n_written").cast("string"))
-            .alias("detail")),
-        F.struct(F.lit("values").alias("check_id"), F.col("bad").cast("bigint").alias("failures"),
-                 F.lit(f"abs {abs_tol}, rel {rel_tol}").alias("detail")),
-    )
-    res = out.select(F.explode(rows).alias("r")).select("r.*")
-    return res.select("check_id", F.when(F.col("failures") == 0, F.lit("passed")).otherwise(F.lit("failed"))
-                      .alias("status"), "failures", "detail")
+    if keys:
+        values = _differing_rows(expected, written, keys, decimals)
+    else:
+        common = [c for c in expected.columns if c in written.columns]
+        values = count_changes(expected.select(*common), written.select(*common), decimals).agg(
+            F.coalesce(F.sum(F.abs("change")), F.lit(0)).alias("bad"))
+    checks = F.array(*[F.struct(F.lit(check).alias("check_id"), failures.cast("bigint").alias("failures"),
+                                detail.alias("detail")) for check, failures, detail in (
+        ("columns", F.lit(0 if cols_ok else max(1, len(col_diff))), F.lit(",".join(col_diff))),
+        ("rows", (F.col("n_expected") != F.col("n_written")).cast("int"),
+         F.concat_ws(" vs ", F.col("n_expected").cast("string"), F.col("n_written").cast("string"))),
+        ("values", F.col("bad"), F.lit(f"to {decimals} decimals")))])
+    found = attach_one_row(counts, values).select(F.explode(checks).alias("r")).select("r.*")
+    return found.select("check_id", F.when(F.col("failures") == 0, F.lit("passed")).otherwise(F.lit("failed"))
+                        .alias("status"), "failures", "detail")
