@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -171,3 +175,40 @@ def traffic_type(col="channel_l1") -> Column:
     """Free, paid or other acquisition from the first channel label."""
     c = _c(col)
     return F.when(c.isin("organic", "referral"), "free").when(c == "paid_ads", "paid").otherwise("other")
+
+
+@dataclass(frozen=True)
+class ProductRule:
+    """Which order lines belong to a product class, and on which days the rule holds.
+
+    Conditions and days left unset hold for every line. ``price`` is a range of list prices without its upper end;
+    ``since`` and ``until`` are the first and the last day.
+    """
+
+    product_class: str
+    strategy_type: str | None = None
+    category_l1: str | None = None
+    price: tuple[float, float] | None = None
+    since: dt.date | None = None
+    until: dt.date | None = None
+
+    def holds(self, day: Column) -> Column:
+        checks = [F.col(name) == value for name in ("strategy_type", "category_l1")
+                  if (value := getattr(self, name)) is not None]
+        if self.price:
+            checks += [F.col("list_price") >= self.price[0], F.col("list_price") < self.price[1]]
+        checks += [day >= F.lit(self.since)] if self.since else []
+        checks += [day <= F.lit(self.until)] if self.until else []
+        return F.coalesce(reduce(lambda a, b: a & b, checks, F.lit(True)), F.lit(False))
+
+
+# Products that lead in to a bundle. In 2025 a course listed at 198 was sold for that purpose.
+LEAD_IN_RULES = (
+    ProductRule("reservoir", strategy_type="reservoir"),
+    ProductRule("p198", price=(198, 199), since=dt.date(2025, 1, 1), until=dt.date(2025, 12, 31)),
+)
+
+
+def product_class_on(day: Column, rules: tuple[ProductRule, ...]) -> Column:
+    """Class of an order line by the first of ``rules`` that holds for it on its own ``day``; null if none does."""
+    return F.coalesce(*[F.when(rule.holds(day), F.lit(rule.product_class)) for rule in rules])

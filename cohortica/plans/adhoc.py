@@ -89,9 +89,13 @@ def verify_readback_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metric_dictionary_job(spark: SparkSession, root: str) -> DataFrame:
-    """The metric dictionary of the review modules, with the rows each metric has over the tables."""
+    """The metric dictionary of the review modules as valid when the values were saved, with each metric's rows."""
     from cohortica.plans.review.catalog import metric_dictionary
+    from cohortica.plans.review.history import publish_definitions, with_definitions
     from cohortica.plans.review.pack import saved_rows, saved_run
 
-    observed = saved_rows(spark, saved_run(spark, root)).groupBy("module", "metric").agg(F.count("*").cast("bigint").alias("observed_rows"))
-    return metric_dictionary(spark).join(observed, ["module", "metric"], "inner")
+    observed = saved_rows(spark, saved_run(spark, root)).groupBy("module", "metric", "updated_at").agg(
+        F.count("*").alias("observed_rows"))
+    target = _run_folder(spark, "metric_dictionary")
+    publish_definitions(metric_dictionary(spark), target, observed.agg(F.min("updated_at")).first()[0])
+    return with_definitions(observed, target)

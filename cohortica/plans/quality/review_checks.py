@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortica.config import SUMMER_2026, CampaignRequest
+from cohortica.functions.labels import LAYERS
 from cohortica.operators.joins import attach_one_row
 from cohortica.plans import kpi
 from cohortica.plans.review import active_efficiency, cohort_conversion, overview, segments
@@ -153,7 +154,7 @@ def check_destination_overlap(dest: DataFrame) -> DataFrame:
 
 def check_dimension_sum(seg: DataFrame, eff: DataFrame, metrics=("active_users", "payers", "paid_amount")) -> DataFrame:
     """Parent layers, and stages, of the segment module add up to the activity efficiency totals."""
-    parents = F.col("layer").isin("new", "old_unpaid", "renewal", "high_value", "unmapped")
+    parents = F.col("layer").isin(*LAYERS)
     cut = F.when((F.col("dimension") == "layer") & parents, F.lit("layer")).when(
         F.col("dimension") == "stage", F.lit("stage"))
     sums = seg.withColumn("_cut", cut).where(F.col("_cut").isNotNull()).groupBy("period", "channel", "_cut").agg(
@@ -208,14 +209,14 @@ RATIO_METRICS = {
     "upgrade_rate", "bundle_conversion", "bundle_aov", "bundle_arpu", "order_share", "buyer_share", "revenue_share",
     "bundle_rate", "claim_rate", "connect_rate", "claim_buy_rate", "claim_aov", "claim_arpu", "connect_buy_rate",
     "connect_aov", "connect_arpu", "call_buy_rate", "call_aov", "call_arpu", "attainment", "time_progress",
-    "progress_gap", "messenger_add_rate", "active_upgrade_rate", "inactive_upgrade_rate",
+    "progress_gap", "messenger_add_rate", "active_upgrade_rate", "inactive_upgrade_rate", "tail_revenue_share",
 }
-GAP_METRICS = {"gap", "progress_gap"}
+GAP_METRICS = {"gap", "progress_gap", "non_service_revenue"}
 BOUNDED_METRICS = {
     "conversion", "active_share", "payer_share", "amount_share", "tail_rate", "conversion_rate", "upgrade_rate",
     "bundle_conversion", "order_share", "buyer_share", "revenue_share", "bundle_rate", "claim_rate", "connect_rate",
     "claim_buy_rate", "connect_buy_rate", "call_buy_rate", "time_progress", "active_upgrade_rate",
-    "inactive_upgrade_rate",
+    "inactive_upgrade_rate", "tail_revenue_share",
 }
 # Metrics counting people: channels may overlap, so total need not equal app + sales.
 PEOPLE_METRICS = {
@@ -226,7 +227,8 @@ PEOPLE_METRICS = {
 }
 # Money and order metrics of modules whose channels are exclusive.
 ADDITIVE_METRICS = {"revenue", "orders", "source_orders", "source_amount", "tail_orders", "tail_revenue",
-                    "converted_revenue", "upgrade_revenue", "converted_orders", "p498_revenue", "other_revenue"}
+                    "converted_revenue", "upgrade_revenue", "converted_orders", "p498_revenue", "other_revenue",
+                    "service_revenue", "business_revenue"}
 
 # Formulas recomputed from their operands: (module, ratio, numerator, denominator).
 FORMULAS = [
@@ -277,6 +279,7 @@ SHARES = [
     ("product_structure", "buyer_share", "buyers", "product_structure", "buyers"),
     ("product_structure", "revenue_share", "revenue", "product_structure", "revenue"),
     ("high_value", "revenue_share", "revenue", "overview", "revenue"),
+    ("deposit", "tail_revenue_share", "tail_revenue", "overview", "revenue"),
 ]
 
 
@@ -308,13 +311,13 @@ def check_formulas(paired: DataFrame) -> DataFrame:
 def check_shares(paired: DataFrame) -> DataFrame:
     """Recompute each share from its part and its whole and fail when it differs by more than the tolerance.
 
-    The whole is all channels for the shares of channels, all products for those of products, and the channel's own
-    total for those of segments.
+    The whole is all channels for the shares of channels and of the deposit tail, all products for those of products,
+    and the channel's own total for those of segments.
     """
     long = by_period(paired)
     names = paired.sparkSession.createDataFrame(
         SHARES, "module string, metric string, part string, whole_module string, whole string")
-    channel = F.when(F.col("module") == "active_efficiency", "total").otherwise(F.col("channel"))
+    channel = F.when(F.col("module").isin("active_efficiency", "deposit"), "total").otherwise(F.col("channel"))
     segment = (F.when(F.col("module") == "product_structure", F.regexp_replace("segment", "product=[^;]*", "product=all"))
                .when(F.col("whole_module") == "overview", "dimension=all").otherwise(""))
     shares = long.join(F.broadcast(names), ["module", "metric"]).withColumns(
@@ -411,15 +414,21 @@ def check_channel_unverifiable(paired: DataFrame) -> DataFrame:
 
 
 def check_stage_coverage(paired: DataFrame) -> DataFrame:
-    """Known-stage share of users per module, period, channel and stage cut; warns when some stage is unknown."""
-    long = by_period(paired).where(F.col("segment").startswith("dimension=stage")
-                                   & F.col("metric").isin("active_users", "pool_users"))
-    long = long.withColumn("_unknown", F.col("segment").rlike("(stage|value)=unknown"))
-    # Products overlap, so people are counted once per stage by the greatest product row.
-    per_stage = long.groupBy("module", "period", "channel", "metric", "segment", "_unknown").agg(
+    """Known-stage share of users per module, period, channel and cut by stage; warns when some stage is unknown.
+
+    Where layers are cut by stage as well, only parent layers count: their children are the same people.
+    """
+    key = F.col("segment")
+    cut, layer, stage, value = (F.regexp_extract(key, f"(?:^|;){name}=([^;]*)", 1)
+                                for name in ("dimension", "layer", "stage", "value"))
+    long = by_period(paired).where(cut.contains("stage") & F.col("metric").isin("active_users", "pool_users", "source_users")
+                                   & layer.isin("", "-", *LAYERS))
+    # Products overlap, so people are counted once per layer and stage by the greatest product row.
+    cells = long.groupBy("module", "period", "channel", "metric", F.concat(F.lit("dimension="), cut).alias("segment"),
+                         layer.alias("_layer"), F.when(stage == "", value).otherwise(stage).alias("_stage")).agg(
         F.max("value").alias("v"))
-    g = per_stage.groupBy("module", "period", "channel", "metric").agg(
-        F.sum("v").alias("_all"), F.sum(F.when(~F.col("_unknown"), F.col("v")).otherwise(0.0)).alias("_known"))
+    g = cells.groupBy("module", "period", "channel", "metric", "segment").agg(
+        F.sum("v").alias("_all"), F.sum(F.when(F.col("_stage") != "unknown", F.col("v")).otherwise(0.0)).alias("_known"))
     share = F.when(F.col("_all") > 0, F.col("_known") / F.col("_all"))
     return finding(g, "stage_coverage", actual=share, status=_status(share < 1, "warning"),
                    detail=F.lit("known-stage share"))
@@ -490,6 +499,7 @@ def metric_catalog(spark: SparkSession) -> DataFrame:
 # The metrics of a pre-sale cohort broken down by layer x stage.
 # Cohort metrics that both the whole cohort and its segments have.
 SHARED_COHORT_METRICS = ("source_users", "source_orders", "source_amount", "unconverted_users")
+RESERVOIR_COHORT_METRICS = ("source_users", "converted_users", "converted_revenue", "conversion_rate", "upgrade_rate")
 SEGMENT_COHORT_METRICS = [
     "source_users", "source_orders", "converted_users", "converted_orders", "source_amount", "converted_revenue",
     "conversion_rate", "unconverted_users", "p498_users", "bundle_users", "other_users", "p498_revenue",
@@ -498,8 +508,8 @@ SEGMENT_COHORT_METRICS = [
 
 # The metrics each module emits, in the order of its columns.
 CATALOG_METRICS = {
-    "overview": ["revenue", "orders", "buyers", "target", "achieved", "attainment", "gap", "time_progress",
-                 "progress_gap"],
+    "overview": ["revenue", "orders", "buyers", "service_revenue", "business_revenue", "non_service_revenue", "target",
+                 "achieved", "attainment", "gap", "time_progress", "progress_gap"],
     "active_efficiency": ["active_users", "payers", "paid_amount", "conversion", "aov", "arpu", "active_share",
                           "payer_share", "amount_share"],
     "user_segments": ["active_users", "payers", "paid_amount", "conversion", "aov", "arpu", "active_share",
@@ -508,10 +518,11 @@ CATALOG_METRICS = {
     "product_structure": ["orders", "buyers", "active_buyers", "active_users", "revenue", "order_share",
                           "buyer_share", "revenue_share", "conversion", "aov", "arpu"],
     "deposit": ["source_users", "source_orders", "source_amount", "tail_users", "tail_orders", "tail_revenue",
-                "tail_rate", "unconverted_users", *[m for m in SEGMENT_COHORT_METRICS if m not in SHARED_COHORT_METRICS]],
+                "tail_rate", "tail_revenue_share", "unconverted_users", *[m for m in SEGMENT_COHORT_METRICS if m not in SHARED_COHORT_METRICS]],
     "reservoir": ["source_users", "converted_users", "converted_revenue", "conversion_rate", "upgraded_users",
                   "upgrade_revenue", "upgrade_rate", "active_source_users", "inactive_source_users",
-                  "active_upgraded_users", "inactive_upgraded_users", "active_upgrade_rate", "inactive_upgrade_rate"],
+                  "active_upgraded_users", "inactive_upgraded_users", "active_upgrade_rate", "inactive_upgrade_rate",
+                  *[m for m in SEGMENT_COHORT_METRICS if m not in RESERVOIR_COHORT_METRICS]],
     "high_value": ["pool_users", "active_users", "buyers", "orders", "revenue", "conversion", "aov", "arpu",
                    "revenue_share", "bundle_buyers", "bundle_orders", "bundle_revenue", "bundle_rate"],
     "sales_funnel": ["active_users", "claimed_users", "called_users", "connected_users", "not_connected_users",
@@ -545,14 +556,19 @@ def check_splits(paired: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def check_stage_sums(paired: DataFrame) -> DataFrame:
-    """Active users, payers and amounts of all stages add up to those of the activity module."""
+def check_segment_sums(paired: DataFrame) -> DataFrame:
+    """Active users, payers and amounts of all stages, and of all parent layers, add up to the activity module's."""
     long = by_period(paired).where(F.col("metric").isin("active_users", "payers", "paid_amount"))
-    staged = (F.col("module") == "user_segments") & F.col("segment").startswith("dimension=stage")
-    sums = long.where(staged | (F.col("module") == "active_efficiency")).groupBy("period", "channel", "metric").agg(
-        F.sum(F.when(staged, F.col("value"))).alias("parts"), F.sum(F.when(~staged, F.col("value"))).alias("whole"))
-    return finding(sums.dropna(subset=["parts", "whole"]), "dimension_sum", module=F.lit("user_segments"),
-                   actual="parts", expected="whole", status=_status(F.abs(F.col("parts") - F.col("whole")) > TOLERANCE))
+    parent = F.regexp_extract("segment", ";layer=([^;]*)", 1).isin(*LAYERS)
+    cut = F.when(F.col("segment").startswith("dimension=stage;"), "dimension=stage").when(
+        F.col("segment").startswith("dimension=layer;") & parent, "dimension=layer")
+    keys = ["period", "channel", "metric"]
+    sums = long.where(F.col("module") == "user_segments").withColumn("segment", cut).where("segment IS NOT NULL").groupBy(
+        *keys, "segment").agg(F.sum("value").alias("parts"))
+    whole = long.where(F.col("module") == "active_efficiency").select(*keys, F.col("value").alias("whole"))
+    return finding(sums.join(whole, keys).dropna(subset=["parts", "whole"]), "dimension_sum",
+                   module=F.lit("user_segments"), actual="parts", expected="whole",
+                   status=_status(F.abs(F.col("parts") - F.col("whole")) > TOLERANCE))
 
 
 def check_sources_fresh(latest: DataFrame, req: CampaignRequest) -> DataFrame:
@@ -574,7 +590,7 @@ def review_findings(paired: DataFrame, statuses: DataFrame, req: CampaignRequest
             check_required(paired, statuses, metric_catalog(spark)), check_optional_source(paired),
             check_values(paired), check_unknown_layer(paired), check_channel_sums(paired),
             check_channel_unverifiable(paired), check_formulas(paired), check_shares(paired), check_formula_operands(paired),
-            check_zero_denominators(paired), check_stage_coverage(paired), check_splits(paired), check_stage_sums(paired),
+            check_zero_denominators(paired), check_stage_coverage(paired), check_splits(paired), check_segment_sums(paired),
         ]
     return reduce(DataFrame.unionByName, parts)
 

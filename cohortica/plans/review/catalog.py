@@ -12,6 +12,9 @@ METRIC_DEFINITIONS = {
     "revenue": "Sum of line amounts of valid orders",
     "orders": "Distinct valid orders",
     "buyers": "Distinct users with a valid order",
+    "service_revenue": "Line amounts credited to the channel's own service teams",
+    "business_revenue": "Revenue of the channel by attribution",
+    "non_service_revenue": "Business revenue minus service revenue; may be negative",
     "target": "Revenue target of the campaign",
     "achieved": "Current total revenue of the campaign",
     "attainment": "Achieved revenue over the target",
@@ -45,6 +48,7 @@ METRIC_DEFINITIONS = {
     "tail_orders": "Distinct tail orders",
     "tail_revenue": "Line amounts of tail orders",
     "tail_rate": "Tail users over source users",
+    "tail_revenue_share": "Tail revenue over the revenue of all channels",
     "unconverted_users": "Source users without a tail order",
     "converted_users": "Source users with any later valid campaign order",
     "converted_revenue": "Line amounts of conversion orders",

@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortica.config import CampaignRequest, Window
+from cohortica.functions.ratios import div_or_null
 from cohortica.plans.review import active_efficiency, cohort_conversion, high_value, overview, sales_funnel, segments
 from cohortica.session import ensure_checkpoint_dir
 from cohortica.sources.profiling import EVENT_TIME, event_ts
-from cohortica.sources.tables import Tables
+from cohortica.sources.tables import Tables, files_version
 
 
 @dataclass(frozen=True)
@@ -44,12 +45,13 @@ class Module:
 
 
 def _overview(t: Tables, req: CampaignRequest) -> list[DataFrame]:
-    """The overview per period and channel, and the current target attainment as its own block of metrics."""
+    """Business and service-team revenue per period and channel, and the current target attainment."""
     ov = overview.overview(t.order_lines, req)
     tgt = overview.target_attainment(ov, req)
     wide_target = tgt.select(F.lit("current").alias("period"), F.lit("total").alias("channel"),
                              F.lit("target").alias("dimension"), "*")
-    return [ov.withColumn("dimension", F.lit("all")), wide_target]
+    service = overview.service_revenue(t.order_lines, req).withColumn("dimension", F.lit("service"))
+    return [ov.withColumn("dimension", F.lit("all")), service, wide_target]
 
 
 def _whole_cohort(df: DataFrame) -> DataFrame:
@@ -58,8 +60,11 @@ def _whole_cohort(df: DataFrame) -> DataFrame:
 
 
 def _deposit(t: Tables, req: CampaignRequest) -> list[DataFrame]:
-    """The deposit cohort's conversion as a whole, and by layer and stage."""
-    return [_whole_cohort(cohort_conversion.deposit_conversion(t.order_lines, req)),
+    """The deposit cohort's conversion as a whole, with its part of all revenue, and by layer and stage."""
+    total = overview.overview(t.order_lines, req).where("channel = 'total'").select("period", F.col("revenue").alias("_all"))
+    whole = cohort_conversion.deposit_conversion(t.order_lines, req).join(total, "period", "left").withColumn(
+        "tail_revenue_share", div_or_null("tail_revenue", "_all")).drop("_all")
+    return [_whole_cohort(whole),
             cohort_conversion.cohort_segments(t.order_lines, t.activity_day, req, "deposit")]
 
 
@@ -183,7 +188,7 @@ def pair_periods_job(spark: SparkSession, root: str) -> DataFrame:
 SECTIONS = [
     ("headline", lambda: (F.col("module") == "overview") & (F.col("channel") == "total")),
     ("channel_mix", lambda: F.col("module").isin("overview", "active_efficiency")),
-    ("stages", lambda: F.col("segment").startswith("dimension=stage")),
+    ("stages", lambda: (F.col("module") == "user_segments") & F.col("segment").rlike("^dimension=[^;]*stage")),
     ("audience", lambda: F.col("module") == "user_segments"),
     ("products", lambda: F.col("module") == "product_structure"),
     ("presale_cohorts", lambda: F.col("module").isin("deposit", "reservoir")),
@@ -224,7 +229,7 @@ METRIC_VERSION = "1"
 ACTIVITY_COLUMNS = ("day", "user_id", "channel_attr", "paid_amount", "grade_name", "pay_status_day",
                     "strategy_tag_month")
 LINE_COLUMNS = ("line_id", "order_id", "user_id", "channel_attr", "paid_time", "line_amount", "list_price",
-                "is_test_user", "strategy_type", "category_l1", "category_l2")
+                "is_test_user", "strategy_type", "category_l1", "category_l2", "team_names")
 
 
 def _window_text(w: Window | None) -> str | None:
@@ -351,15 +356,17 @@ def saved_rows(spark: SparkSession, snapshot: str) -> DataFrame:
     return spark.read.parquet(f"{snapshot}/modules/*")
 
 
-_RUNS: dict[tuple[str, str], str] = {}
+_RUNS: dict[tuple[str, str, str], str] = {}
 
 
 def saved_run(spark: SparkSession, root: str) -> str:
-    """The snapshot of this application's review run over ``root``; the first caller starts it.
+    """The snapshot of this application's review run over the files now under ``root``; the first caller starts it.
 
     Jobs that only read a run's rows (checks, sections, dictionary) share one run instead of each making their own.
+    Once a source table has new or other files, the next caller starts a new run.
     """
-    key = (spark.sparkContext.applicationId, root)
+    sources = sorted({source for module in MODULES.values() for source in module.sources})
+    key = (spark.sparkContext.applicationId, root, files_version(spark, root, sources))
     if key not in _RUNS:
         _RUNS[key] = run_campaign_review(spark, Tables(spark, root), REVIEW_REQUEST)[1]
     return _RUNS[key]

@@ -8,6 +8,7 @@ the scan as ``ReadSchema`` and ``PushedFilters``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortica.schemas import DECLARED, check_schema
 
@@ -19,6 +20,14 @@ def read_table(spark: SparkSession, root: str, name: str, check: bool = True) ->
     return df
 
 
+def files_version(spark: SparkSession, root: str, names: list[str]) -> str:
+    """A text that changes when a file of the named tables is added, replaced or removed; no file is opened."""
+    files = spark.read.format("binaryFile").options(recursiveFileLookup=True).load(
+        [f"{root.rstrip('/')}/{name}.parquet" for name in names])
+    found = files.agg(F.count("*"), F.expr("bit_xor(xxhash64(path, modificationTime, length))")).first()
+    return f"{found[0]}-{found[1]}"
+
+
 class Tables:
     """Lazy access to the raw tables under one root, e.g. ``Tables(spark, root).order_lines``."""
 

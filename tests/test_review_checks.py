@@ -76,14 +76,42 @@ def test_shares_are_recomputed_from_the_row_that_holds_their_whole(spark):
 
 
 def test_stage_coverage_matches_brute_force(paired):
-    rows = {(r.module, r.period, r.channel): r.actual for r in rc.check_stage_coverage(paired).collect()}
-    pdf = rc.by_period(paired).where(F.col("segment").startswith("dimension=stage")
-                                     & (F.col("metric") == "active_users")).toPandas()
-    for (module, period, channel), g in pdf.groupby(["module", "period", "channel"]):
+    rows = {(r.module, r.period, r.channel, r.metric, r.segment): r.actual for r in rc.check_stage_coverage(paired).collect()}
+    pdf = rc.by_period(paired).where("metric IN ('active_users', 'source_users')").toPandas()
+    pdf = pdf[pdf.segment.str.contains("^dimension=(?:layer_x_)?stage")
+              & pdf.segment.str.contains("layer=(?:-|new|old_unpaid|renewal|high_value|unmapped);")]
+    compared = set()
+    for (module, period, channel, metric, cut), g in pdf.groupby(
+            ["module", "period", "channel", "metric", pdf.segment.str.extract("^([^;]*)", expand=False)]):
         total = g.value.sum()
         known = g[~g.segment.str.contains("stage=unknown")].value.sum()
         if total > 0:
-            assert abs(rows[(module, period, channel)] - known / total) < 1e-9
+            assert abs(rows[(module, period, channel, metric, cut)] - known / total) < 1e-9
+            compared.add((module, cut))
+    assert {("deposit", "dimension=layer_x_stage"), ("user_segments", "dimension=stage"),
+            ("sales_funnel", "dimension=stage")} <= compared
+
+
+def test_faults_in_sums_over_layers_and_stages_are_found(paired):
+    assert {r.status for r in rc.check_segment_sums(paired).collect()} == {"passed"}
+    # made-up fault: one parent layer gains a user
+    off = ((F.col("module") == "user_segments") & F.col("segment").startswith("dimension=layer;layer=renewal;")
+           & (F.col("metric") == "payers") & (F.col("channel") == "app"))
+    broken = paired.withColumn("current_value", F.col("current_value") + F.when(off, 1).otherwise(0))
+    failed = rc.check_segment_sums(broken).where("status = 'failed'").collect()
+    assert [(r.period, r.channel, r.segment, r.metric) for r in failed] == [("current", "app", "dimension=layer", "payers")]
+
+
+def test_review_has_service_revenue_and_the_tails_part_of_all_revenue(paired):
+    values = {(r.module, r.channel, r.metric): r.current_value for r in paired.where(
+        "segment IN ('dimension=all', 'dimension=service') OR segment LIKE 'dimension=all;layer=-%'").collect()}
+    for channel in ("app", "sales", "total"):
+        assert values["overview", channel, "service_revenue"] + values["overview", channel, "non_service_revenue"] == (
+            pytest.approx(values["overview", channel, "revenue"]))
+        assert values["deposit", channel, "tail_revenue_share"] == pytest.approx(
+            values["deposit", channel, "tail_revenue"] / values["overview", "total", "revenue"])
+    shares = rc.check_shares(paired).where("module = 'deposit' AND metric = 'tail_revenue_share'")
+    assert {r.status for r in shares.collect()} == {"passed"}
 
 
 def test_dimension_sum_passes_and_catches_a_fault(spark, root):
@@ -115,6 +143,8 @@ def test_every_paired_row_has_one_section(paired):
     assert routed.where(F.col("section").isNull()).count() == 0
     heads = routed.where(F.col("section") == "headline").select("module", "channel").distinct().collect()
     assert {(r.module, r.channel) for r in heads} == {("overview", "total")}
+    staged = routed.where("section = 'stages'").selectExpr("module", "split(segment, ';')[0] AS cut").distinct().collect()
+    assert {tuple(r) for r in staged} == {("user_segments", "dimension=stage"), ("user_segments", "dimension=layer_x_stage")}
 
 
 def test_metric_dictionary_covers_the_catalog(spark, root):
