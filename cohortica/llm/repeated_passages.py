@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from cohortica.sources.tables import read_table
 ANCHOR = 32  # bytes of an anchor, a power of two
 BLOCK = 32  # windows of a block, as many as bits of its result
 SEGMENT = 1 << 20  # bytes of a text that are worked on at once
-FILTER_BITS = 27  # positions of the filter that tells repeated anchors: 16 MB for any corpus
+FILTER_BITS = (27, 30)  # least and most positions of the filters of repeated hashes, as powers of two: 16 to 128 MB
 HOT_CORE = 2_000  # different blocks of one core from which windows are counted instead of sorted
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -68,24 +69,41 @@ def segments(text: bytes, length: int) -> Iterator[tuple[int, np.ndarray]]:
         yield start, data[start:start + SEGMENT + length - 1]
 
 
-def anchor_counts(texts: DataFrame, length: int) -> DataFrame:
-    """``anchor`` (hash) and ``n``, its number of places."""
+def different_texts(batch: pa.RecordBatch, copied: np.ndarray) -> Iterator[tuple[int, bytes, int]]:
+    """Place, text and copies of each text in a batch of ``row``, ``text``, ``file`` and ``copies``.
+
+    Texts in the filter ``copied`` are passed over unless their copies are known: they come again, each different one
+    once.
+    """
+    for i, (text, copies) in enumerate(zip(batch.column(1).to_pylist(), batch.column(3).to_pylist(), strict=True)):
+        if copies or not in_filter(copied, np.array([xxhash.xxh64_intdigest(text, 42)], np.uint64))[0]:
+            yield i, text, copies or 1
+
+
+def anchor_counts(texts: DataFrame, copied: Broadcast, length: int) -> DataFrame:
+    """``hash`` of each anchor and ``n``, its number of places in different texts."""
 
     def count(batches):
         for some in slices(batches):
-            found = [anchors(part, length)[3] for text in some.column(1).to_pylist() for _, part in segments(text, length)]
+            found = [anchors(part, length)[3] for _, text, _ in different_texts(some, copied.value)
+                     for _, part in segments(text, length)]
             values, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], ["anchor", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], ["hash", "n"])
+
+    return texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
-    return texts.mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
 
+def filter_positions(hashes: DataFrame) -> int:
+    """Positions of a filter of as many hashes: 16 for each, within the limits that are set above."""
+    return 1 << min(max(FILTER_BITS), max(min(FILTER_BITS), (16 * hashes.count()).bit_length()))
 
-def anchor_filter(repeated: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with the place of every hash in ``repeated``."""
-    place = F.pmod("anchor", F.lit(1 << FILTER_BITS))
-    rows = repeated.select(place.alias("p")).groupBy(F.bitmap_bucket_number("p").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits"), F.min("p").alias("p"))
-    bits = np.zeros((1 << FILTER_BITS) // 8 + 4096, np.uint8)
+
+def hash_filter(hashes: DataFrame, positions: int) -> np.ndarray:
+    """A bitmap with the position of every ``hash``."""
+    place = F.pmod("hash", F.lit(positions))
+    rows = hashes.select(place.alias("p")).groupBy(F.bitmap_bucket_number("p").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits"))
+    bits = np.zeros(positions // 8 + 4096, np.uint8)
     for row in rows.toLocalIterator():
         # A bucket holds 2 ** 15 positions and starts with the position of bit 0.
         bits[row.bucket * 4096:row.bucket * 4096 + 4096] = np.frombuffer(row.bits, np.uint8)
@@ -94,7 +112,7 @@ def anchor_filter(repeated: DataFrame) -> np.ndarray:
 
 def in_filter(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which hashes may be in the filter. Position p lies in bucket 1 + (p - 1) / 2 ** 15, at bit (p - 1) mod 2 ** 15."""
-    p = (hashes.view(np.int64) % (1 << FILTER_BITS))
+    p = hashes.view(np.int64) % (8 * (len(bits) - 4096))
     bucket, bit = np.where(p > 0, 1 + (p - 1) // 32768, 0), np.where(p > 0, (p - 1) % 32768, 0)
     return (bits[bucket * 4096 + bit // 8] >> (bit % 8).astype(np.uint8)) & 1 > 0
 
@@ -185,40 +203,58 @@ def counted_windows(distinct: DataFrame) -> DataFrame:
         F.expr("bit_or(shiftleft(1L, start))").alias("repeated"))
 
 
-def repeated_spans(documents: DataFrame, folder: str, length: int) -> DataFrame:
+def one_of_each(data: DataFrame, texts: DataFrame, folder: str) -> tuple[np.ndarray, DataFrame]:
+    """The filter of texts that may have copies, and those it holds, each different one once with its ``copies``.
+
+    ``texts`` has the ``file``, ``row``, ``digest`` and ``hash`` of every text of ``data``. Only the texts that are
+    returned are shuffled; all others pass the filter and are worked on where they lie.
+    """
+    repeated = written(texts.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), f"{folder}/hashes")
+    positions = filter_positions(repeated)
+    position = F.pmod("hash", F.lit(positions)).alias("position")
+    firsts = texts.select("*", position).join(repeated.select(position).distinct(), "position", "left_semi").groupBy(
+        "digest").agg(F.min(F.struct("file", "row")).alias("first"), F.count("*").alias("copies"))
+    return hash_filter(repeated, positions), texts_of(data, firsts.select("first.*", "copies"))
+
+
+def repeated_spans(data: DataFrame, texts: DataFrame, folder: str, length: int) -> DataFrame:
     """``file``, ``row`` and ``starts`` (windows as start and bits) of each document with repeated windows.
 
-    ``documents`` has ``file``, ``row`` and the ``text`` as bytes.
+    ``data`` has ``file``, ``row`` and the ``text`` as bytes, and ``texts`` their digests. Texts with copies are left
+    out of the result, since all of their windows are repeated; they are listed once and count as often as they occur.
     """
-    context = documents.sparkSession.sparkContext
-    texts = documents.select("row", "text")
-    bits = context.broadcast(anchor_filter(anchor_counts(texts, length).where("n > 1")))
+    context = data.sparkSession.sparkContext
+    filter_, once = one_of_each(data, texts, folder)
+    copied = context.broadcast(filter_)
+    columns = ["row", "text", "file", "copies"]
+    listed = data.withColumn("copies", F.lit(0).cast("long")).select(columns).union(
+        written(once.select(columns), f"{folder}/once"))
+    repeated = written(anchor_counts(listed, copied, length).where("n > 1").select("hash"), f"{folder}/anchors")
+    bits = context.broadcast(hash_filter(repeated, filter_positions(repeated)))
 
     def find(batches):
         for some in slices(batches):
-            rows: list[tuple] = []
-            for i, text in enumerate(some.column(1).to_pylist()):
-                for offset, part in segments(text, length):
-                    rows += [(i, offset + start, *others) for start, *others in blocks(part, length, bits.value)]
+            rows = [(i, copies, offset + start, *others) for i, text, copies in different_texts(some, copied.value)
+                    for offset, part in segments(text, length) for start, *others in blocks(part, length, bits.value)]
             if rows:
                 at, *columns = zip(*rows, strict=True)
-                kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
+                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [some.column(0).take(pa.array(at)), some.column(2).take(pa.array(at)),
                      *(pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True))],
-                    ["row", "file", "start", "valid", "core", "around"])
-
-    found = written(documents.select("row", "text", "file").mapInArrow(
-        find, "row long, file string, start long, valid long, core binary, around binary"), f"{folder}/blocks")
-    distinct = written(found.groupBy("core", "around", "valid").agg(F.count("*").alias("n")), f"{folder}/distinct")
-    cores = distinct.groupBy("core").agg(F.count("*").alias("different"), F.sum("n").alias("all")).where("all > 1")
-    cores = written(cores, f"{folder}/cores")
-    hot = cores.where(F.col("different") > HOT_CORE).select("core")
-    cold = cores.where(F.col("different") <= HOT_CORE).select("core")
-    repeated = sorted_cores(distinct.join(cold, "core", "left_semi")).unionByName(
+                    ["row", "file", "copies", "start", "valid", "core", "around"])
+
+    found = written(listed.mapInArrow(
+        find, "row long, file string, copies long, start long, valid long, core binary, around binary"), f"{folder}/blocks")
+    distinct = written(found.groupBy("core", "around", "valid").agg(F.sum("copies").alias("n")), f"{folder}/distinct")
+    hot = written(distinct.groupBy("core").agg(F.count("*").alias("different")).where(
+        F.col("different") > HOT_CORE).select("core"), f"{folder}/hot")
+    repeated = sorted_cores(distinct.join(hot, "core", "left_anti")).unionByName(
         counted_windows(distinct.join(hot, "core", "left_semi")))
-    repeated = written(repeated, f"{folder}/repeated")
-    return found.join(repeated, ["core", "around", "valid"]).groupBy("file", "row").agg(
+    # A digest of the block is a shorter key than the block.
+    block = F.unhex(F.md5(F.concat("core", "around", F.col("valid").cast("string").cast("binary")))).alias("block")
+    repeated = written(repeated.select(block, "repeated"), f"{folder}/repeated")
+    return found.where("copies = 1").select("file", "row", "start", block).join(repeated, "block").groupBy("file", "row").agg(
         F.collect_list(F.struct("start", "repeated")).alias("starts"))
 
 
@@ -240,7 +276,10 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     folder = run_folder(docs.sparkSession, "repeated_passages")
     documents = located(docs, folder)
     data = documents.withColumn("text", F.col("text").cast("binary"))
-    found = written(repeated_spans(data.select("file", "row", "text"), folder, length), f"{folder}/spans")
+    texts = written(data.select("doc_id", "file", "row", F.length("text").cast("long").alias("n_bytes"),
+                                F.sha2("text", 256).alias("digest"), F.xxhash64("text").alias("hash")), f"{folder}/texts")
+    long_enough = texts.where(F.col("n_bytes") >= length).select("file", "row", "digest", "hash")
+    found = written(repeated_spans(data.select("file", "row", "text"), long_enough, folder, length), f"{folder}/spans")
 
     def remove(batches):
         for some in slices(batches):
@@ -257,11 +296,11 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     cut = texts_of(data, found).select("row", "text", "file", "starts").mapInArrow(
         remove, "row long, file string, spans array<struct<start: long, end: long>>, kept_sha256 string")
-    whole = data.select("doc_id", "file", "row", F.length("text").cast("long").alias("n_bytes"),
-                        F.sha2("text", 256).alias("whole_sha256"))
-    return whole.join(cut, ["file", "row"], "left").select(
-        "doc_id", "n_bytes", F.coalesce("spans", F.array().cast("array<struct<start: long, end: long>>")).alias("spans"),
-        F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"))
+    copied = long_enough.groupBy("digest").agg(F.count("*").alias("copies")).where("copies > 1")
+    whole = F.when(F.col("copies") > 1, F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end"))))
+    return texts.join(copied, "digest", "left").join(cut, ["file", "row"], "left").select(
+        "doc_id", "n_bytes", F.coalesce(whole, "spans", F.array().cast("array<struct<start: long, end: long>>")).alias("spans"),
+        F.when(F.col("copies") > 1, F.sha2(F.lit(b""), 256)).otherwise(F.coalesce("kept_sha256", "digest")).alias("kept_sha256"))
 
 
 def _sha256(parts: Iterator[bytes]) -> str:
