@@ -99,8 +99,9 @@ def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -
     bodies = written(texts_of(documents, hits).withColumn("body", without_white_space(F.col("text"))).drop("text"),
                      f"{folder}/hits")
     stays = bodies.where("kept").select("digest", F.col("body").alias("kept_body"))
-    clashes = bodies.where("NOT kept").join(stays, "digest").where("body != kept_body").select("digest").distinct()
-    clashes = written(clashes, f"{folder}/clashes")
+    # Written before it is made distinct: a digest with very many rows can then be split over tasks in the join.
+    clashes = bodies.where("NOT kept").join(stays, "digest").where("body != kept_body").select("digest")
+    clashes = written(clashes, f"{folder}/clashes").distinct()
     result = rows.select("doc_id", F.negative("keep.minus_id").alias("keep_id"), "group_size", "kept", "digest", "file",
                          "row")
     if clashes.isEmpty():

@@ -59,10 +59,14 @@ def by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """``source``, ``target`` and ``n``: links between different hosts; a link without a host stays on its own."""
+    """``source``, ``target`` and ``n``: links between different hosts.
+
+    A link leads to another host only if it starts with a scheme or ``//``. An address further on, as in
+    ``/go?to=http://...``, is a part of a link within the host.
+    """
     links = pages.select(host_of(F.col("url")).alias("source"),
                          F.explode(F.regexp_extract_all("html", F.lit(HREF), 1)).alias("href"))
-    target = F.when(F.col("href").startswith("//"), host_of(F.concat(F.lit(":"), "href"))).otherwise(host_of(F.col("href")))
+    target = F.translate(F.regexp_extract("href", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1), UPPER, LOWER)
     return links.select("source", target.alias("target")).where(
         "source != '' AND target != '' AND source != target").groupBy("source", "target").agg(F.count("*").alias("n"))
 
@@ -71,8 +75,9 @@ def spread(links: DataFrame, seeds: DataFrame, folder: str, damping: float = 0.8
     """``host``, ``trust`` and ``distrust``, from ``seeds`` with the same columns.
 
     Each round passes ``damping`` of the ranks on, in proportion to the number of links, and the rest restarts at
-    the seeds. Rounds end when they change all ranks together by less than ``close``. Ranks are summed per host
-    before they are shuffled, so a host that many others link to is no burden.
+    the seeds. All seeds together have a rank of 1, so rounds end when they change less than the part ``close`` of all
+    ranks, on a web of any size. Ranks are summed per host before they are shuffled, so a host that many others link
+    to is no burden.
     """
     onward = links.select("source", "target", "n", F.lit("trust").alias("kind"))
     against = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "n",
@@ -83,6 +88,7 @@ def spread(links: DataFrame, seeds: DataFrame, folder: str, damping: float = 0.8
         "source", "kind", "target", (damping * F.col("n") / F.col("total")).alias("share")), f"{folder}/shares")
     kinds = F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "rank")
     start = written(seeds.select("host", kinds).where("rank > 0"), f"{folder}/seeds")
+    start = start.withColumn("rank", F.col("rank") / (start.agg(F.sum("rank")).head()[0] or 1.0))
     restart = start.withColumn("rank", F.col("rank") * (1 - damping))
     ranks, change = start, 1.0
     for number in itertools.count():

@@ -152,8 +152,11 @@ def fit(lines: Lines, labels: np.ndarray, steps: int = 150) -> LineModel:
     return LineModel(model.weights, model.joint, (float(scale[0]), float(scale[1])))
 
 
-def labelled_lines(texts: DataFrame) -> tuple[Lines, np.ndarray]:
-    """The looks of all lines of ``texts``, worked out where the texts are; only these numbers reach the driver."""
+def labelled_lines(texts: DataFrame, most_lines: int) -> tuple[Lines, np.ndarray]:
+    """The looks of at most ``most_lines`` lines of ``texts``, whole documents in the order of their ids' hashes.
+
+    They are worked out where the texts are; only these numbers reach the driver.
+    """
 
     def look(batches) -> Iterator[pa.RecordBatch]:
         for some in slices(batches):
@@ -165,7 +168,15 @@ def labelled_lines(texts: DataFrame) -> tuple[Lines, np.ndarray]:
                 [some.column(0), some.column(2), *(pa.array(c, pa.binary()) for c in zip(*parts, strict=True))],
                 ["doc_id", "label", "looks", "sizes"])
 
-    rows = sorted(map_texts(texts, look, "doc_id long, label int, looks binary, sizes binary").toLocalIterator())
+    found = map_texts(texts, look, "doc_id long, label int, looks binary, sizes binary")
+    rows, left = [], most_lines
+    for row in found.where(F.length("sizes") <= 8 * most_lines).orderBy(
+            F.xxhash64("doc_id"), "doc_id", "looks").toLocalIterator():
+        left -= len(row.sizes) // 8
+        if left < 0:
+            break
+        rows.append(row)
+    rows.sort()
     looks = np.frombuffer(b"".join(r.looks for r in rows), np.float32).reshape(-1, LOOKS).astype(float)
     return (Lines(looks, np.frombuffer(b"".join(r.sizes for r in rows), np.int64),
                   np.array([len(r.sizes) // 8 for r in rows], np.int64)), np.array([r.label for r in rows], np.int64))
@@ -175,15 +186,16 @@ def as_bytes(texts: DataFrame) -> DataFrame:
     return texts.withColumn("text", F.col("text").cast("binary"))
 
 
-def quality(docs: DataFrame, labels: DataFrame, usable: Column | None = None, most_labelled: int = 4_000) -> DataFrame:
+def quality(docs: DataFrame, labels: DataFrame, usable: Column | None = None, most_labelled: int = 4_000,
+            most_lines: int = 1_000_000) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every document; a higher score is likelier of good quality.
 
     The field is fitted on at most ``most_labelled`` documents of ``labels`` (``doc_id``, ``quality``) for which
-    ``usable`` holds. A null or empty text is one empty line; repeated rows score alike; without labels every
+    ``usable`` holds, and on at most ``most_lines`` lines of them, so the driver never holds more. A null or empty text is one empty line; repeated rows score alike; without labels every
     document scores one half.
     """
     usable = F.lit(True) if usable is None else usable
-    model = fit(*labelled_lines(as_bytes(labelled_texts(docs, labels, "quality", usable, most_labelled))))
+    model = fit(*labelled_lines(as_bytes(labelled_texts(docs, labels, "quality", usable, most_labelled)), most_lines))
 
     def score(batches):
         for some in slices(batches):

@@ -116,9 +116,13 @@ def mixing_plan(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget: f
 
 
 def copies() -> Column:
-    """How often the mix takes a document with ``hash`` and ``size``, by the rule of its source beside it."""
+    """How often the mix takes a document with ``hash`` and ``size``, by the rule of its source beside it.
+
+    A source whose whole target is met by taking all of it has no extra copies, not even of empty documents.
+    """
+    rest = F.col("target") > F.col("whole") * F.col("source_size")
     extra = (F.col("hash") < F.col("below")) | (F.col("size") <= F.col("small")) & (F.col("hash") < F.col("small_below"))
-    return (F.col("whole") + extra.cast("int")).cast("int")
+    return (F.col("whole") + (rest & extra).cast("int")).cast("int")
 
 
 def mix(docs: DataFrame, **parameters) -> DataFrame:

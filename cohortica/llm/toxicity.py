@@ -11,7 +11,6 @@ from __future__ import annotations
 import functools
 import itertools
 import math
-import operator
 import re
 from collections.abc import Iterable
 
@@ -38,7 +37,6 @@ SYMBOLS = 28
 LEAVE_OUT = math.log(0.0001)
 SUBSTITUTE = math.log(0.3)
 REPEAT = math.log(0.1)
-HOPELESS = 12.0  # a path so much less likely than the best one is given up
 PREFIXES = (4, 5, 6)
 TOXIC_FROM = 0.3  # misses fewer toxic documents than 0.5 and drops no more clean ones
 CACHED_WORDS = 200_000
@@ -98,6 +96,8 @@ def readings(c: str) -> tuple[dict[str, tuple[int, float]], float | None]:
 def restore(text: str, model: list[float]) -> str:
     """The likeliest words behind ``text`` (lower case), in letters a-z and others as they are, with spaces between.
 
+    The best path to every state is kept, so no reading is lost.
+
     Whatever is no letter, white space too, either joins the letters beside it or ends a word.
     """
     paths: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}  # by the codes of the last three characters
@@ -119,9 +119,6 @@ def restore(text: str, model: list[float]) -> str:
                     now %= SYMBOLS**3
                     if now not in following or total > following[now][0]:
                         following[now] = (total, path)
-            if len(following) > 8:
-                least = max(following.values(), key=operator.itemgetter(0))[0] - HOPELESS
-                following = {state: path for state, path in following.items() if path[0] > least}
             paths = following
     trail = max((score + model[state * SYMBOLS], state, trail) for state, (score, trail) in paths.items())[2]
     found = []
@@ -173,7 +170,7 @@ def sign_weights(texts: DataFrame, model, folder: str, strength: float = 6.0) ->
     """How surely each sign marks a toxic document, for the signs that do so in over two fifths of cases.
 
     ``texts`` are the labelled documents. Copies of one text count once, told by the lowest hash of their runs of
-    three words. The share of toxic documents is drawn towards the overall share with the weight of ``strength``
+    three words; where their labels differ, as toxic. The share of toxic documents is drawn towards the overall share with the weight of ``strength``
     documents, so that a few chance hits make no sign. The signs of each document are kept in ``folder``, as they are
     read twice.
     """
@@ -192,7 +189,9 @@ def sign_weights(texts: DataFrame, model, folder: str, strength: float = 6.0) ->
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), some.column(2),
                                               pa.array(found, pa.list_(pa.string()))], ["key", "label", "signs"])
 
-    rows = written(map_texts(texts, count, "key long, label int, signs array<string>").dropDuplicates(["key"]), folder)
+    rows = map_texts(texts, count, "key long, label int, signs array<string>")
+    rows = written(rows.groupBy("key").agg(F.max(F.struct("label", F.array_sort("signs"))).alias("row")).select(
+        "row.label", F.col("row.col2").alias("signs")), folder)
     toxic, total = rows.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).head()
     share = toxic / max(total, 1)
     certain = (F.sum("label") + strength * share) / (F.count("*") + strength)

@@ -26,6 +26,31 @@ def test_disguised_words_are_restored(spark, root):
     assert toxicity.apart("what an i d i o t he is", model) == {"idiot"}
 
 
+def test_the_decoder_finds_the_likeliest_of_all_readings():
+    rng = np.random.default_rng(6)
+    model = np.log(rng.dirichlet(np.full(toxicity.SYMBOLS, 0.05), toxicity.SYMBOLS**3) + 1e-9).ravel().tolist()
+
+    def readings(text, state=0, score=0.0, said=""):
+        """All readings of a text without repeated characters."""
+        if not text:
+            yield score + model[state * toxicity.SYMBOLS], said
+            return
+        letters, gap = toxicity.readings(text[0])
+        for letter, (code, cost) in letters.items():
+            gram = state * toxicity.SYMBOLS + code
+            yield from readings(text[1:], gram % toxicity.SYMBOLS**3, score + cost + model[gram], said + letter)
+            if said.replace(" ", "")[-1:] == letter and said[-1] == letter:
+                yield from readings(text[1:], state, score + toxicity.REPEAT + cost, said)
+        if gap is not None:
+            gram = state * toxicity.SYMBOLS
+            yield from readings(text[1:], state, score + gap, said)
+            yield from readings(text[1:], gram % toxicity.SYMBOLS**3, score + gap + model[gram], said + " ")
+
+    for _ in range(60):
+        text = "".join(rng.permutation(list("01345@$!*-ail"))[:6])
+        assert toxicity.restore(text, model) == max(readings(text))[1].strip()
+
+
 @pytest.fixture(scope="module")
 def score_of(spark, root):
     """Scores of made-up texts by a model fitted on the given documents and on made-up ones that say 'hate' or 'git'."""
@@ -84,6 +109,15 @@ def test_classifiers_on_odd_rows(spark, documents, odd_rows):
     assert toxicity.without_toxic(docs, labels).columns == docs.columns
 
 
+def test_the_fit_takes_no_more_lines_than_it_may(spark):
+    # Made-up texts of 1 to 9 lines, and one that alone has too many.
+    rows = [(i, "\n".join("abc" for _ in range(1 + i % 9)).encode(), i % 2) for i in range(50)] + [(99, b"\n" * 500, 1)]
+    texts = spark.createDataFrame(rows, "doc_id bigint, text binary, label int")
+    lines, labels = line_quality.labelled_lines(texts, 100)
+    assert 90 < len(lines.sizes) <= 100 and len(labels) == len(lines.per_document) > 10
+    assert len(line_quality.labelled_lines(texts, 10_000)[1]) == 51
+
+
 def test_chains_equal_enumeration():
     rng = np.random.default_rng(0)
     scores, joint = rng.normal(size=6), rng.normal(size=(2, 2))
@@ -112,6 +146,14 @@ def test_mix_reaches_its_targets(documents, odd_rows):
     assert source_mix.mixing_plan(documents([]))[0].count() == 0
 
 
+def test_a_source_taken_twice_gives_no_third_copy_of_empty_documents(documents):
+    # The second source may take more than twice its size, and stops there.
+    rows = [(i, "word " * 5, "a") for i in range(50)] + [(100, "one", "b"), (101, "", "b"), (102, None, "b")]
+    mixed = source_mix.mix(documents(rows), weights=(1, 1), budget=1.9)
+    assert {r.doc_id: r["count"] for r in mixed.where("source = 'b'").groupBy("doc_id").count().collect()} == {
+        100: 2, 101: 2, 102: 2}
+
+
 def test_close_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(30, 16))
@@ -150,6 +192,29 @@ def test_hosts_are_judged_by_rules_then_by_links(spark):
     assert host_trust.judge_pages(pages.limit(0)).count() == 0
 
 
+def test_an_address_within_a_local_link_is_no_link(spark):
+    # Made-up links.
+    html = "".join(f'<a href="{href}">x</a>' for href in (
+        "/go?u=http://bad.net/x", "page#http://bad.net", "//CDN.org/a", "HTTPS://Other.org?x", "mailto:a@b.c", "x://z.org:80/"))
+    pages = spark.createDataFrame([("http://shop.org/", html)], "url string, html string")
+    assert {r.target for r in host_trust.host_links(pages).collect()} == {"cdn.org", "other.org", "z.org:80"}
+
+
+def test_ranks_equal_the_solved_equations(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    n = rng.integers(0, 4, (12, 12)) * (rng.random((12, 12)) < 0.3) * (1 - np.eye(12, dtype=int))
+    seeds = np.where(np.arange(12) < 3, 1.0, 0.0), np.where(np.arange(12) == 11, 1.0, 0.0)
+    links = spark.createDataFrame([(str(a), str(b), int(n[a, b])) for a, b in np.argwhere(n)], "source string, target string, n long")
+    start = spark.createDataFrame([(str(i), float(t), float(d)) for i, (t, d) in enumerate(zip(*seeds, strict=True))],
+                                  "host string, trust double, distrust double")
+    found = {r.host: (r.trust, r.distrust) for r in host_trust.spread(links, start, str(tmp_path), close=1e-9).collect()}
+    for kind, (seed, out) in enumerate(zip(seeds, (n, n.T), strict=True)):
+        onward = out / np.maximum(out.sum(axis=1, keepdims=True), 1)
+        want = np.linalg.solve(np.eye(12) - 0.85 * onward.T, 0.15 * seed / 4)
+        reached = [found.get(str(i), (0.0, 0.0))[kind] for i in range(12)]
+        np.testing.assert_allclose(reached, want, atol=1e-7)
+
+
 def test_pipeline_stages_keep_the_columns(spark, root):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     docs = spark.read.parquet(os.path.join(root, "documents.parquet"))
