@@ -11,15 +11,10 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# A grid is built on the driver, so it must stay a label domain, never data-sized.
-MAX_GRID_CELLS = 100_000
-
 
 def literal_grid(spark: SparkSession, **domains) -> DataFrame:
     """Every combination of the given label lists, as a string-typed DataFrame."""
     names = list(domains)
     cells = list(itertools.product(*[list(v) for v in domains.values()]))
-    if len(cells) > MAX_GRID_CELLS:
-        raise ValueError(f"grid of {len(cells)} cells is too large to broadcast")
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     return spark.createDataFrame(cells, schema)

@@ -23,7 +23,6 @@ from cohortica.functions.labels import (
     stage_rank,
 )
 from cohortica.operators.filters import distinct_lines, valid_lines
-from cohortica.operators.grids import MAX_GRID_CELLS
 from cohortica.operators.periods import tag_periods
 
 CHANNELS = ("app", "sales", "total")
@@ -124,8 +123,6 @@ def densify_cells(df: DataFrame, cells: list[tuple], keys: list[str], zero_cols:
     the grid is small and the left join from it keeps empty cells visible.
     """
     spark = df.sparkSession
-    if len(cells) > MAX_GRID_CELLS:
-        raise ValueError(f"grid of {len(cells)} cells is too large")
     grid = spark.createDataFrame(cells, ", ".join(f"{k} string" for k in keys))
     facts = df.withColumn("_cell", cell_key(keys)).drop(*keys)
     out = grid.withColumn("_cell", cell_key(keys)).join(facts, "_cell", "left").drop("_cell")
