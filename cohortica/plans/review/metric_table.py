@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cohortica.config import SUMMER_2026, CampaignRequest
 from cohortica.plans.review import active_efficiency, cohort_conversion, high_value, overview, sales_funnel, segments
-from cohortica.plans.review.pack import METRIC_VERSION, latest_source_days
+from cohortica.plans.review.pack import METRIC_VERSION, activity_slice, latest_source_days, lines_slice
+from cohortica.sources.order_lines import run_folder
 from cohortica.sources.tables import Tables
 
 SEGMENT = ("dimension", "layer", "stage")
@@ -51,12 +52,18 @@ def review_metric_table(tables: Tables, req: CampaignRequest) -> DataFrame:
     """Every metric of every review result, with its definition, version, source status and source day.
 
     The source day is that of the source table which lags most, so a value is never taken for fresher than it is.
+    The activity rows and order lines of the review's windows are written once, and all results read those.
     """
     days = latest_source_days(tables, [s for r in RESULTS.values() for s in r.sources])
+    folder = run_folder(tables.spark, "review_metric_table")
+    tables = tables.with_table("activity_day", activity_slice(tables.activity_day, req, folder))
+    tables = tables.with_table("order_lines", lines_slice(tables.order_lines, req, folder))
     parts = []
     for module, (build, sources, keys) in RESULTS.items():
         known = [days[s] for s in sources if days[s] is not None]
-        parts.append(metric_rows(build(*[tables[s] for s in sources], req), module, keys).withColumn(
+        # The high-value pool depends on orders from before the windows.
+        history = {"history": tables.full("order_lines")} if module == "high_value" else {}
+        parts.append(metric_rows(build(*[tables[s] for s in sources], req, **history), module, keys).withColumn(
             "source_day", F.lit(min(known) if known else None).cast("date")))
     missing = (F.col("module") == "sales_funnel") & F.col("metric").isin(*sales_funnel.MISSING_SOURCE_METRICS)
     return reduce(DataFrame.unionByName, parts).select(

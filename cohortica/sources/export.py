@@ -86,12 +86,18 @@ def replace_partitions(df: DataFrame, target: str, by: str) -> None:
 
 
 def read_partitions(spark: SparkSession, target: str, by: str) -> DataFrame:
-    """The table that :func:`replace_partitions` keeps: the newest version of each partition."""
-    current = spark.read.parquet(f"{target}/current").groupBy(by).agg(F.max("version").alias("version"))
-    # One row per partition: Spark prunes the folders of replaced versions by it.
-    saved = spark.read.parquet(f"{target}/saved")
-    return saved.join(F.broadcast(current), (saved[by].eqNullSafe(current[by])) & (saved["version"] == current["version"]),
-                      "left_semi").drop("version")
+    """The table that :func:`replace_partitions` keeps: the newest version of each partition.
+
+    Only folders of current partitions are read, however many versions were saved. Their list holds one entry per
+    partition, as Spark's own file listing does.
+    """
+    current = spark.read.parquet(f"{target}/current")
+    key = F.concat_ws("/", "version", F.coalesce(F.col(by).cast("string"), F.lit("")))
+    newest = current.groupBy(by).agg(F.max("version").alias("version")).select(key).collect()
+    # Partition values keep the type they were saved with.
+    fields = [current.schema[by] if f.name == by else f for f in spark.read.parquet(f"{target}/saved").schema]
+    saved = spark.read.schema(T.StructType(fields)).parquet(f"{target}/saved")
+    return saved.where(key.isin([row[0] for row in newest])).drop("version")
 
 
 # Columns that identify a person; a dashboard snapshot may never carry them.

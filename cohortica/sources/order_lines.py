@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortica.functions.ids import clean_id
 from cohortica.schemas import ORDER_LINES, check_schema
 from cohortica.session import ensure_checkpoint_dir
+from cohortica.sources.export import read_partitions, replace_partitions
 from cohortica.sources.tables import Tables
 
 COLUMNS = ORDER_LINES.fieldNames()
@@ -66,25 +68,35 @@ def latest_versions(df: DataFrame, key: str = "line_id", version: str = "loaded_
     return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols]).select(*df.columns)
 
 
-def upsert_batches(lines: DataFrame, target_path: str) -> DataFrame:
+def saved_lines(spark: SparkSession, target_path: str) -> DataFrame | None:
+    """The table that :func:`upsert_batches` keeps, or none before its first lines are saved."""
+    try:
+        return read_partitions(spark, target_path, "id_range")
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def upsert_batches(lines: DataFrame, target_path: str, ids_per_range: int = 1_000_000) -> DataFrame:
     """Merge ``lines`` into the table under ``target_path`` (new or existing), and return the merged table.
 
-    The table is merge-on-read: every call appends the newest version of its lines per ``loaded_at`` day to a folder
-    of its own in the log, and the table is the newest version of every line_id over the whole log. So work grows
-    with the new lines, the order of calls does not matter, and a call that was stopped is simply repeated: what it
-    had written is part of the log and changes nothing. The merged table goes to a new folder as well, so readers of
-    an earlier one are not disturbed.
+    The table is partitioned by ranges of ``line_id``. Ids are given out in order, so the lines of a day lie in few
+    ranges; only those are read, merged and replaced, and the files of all others stay as they are. Of each line the
+    version with the greatest ``loaded_at`` stays, whatever the order of the calls. A call that was stopped leaves the
+    table as it was and is simply repeated; lines that come again change nothing. One call runs at a time.
     """
     spark = lines.sparkSession
-    day = F.to_date("loaded_at")
-    newest = lines.select(*UPSERT_COLUMNS).groupBy("line_id", day.alias("load_day")).agg(
-        F.max(F.struct("loaded_at", *[c for c in UPSERT_COLUMNS if c not in ("line_id", "loaded_at")])).alias("_row"))
-    newest.select("load_day", "line_id", "_row.*").hint("rebalance", "load_day").write.partitionBy("load_day").parquet(
-        f"{target_path}/log/call={uuid.uuid4().hex}")
-    log = spark.read.schema(lines.select(*UPSERT_COLUMNS).schema).parquet(f"{target_path}/log").select(*UPSERT_COLUMNS)
-    merged = f"{target_path}/merged/{uuid.uuid4().hex}"
-    latest_versions(log).write.parquet(merged)
-    return spark.read.parquet(merged)
+    lines = lines.select(*UPSERT_COLUMNS)
+    id_range = F.coalesce(F.expr(f"line_id div {ids_per_range}"), F.lit(-1)).alias("id_range")
+    ranges = [row.id_range for row in lines.select(id_range).distinct().collect()]
+    before = saved_lines(spark, target_path)
+    if not ranges:
+        return lines if before is None else before.select(*UPSERT_COLUMNS)
+    if before is not None:
+        lines = before.where(F.col("id_range").isin(ranges)).select(*UPSERT_COLUMNS).union(lines)
+    replace_partitions(latest_versions(lines).select("*", id_range), target_path, "id_range")
+    return saved_lines(spark, target_path).select(*UPSERT_COLUMNS)
 
 
 def upsert_order_lines_job(spark: SparkSession, root: str) -> DataFrame:

@@ -52,8 +52,31 @@ def test_upserts_keep_every_line(spark, tmp_path):
     assert merged(_lines(spark, [(3, "paid", dt.datetime(2026, 8, 20))])) == {1: "refunded", 2: "paid", 3: "paid"}
     newer = _lines(spark, [(2, "refunded", dt.datetime(2026, 9, 1)), (4, "paid", dt.datetime(2026, 9, 1))])
     # a call that was stopped before it had written anything of use
-    os.makedirs(f"{target}/log/call=stopped/_temporary/0")
+    os.makedirs(f"{target}/saved/version=stopped/_temporary/0")
     assert merged(newer) == {1: "refunded", 2: "refunded", 3: "paid", 4: "paid"}
+    older = _lines(spark, [(2, "paid", dt.datetime(2026, 7, 6)), (None, "paid", dt.datetime(2026, 7, 6))])
+    assert merged(older) == {1: "refunded", 2: "refunded", 3: "paid", 4: "paid", None: "paid"}
+    assert len(merged(older.limit(0))) == 5
+
+
+def test_upserts_replace_only_the_id_ranges_they_touch(spark, tmp_path):
+    import datetime as dt
+    import os
+
+    target = str(tmp_path / "target")
+    day = dt.datetime(2026, 7, 2)
+
+    def files(id_range):
+        return {name for path, _, names in os.walk(target) if path.endswith(f"id_range={id_range}") for name in names}
+
+    ol.upsert_batches(_lines(spark, [(i, "paid", day) for i in range(30)]), target, ids_per_range=10)
+    before = [files(k) for k in range(4)]
+    table = ol.upsert_batches(_lines(spark, [(12, "refunded", dt.datetime(2026, 7, 3)), (31, "paid", day)]), target,
+                              ids_per_range=10)
+    after = [files(k) for k in range(4)]
+    assert after[0] == before[0] and after[2] == before[2] and after[1] > before[1] and after[3] and not before[3]
+    assert {r.line_id: r.status for r in table.collect()} == {
+        i: "refunded" if i == 12 else "paid" for i in [*range(30), 31]}
 
 
 def test_copies_that_differ_by_a_microsecond_conflict(spark):
