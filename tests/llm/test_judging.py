@@ -154,26 +154,58 @@ def test_a_source_taken_twice_gives_no_third_copy_of_empty_documents(documents):
         100: 2, 101: 2, 102: 2}
 
 
-def test_close_vectors_equal_brute_force(spark):
+def smallest_reached(near):
+    """The smallest row that links reach, for every row of a square matrix of links."""
+    reached = np.arange(len(near))
+    while True:
+        lower = np.where(near | np.eye(len(near), dtype=bool), reached, len(near)).min(axis=1)
+        if (lower == reached).all():
+            return reached
+        reached = lower
+
+
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_close_vectors_equal_brute_force(spark, kind):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(30, 16))
     vectors = np.concatenate([centres, *(centres[:k] + rng.normal(size=(k, 16)) * 0.1 for k in (3, 9, 9, 30))])
-    vectors = np.concatenate([vectors, vectors[:5], vectors[:5] * 3])
+    vectors = np.concatenate([vectors, vectors[:5], vectors[:5] * 3]).astype(np.float32)
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [None, 1.0]), (None, vectors[0].tolist()), (905, [])]
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    unit = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     near = unit @ unit.T >= 0.95
-    table = spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<double>")
-    for block in (1_000, 4):
-        found = {r.vec_id: r for r in close_vectors.close_vectors(table, block=block).collect()}
+    table = spark.createDataFrame(rows + odd, f"vec_id bigint, embedding array<{kind}>")
+    want, component = near.sum(axis=1) - 1, smallest_reached(near)
+    for block, hashing in ((1_000, None), (4, None), (1_000, close_vectors.Hashing(60, 6))):
+        found = {r.vec_id: r for r in close_vectors.close_vectors(table, hashing=hashing, block=block).collect()}
         assert len(found) == len(rows) + len(odd)
         got = np.array([found[i].n_links for i in range(len(rows))])
-        want = near.sum(axis=1) - 1
         assert (got <= want).all() and got.sum() >= 0.97 * want.sum()
         assert all(found[i].n_links == 0 and found[i].kept for i in (900, 901, 902, 903, 905))
+        assert all(found[i].kept == (found[i].component_id == i) for i in range(len(rows)))
+        if hashing:  # so many tables miss nothing here
+            assert (got == want).all() and [found[i].component_id for i in range(len(rows))] == component.tolist()
     assert close_vectors.close_vectors(table.limit(0)).count() == 0
 
 
+def test_a_large_group_of_close_vectors_has_exact_link_counts(spark):
+    rng = np.random.default_rng(2)
+    group = rng.normal(size=24) + rng.normal(size=(1_500, 24)) * 0.17
+    vectors = np.concatenate([group, rng.normal(size=(3_000, 24))])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = close_vectors.close_vectors(table, hashing=close_vectors.Hashing(12, 2), block=400).orderBy("vec_id").collect()
+    assert near.sum() > 1_000_000 and [r.n_links for r in found] == (near.sum(axis=1) - 1).tolist()
+    assert [r.component_id for r in found] == smallest_reached(near).tolist()
+
+
+def test_more_vectors_take_more_hashes_and_tables():
+    small, large = (close_vectors.Hashing.sized(n, 0.95) for n in (50_000, 10**9))
+    assert (small.tables, small.hashes) == (7, 4) and large.hashes > 10 and 40 < large.tables < 100
+    assert close_vectors.Hashing.sized(0, 0.95).tables >= 1
+
+
 def test_hosts_are_judged_by_rules_then_by_links(spark):
     link = '<a class="x" href="https://{}/p">made up</a>'
     pages = spark.createDataFrame([
