@@ -2,11 +2,14 @@
 
 Digests of the texts arrive in a stream. Its state keeps, for every digest seen, how many documents had it, which of
 them stays and where that one's content lies (file and row). A digest alone decides nothing: wherever a document hits
-a known digest, its whole text is compared with the text that stays.
+a known digest, its whole text is compared with the text that stays. A state that is kept between calls finds copies
+of all documents that came before.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -22,6 +25,8 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+# What decides which of equal texts stays: the greatest of these.
+RANK = ("minus_time", "code_points", "minus_id", "file", "row")
 # Positions of the filter that finds texts with a known digest: 2 ** 27 bits, 16 MB however many texts there are.
 FILTER_BITS = 27
 
@@ -44,20 +49,24 @@ def located(docs: DataFrame, folder: str) -> DataFrame:
         return written(docs.select(*columns), f"{folder}/documents").select("doc_id", "text", *place)
 
 
-def state_by_digest(spark: SparkSession, arrivals: DataFrame, source: str, folder: str) -> DataFrame:
-    """``digest``, ``group_size`` and ``keep`` (what is known of the row that stays), from the stream's state."""
+def state_by_digest(arrivals: DataFrame, source: str, state: str, groups: str) -> DataFrame:
+    """``digest``, ``group_size`` and ``keep`` (what is known of the row that stays), from the stream's state.
+
+    The stream takes the files of ``source`` that it hasn't seen yet; its state lies in the folder ``state``.
+    """
+    spark = arrivals.sparkSession
     before = {key: spark.conf.get(key, None) for key in STATE_ON_DISK}
     for key, value in STATE_ON_DISK.items():
         spark.conf.set(key, value)
     try:
-        best = F.max(F.struct("code_points", F.negative("doc_id").alias("minus_id"), "file", "row"))
-        stream = spark.readStream.schema(arrivals.schema).parquet(source).groupBy("digest").agg(F.count("*"), best)
+        stream = spark.readStream.schema(arrivals.schema).parquet(source).groupBy("digest").agg(
+            F.count("*"), F.max(F.struct(*RANK)))
         query = (stream.writeStream.format("noop").outputMode("update").trigger(availableNow=True)
-                 .option("checkpointLocation", f"{folder}/state").start())
+                 .option("checkpointLocation", state).start())
         query.awaitTermination()
-        state = spark.read.format("statestore").load(f"{folder}/state")
-        return written(state.select("key.digest", F.col("value.count").alias("group_size"),
-                                    F.col("value.max").alias("keep")), f"{folder}/groups")
+        known = spark.read.format("statestore").load(state)
+        return written(known.select("key.digest", F.col("value.count").alias("group_size"),
+                                    F.col("value.max").alias("keep")), groups)
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
@@ -79,23 +88,48 @@ def texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return wanted.join(maybe.select("file", "row", "text"), ["file", "row"])
 
 
-def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
+def kept_before(rows: DataFrame, arrivals: DataFrame, folder: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of earlier calls that stay instead of copies among ``rows``, and the documents of their files."""
+    kept = rows.where("group_size > 1").select("digest", "keep.*").distinct().join(arrivals, ["file", "row"], "left_anti")
+    kept = written(kept.select("digest", F.negative("minus_id").alias("doc_id"), *RANK), f"{folder}/kept_before")
+    files = [r.file for r in kept.select("file").distinct().collect()]
+    if not files:
+        return kept, None
+    return kept, kept.sparkSession.read.parquet(*files).select(
+        F.lit(None).cast("long").alias("doc_id"), whole_text().alias("text"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("row"))
+
+
+def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256, state: str | None = None) -> DataFrame:
     """``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest``, ``file`` and ``row`` of every document.
 
     Texts are equal when they are without ASCII white space; null counts as empty. Of equal texts the one with the
     most code points stays, then the smallest id, then one of the repeated rows; a null id comes after all others.
     Documents that share a digest but not their text are told apart by the text.
+
+    ``state`` is a folder on shared storage that keeps the stream's state between calls, one call at a time. Documents
+    are then compared with those of all earlier calls as well, of which the one that stayed still stays; ``group_size``
+    counts all of them. The Parquet files of earlier documents must still be there, since texts are read from them
+    again; of different texts with one digest, only the first is remembered. A call repeated over the same files keeps
+    the same documents, but counts them again.
     """
     spark = docs.sparkSession
-    folder = run_folder(spark, "exact_copies")
+    folder = f"{state.rstrip('/')}/calls/{uuid.uuid4().hex}" if state else run_folder(spark, "exact_copies")
     documents = located(docs, folder)
     arrivals = written(documents.select(
-        "doc_id", "file", "row", F.char_length("text").alias("code_points"),
-        digest(without_white_space(F.col("text"))).alias("digest")), f"{folder}/arrivals")
-    groups = state_by_digest(spark, arrivals, f"{folder}/arrivals", folder)
+        "doc_id", "file", "row", F.char_length("text").alias("code_points"), F.negative("doc_id").alias("minus_id"),
+        F.lit(-time.time_ns()).alias("minus_time"), digest(without_white_space(F.col("text"))).alias("digest")),
+        f"{folder}/arrivals")
+    source = f"{state.rstrip('/')}/calls/*/arrivals" if state else f"{folder}/arrivals"
+    groups = state_by_digest(arrivals, source, f"{(state or folder).rstrip('/')}/state", f"{folder}/groups")
     rows = arrivals.join(groups, "digest").withColumn(
         "kept", (F.col("file") == F.col("keep.file")) & (F.col("row") == F.col("keep.row")))
-    hits = rows.where("group_size > 1").select("digest", "doc_id", "code_points", "file", "row", "kept")
+    hits = rows.where("group_size > 1").select("digest", "doc_id", *RANK, "kept", F.lit(True).alias("own"))
+    if state:
+        earlier, their_documents = kept_before(rows, arrivals, folder)
+        if their_documents is not None:
+            hits = hits.union(earlier.select("*", F.lit(True), F.lit(False)))
+            documents = documents.union(their_documents)
     bodies = written(texts_of(documents, hits).withColumn("body", without_white_space(F.col("text"))).drop("text"),
                      f"{folder}/hits")
     stays = bodies.where("kept").select("digest", F.col("body").alias("kept_body"))
@@ -106,19 +140,22 @@ def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -
                          "row")
     if clashes.isEmpty():
         return result
-    apart = bodies.join(clashes, "digest", "left_semi").withColumn("minus_id", F.negative("doc_id"))
-    best = apart.groupBy("digest", "body").agg(
-        F.count("*").alias("group_size"), F.max(F.struct("code_points", "minus_id", "file", "row")).alias("keep"))
-    apart = apart.drop("kept").join(best, ["digest", "body"]).select(
+    apart = bodies.join(clashes, "digest", "left_semi")
+    best = apart.groupBy("digest", "body").agg(F.count("*").alias("group_size"), F.max(F.struct(*RANK)).alias("keep"))
+    apart = apart.where("own").drop("kept").join(best, ["digest", "body"]).select(
         "doc_id", F.negative("keep.minus_id").alias("keep_id"), "group_size",
         ((F.col("file") == F.col("keep.file")) & (F.col("row") == F.col("keep.row"))).alias("kept"), "digest", "file",
         "row")
     return result.join(clashes, "digest", "left_anti").select(*apart.columns).unionByName(apart)
 
 
-def without_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with the same columns; ``docs`` is read from files."""
-    stays = exact_copies(docs).where("kept").select(F.col("file").alias("_file"), F.col("row").alias("_row"))
+def without_copies(docs: DataFrame, state: str | None = None) -> DataFrame:
+    """The rows of ``docs`` that stay, with the same columns; ``docs`` is read from files.
+
+    Null texts count as empty, and of repeated rows one stays; an empty table stays empty. With a ``state`` folder,
+    copies of documents from earlier calls go as well (see :func:`exact_copies`).
+    """
+    stays = exact_copies(docs, state=state).where("kept").select(F.col("file").alias("_file"), F.col("row").alias("_row"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("own"),
                        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     return rows.join(stays, ["_file", "_row"], "left_semi").select("own.*")

@@ -37,6 +37,28 @@ def test_rows_that_stay_keep_their_columns(documents, odd_rows, spark, tmp_path)
     assert stays.columns == docs.columns and stays.count() == 6
 
 
+def test_later_documents_hit_those_of_earlier_calls(documents, spark, tmp_path):
+    def call(name, rows, digest=exact_copies.sha256, state="state"):
+        path = str(tmp_path / name)
+        if rows:
+            documents([(i, text, "a") for i, text in rows]).write.parquet(path)
+        found = exact_copies.exact_copies(spark.read.parquet(path), digest, str(tmp_path / state)).collect()
+        return {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in found}
+
+    first = {5: (5, 1, True), 6: (6, 2, True), 7: (6, 2, False)}
+    assert call("monday", [(5, "a b"), (6, "c"), (7, "c")]) == first
+    # Longer or smaller ones come too late to stay.
+    assert call("tuesday", [(1, "a  b"), (2, "new"), (3, "c"), (4, None)]) == {
+        1: (5, 2, False), 2: (2, 1, True), 3: (6, 3, False), 4: (4, 1, True)}
+    assert {i: kept for i, (_, _, kept) in call("tuesday", None).items()} == {1: False, 2: True, 3: False, 4: True}
+    assert {i: kept for i, (_, _, kept) in call("monday", None).items()} == {5: True, 6: True, 7: False}
+    # Texts of earlier calls tell clashing digests apart.
+    assert call("a", [(1, "a")], lambda body: F.lit("same"), "other") == {1: (1, 1, True)}
+    assert call("b", [(2, "b"), (3, "a")], lambda body: F.lit("same"), "other") == {2: (2, 1, True), 3: (1, 2, False)}
+    tuesday = spark.read.parquet(str(tmp_path / "tuesday"))
+    assert {r.doc_id for r in exact_copies.without_copies(tuesday, str(tmp_path / "state")).collect()} == {2, 4}
+
+
 def test_fingerprint_of_few_words():
     assert simhash.fingerprint(b" \n", 3) == 0
     assert simhash.fingerprint(b"One Two", 3) == simhash.fingerprint(b"one\ttwo", 3) == simhash.xxhash.xxh64_intdigest(
