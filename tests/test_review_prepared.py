@@ -58,3 +58,11 @@ def test_overview_counts_an_order_of_both_channels_once_in_total(spark):
         "line_amount double, list_price double, is_test_user short")
     assert {tuple(r) for r in overview.overview(lines, REQ).collect()} == {
         ("current", "app", 11.0, 2, 2), ("current", "sales", 5.0, 1, 1), ("current", "total", 16.0, 2, 2)}
+
+
+def test_purchases_per_product_are_added_up_once_for_values_and_shares(spark):
+    lines, activity = made_up_tables(spark)
+    result = segments.product_structure(common.prepared_activity(activity, REQ), common.prepared_lines(lines, REQ), REQ)
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("Generate explode(array_union") == 1
+    row = result.where("dimension = 'product' AND product = 'all' AND channel = 'total' AND period = 'current'").first()
+    assert row.orders > 0 and row.order_share == row.buyer_share == row.revenue_share == 1
