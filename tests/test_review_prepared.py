@@ -1,8 +1,10 @@
 import datetime as dt
 import re
 
+from pyspark.sql import functions as F
+
 from cohortica.config import CampaignRequest
-from cohortica.plans.review import active_efficiency, common, overview, segments
+from cohortica.plans.review import active_efficiency, cohort_conversion, common, overview, segments
 from tests.compare import rows_of_spark
 
 REQ = CampaignRequest.create("summer", "2026-07-01", "2026-08-31", 1000, dt.date(2026, 8, 31))
@@ -60,6 +62,27 @@ def test_overview_counts_an_order_of_both_channels_once_in_total(spark):
         ("current", "app", 11.0, 2, 2), ("current", "sales", 5.0, 1, 1), ("current", "total", 16.0, 2, 2)}
 
 
+def joins_of(df) -> list[str]:
+    """The joins of a plan, from the last to the first."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return [line for line in plan.splitlines() if re.match(r"[ :+-]*Join ", line)]
+
+
+def test_only_orders_of_the_cohort_are_compared_with_its_source_orders(spark):
+    lines, _ = made_up_tables(spark)
+    valid = common.prepared_lines(lines, REQ)
+    src = valid.where("order_id < 'o2'")
+    anchors = valid.groupBy("period", "uid").agg(F.min("paid_time").alias("anchor"), F.max("channel").alias("cohort_channel"))
+    later = cohort_conversion.later_lines(valid, REQ, anchors, src, strict=False)
+    by_order, by_user = joins_of(later)
+    assert "order_id" in by_order and "order_id" not in by_user
+    source = {(r.period, r.order_id) for r in src.collect()}
+    cohort = {(r.period, r.uid) for r in anchors.collect()}
+    expected = [r for r in valid.where("channel IS NOT NULL").collect()
+                if (r.period, r.uid) in cohort and (r.period, r.order_id) not in source]
+    assert source and expected and later.count() == len(expected)
+
+
 def test_purchases_per_product_are_added_up_once_for_values_and_shares(spark):
     lines, activity = made_up_tables(spark)
     result = segments.product_structure(common.prepared_activity(activity, REQ), common.prepared_lines(lines, REQ), REQ)
